@@ -111,10 +111,10 @@ def complete_prompts(df: DataFrame, messages_col: str, out_col: str = "reply", e
     if not distinct_requests:
         out = df.withColumn("_r", call)
     else:
-        reqs = df.select(F.col(messages_col).alias("_m")).where(F.col("_m").isNotNull()).distinct()
-        answered = reqs.select("_m", complete(F.col("_m"), model, temperature, max_tokens,
-                                               response_schema=response_schema).alias("_r"))
-        out = df.join(answered, F.col(messages_col).eqNullSafe(F.col("_m")), "left").drop("_m")
+        reqs = df.select(F.col(messages_col).alias("_request")).where(F.col("_request").isNotNull()).distinct()
+        answered = reqs.select("_request", complete(F.col("_request"), model, temperature, max_tokens,
+                                                     response_schema=response_schema).alias("_r"))
+        out = df.join(answered, df[messages_col] == answered["_request"], "left").drop("_request")
     out = out.withColumn(out_col, F.col("_r.reply"))
     if error_col:
         out = out.withColumn(error_col, F.col("_r.error"))

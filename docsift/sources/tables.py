@@ -35,14 +35,19 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
-    T.StructField("path", T.StringType()),
+    T.StructField("parts", T.ArrayType(T.StringType())),
     T.StructField("written_at", T.DoubleType()),
     T.StructField("props", T.StringType()),
 ])
 
 
 class VersionedTable:
-    """A Parquet table whose writes become visible atomically through an append-only log."""
+    """A Parquet table whose writes become visible atomically through an append-only log.
+
+    A version is a list of immutable part folders. ``write`` replaces the table with one
+    new part; ``append`` adds a part holding only the new rows, so appends cost the size of
+    the batch, not of the table. The log entry naming the new version is written last.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,7 +69,11 @@ class VersionedTable:
         return log[-1] if log else None
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return self.is_live()
+
+    def is_live(self) -> bool:
+        cur = self.current()
+        return cur is not None and cur["parts"] is not None
 
     def version(self) -> int:
         cur = self.current()
@@ -74,43 +83,72 @@ class VersionedTable:
         cur = self.current()
         return json.loads(cur["props"]) if cur and cur["props"] else {}
 
-    def read(self) -> DataFrame:
+    def parts(self) -> list[str]:
         cur = self.current()
-        if cur is None:
+        if cur is None or cur["parts"] is None:
             raise FileNotFoundError(f"table {self.root} has no published version")
-        return self.spark.read.parquet(cur["path"])
+        return list(cur["parts"])
 
-    def _publish(self, path: str, props: dict | None) -> None:
+    def read(self) -> DataFrame:
+        parts = self.parts()
+        schema = self.props().get("_schema")
+        reader = self.spark.read
+        if schema:
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
+        return reader.parquet(*parts)
+
+    def _publish(self, parts: list[str] | None, props: dict) -> None:
         seq = self.version() + 1
-        entry = [(seq, path, time.time(), json.dumps(props or {}, sort_keys=True))]
+        entry = [(seq, parts, time.time(), json.dumps(props, sort_keys=True))]
         self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_dir)
 
-    # -- writes
-    def write(self, df: DataFrame, props: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version and make it current (the log entry is written last)."""
-        path = f"{self.root}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    def _write_part(self, df: DataFrame, partition_by: list[str] | None) -> str:
+        path = f"{self.root}/part-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        merged = {**self.props(), **(props or {})} if props is not None else self.props()
-        self._publish(path, merged)
-        return self.spark.read.parquet(path)
+        return path
+
+    # -- writes
+    def write(self, df: DataFrame, props: dict | None = None, partition_by: list[str] | None = None,
+              validate=None) -> DataFrame:
+        """Replace the table with ``df`` as a new version (the log entry is written last).
+
+        ``validate(written_df)`` may raise to stop the version from being published.
+        """
+        path = self._write_part(df, partition_by)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        if validate is not None:
+            validate(written)
+        merged = {**self.props(), **(props or {}), "_schema": df.schema.json()}
+        self._publish([path], merged)
+        return written
+
+    def append(self, df: DataFrame, validate=None) -> DataFrame:
+        """Add the rows of ``df`` as a new part; the table is created when absent."""
+        if not self.is_live():
+            return self.write(df, validate=validate)
+        path = self._write_part(df, None)
+        if validate is not None:
+            validate(self.spark.read.schema(df.schema).parquet(path))
+        self._publish(self.parts() + [path], self.props())
+        return self.read()
+
+    def create_if_absent(self, schema: T.StructType, props: dict | None = None) -> bool:
+        """Create an empty table of ``schema``; False when a version already exists."""
+        if self.is_live():
+            return False
+        self.write(self.spark.createDataFrame([], schema), props=props)
+        return True
 
     def set_props(self, props: dict) -> None:
         """Publish the current data again with updated properties (no data is rewritten)."""
-        cur = self.current()
-        if cur is None:
-            raise FileNotFoundError(f"table {self.root} has no published version")
-        self._publish(cur["path"], {**self.props(), **props})
+        self._publish(self.parts(), {**self.props(), **props})
 
     def unpublish(self) -> None:
         """Logically drop the table: later reads find no current version. Files stay."""
-        self._publish("", {"dropped": True})
-
-    def is_live(self) -> bool:
-        cur = self.current()
-        return cur is not None and bool(cur["path"])
+        self._publish(None, {"dropped": True})
 
 
 def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str, comment: str | None = None,
@@ -123,7 +161,7 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str, comm
     """
     table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
     written = table.write(df, props=props)
-    path = table.current()["path"]
+    path = table.parts()[0]
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     ddl = f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
     if comment is not None:
