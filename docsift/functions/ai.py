@@ -214,6 +214,8 @@ def _sql_udf(model: str, kind: str):
     def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         client = get_chat_model(model).open()
         for cols in batches:
+            if isinstance(cols, pd.Series):
+                cols = (cols,)
             out = []
             for args in zip(*cols):
                 text = args[0]
