@@ -178,3 +178,45 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
 def with_columns_cast(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project ``df`` onto ``schema`` by name, casting each column to its declared type."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+class LatestRowTable:
+    """A keyed table kept as append-only parts, read as the latest row per key.
+
+    Each write appends only the rows it changes (cost of the batch, not of the table); a
+    row carries an ordering column (a version or a load time) and a ``present`` flag, so
+    deletes are tombstones. Reading takes, per key, the row with the greatest ordering
+    value (a partial aggregation) and keeps it when present. Appending identical rows
+    again changes nothing, which makes replayed micro-batches harmless.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, order: str):
+        self.table = VersionedTable(spark, root)
+        self.key = key
+        self.order = order
+
+    def exists(self) -> bool:
+        return self.table.is_live()
+
+    def append(self, rows: DataFrame) -> None:
+        self.table.append(rows)
+
+    def latest(self) -> DataFrame:
+        """Latest row per key, tombstones included."""
+        df = self.table.read()
+        rest = [c for c in df.columns if c not in (self.key, self.order)]
+        best = df.groupBy(self.key).agg(F.max(F.struct(self.order, *rest)).alias("_r"))
+        return best.select(self.key, *[F.col(f"_r.{c}").alias(c) for c in [self.order, *rest]])
+
+    def current(self) -> DataFrame:
+        """Latest row per key for keys that are present."""
+        return self.latest().where(F.col("present")).drop("present")
+
+    def orders_of(self, keys: DataFrame) -> DataFrame:
+        """``key, order`` of the latest row for the given keys (reads two columns only)."""
+        df = self.table.read().select(self.key, self.order)
+        return df.join(keys, self.key, "left_semi").groupBy(self.key).agg(F.max(self.order).alias(self.order))
+
+    def compact(self) -> DataFrame:
+        """Rewrite the table as its latest rows only (a new version; readers switch atomically)."""
+        return self.table.write(self.latest())

@@ -1,0 +1 @@
+"""Structured Streaming jobs: triggered, checkpointed, replay-safe incremental processing."""
