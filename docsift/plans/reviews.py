@@ -276,3 +276,104 @@ def prompt_few_shot(spark: SparkSession, tables: str) -> DataFrame:
     """Sentiment of each review after the labelled examples, normalised to a label."""
     block = few_shot_block(read_input(spark, tables, "shot_examples"))
     return _sentiment_job(spark, tables, "few_shot_sentiment", {"examples": F.lit(block)})
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+# One current row per review id.
+DEDUPE_REVIEWS_SQL = """
+SELECT review_id, review_date, customer_id, review, loaded_at FROM reviews
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) = 1
+"""
+
+JOIN_REVIEWS_CUSTOMERS_SQL = """
+SELECT r.review_id, customer_id, r.review_date, r.review, r.loaded_at, s.firstname, s.lastname, s.order_count
+FROM reviews r JOIN shoppers s USING (customer_id)
+"""
+
+ORDERED_LIMIT_SQL = f"""
+SELECT review_id, customer_id, review FROM ({DEDUPE_REVIEWS_SQL}) ORDER BY review_id LIMIT 10
+"""
+
+ASSERT_ROWS_SQL = "SELECT count(*) AS n_checked FROM reviews"
+
+# Phone numbers: three digits, '-', four digits, not adjoined by digits (RE2 has no look-around,
+# so the neighbours are matched and kept).
+_PHONE_SQL = r"(^|[^0-9])([0-9]{3}-[0-9]{4})([^0-9]|$)"
+_EMAIL_SQL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+
+AI_EXTRACT_SQL = f"""
+SELECT review_id,
+  CASE WHEN review IS NOT NULL THEN MAP {{
+    'email': nullif(regexp_extract(review, '{_EMAIL_SQL}', 0), ''),
+    'phone': nullif(regexp_extract(review, '{_PHONE_SQL}', 2), '')}} END AS extracted
+FROM ({DEDUPE_REVIEWS_SQL})
+"""
+
+AI_MASK_SQL = f"""
+SELECT review_id,
+  regexp_replace(regexp_replace(regexp_replace(review, '{_EMAIL_SQL}', '[MASKED]', 'g'),
+                 '{_PHONE_SQL}', '\\1[MASKED]\\3', 'g'), '{_PHONE_SQL}', '\\1[MASKED]\\3', 'g') AS masked
+FROM ({DEDUPE_REVIEWS_SQL})
+"""
+
+# A reply trimmed, lower-cased and stripped of one final '.'.
+_NORM_SQL = "regexp_replace(lower(regexp_replace(reply, '^\\s+|\\s+$', '', 'g')), '\\.$', '')"
+
+AI_CLASSIFY_SQL = f"""
+SELECT DISTINCT reply_id, review_id,
+  CASE WHEN {_NORM_SQL} IN ('quality', 'delivery', 'price', 'service') THEN {_NORM_SQL} END AS label
+FROM model_replies WHERE task = 'classify'
+"""
+
+# The non-null reply with the latest request per review (ties to the larger reply id).
+_LATEST_REPLY_SQL = """
+SELECT review_id, max_by(reply, CASE WHEN reply IS NOT NULL THEN
+         strftime(requested_at, '%Y-%m-%d %H:%M:%S.%f') || lpad(CAST(reply_id AS VARCHAR), 20, '0') END) AS reply
+FROM model_replies WHERE task = '{task}' GROUP BY review_id
+"""
+
+AI_PREDICATE_SQL = f"""
+SELECT review_id, CASE WHEN {_NORM_SQL} IN ('true', 't', 'yes', 'y', '1') THEN true
+                       WHEN {_NORM_SQL} IN ('false', 'f', 'no', 'n', '0') THEN false END AS answer
+FROM ({_LATEST_REPLY_SQL.format(task='predicate')})
+"""
+
+# Fenced replies lose their first line and a final ``` line; the rest must be one JSON object.
+_BODY_SQL = """
+regexp_replace(CASE WHEN starts_with(t, '```')
+                    THEN regexp_replace(regexp_replace(t, '^[^\\n]*(\\n|$)', ''), '(^|\\n)```$', '')
+                    ELSE t END, '^\\s+|\\s+$', '', 'g')
+"""
+
+ANNOTATE_REVIEW_SQL = f"""
+WITH latest AS ({_LATEST_REPLY_SQL.format(task='annotate')}),
+t AS (SELECT review_id, regexp_replace(reply, '^\\s+|\\s+$', '', 'g') AS t FROM latest),
+b AS (SELECT review_id, {_BODY_SQL} AS body FROM t),
+w AS (SELECT review_id, CASE WHEN json_valid(body) THEN body END AS body FROM b),
+v AS (SELECT review_id, body, coalesce(json_type(body) = 'OBJECT', false) AS ok FROM w),
+p AS (SELECT review_id, ok, CASE WHEN ok THEN body END AS body FROM v)
+SELECT review_id,
+  CASE WHEN ok THEN json_extract_string(body, '$.product_name') END AS product_name,
+  CASE WHEN ok AND upper(trim(json_extract_string(body, '$.entity_sentiment'))) IN ('POSITIVE', 'NEUTRAL', 'NEGATIVE')
+       THEN upper(trim(json_extract_string(body, '$.entity_sentiment'))) END AS entity_sentiment,
+  CASE WHEN ok AND upper(trim(json_extract_string(body, '$.followup'))) IN ('Y', 'N')
+       THEN upper(trim(json_extract_string(body, '$.followup'))) END AS followup,
+  CASE WHEN ok THEN json_extract_string(body, '$.followup_reason') END AS followup_reason,
+  ok
+FROM p
+"""
+
+ANNOTATE_REVIEWS_SQL = f"""
+SELECT r.review_id, customer_id, r.review_date, r.review, r.loaded_at, s.firstname, s.lastname, s.order_count,
+       a.product_name, a.entity_sentiment, a.followup, a.followup_reason
+FROM ({DEDUPE_REVIEWS_SQL}) r
+LEFT JOIN ({ANNOTATE_REVIEW_SQL}) a USING (review_id)
+JOIN shoppers s USING (customer_id)
+"""
+
+REVIEW_SUMMARY_SQL = f"""
+SELECT product_name, entity_sentiment, count(*) AS n_reviews,
+       count(*) FILTER (WHERE followup = 'Y') AS n_followup, count(DISTINCT customer_id) AS n_customers
+FROM ({ANNOTATE_REVIEWS_SQL}) GROUP BY ALL
+"""
