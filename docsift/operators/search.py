@@ -125,6 +125,13 @@ def _emit(qids: np.ndarray, rows: np.ndarray, cols: np.ndarray, s: np.ndarray, b
     return pa.RecordBatch.from_arrays(arrays, names=[query_id, *carry, "score"])
 
 
+def empty_frame(schema: T.StructType) -> pd.DataFrame:
+    """A zero-row pandas frame whose column dtypes match ``schema`` (Arrow needs them typed)."""
+    dtypes = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64", T.FloatType: "float32",
+              T.BooleanType: "bool"}
+    return pd.DataFrame({f.name: pd.Series([], dtype=dtypes.get(type(f.dataType), object)) for f in schema.fields})
+
+
 def _rank(candidates: DataFrame, query_id: str, k: int, tie_cols: list[str]) -> DataFrame:
     order = [F.round("score", 6).desc(), *[F.col(c).asc() for c in tie_cols]]
     w = Window.partitionBy(query_id).orderBy(*order)
@@ -215,11 +222,10 @@ def _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_
     ib = idx.withColumn("_ib", F.pmod(F.xxhash64(*keys), F.lit(i_blocks)).cast("int")) \
             .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
     key0 = keys[0]
-    out_names = [f.name for f in schema.fields]
 
     def block(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or ipdf.empty:
-            return pd.DataFrame({c: [] for c in out_names})
+            return empty_frame(schema)
         qids = qpdf[query_id].to_numpy()
         qmat, qvalid = _matrix(pa.array(qpdf[query_vector], type=pa.list_(pa.float32())), dim)
         qmat[~qvalid] = 0.0

@@ -183,3 +183,18 @@ def prepare_rag_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """Whole ingestion of the PDF files into an embedded chunk table with identity ids."""
     files = read_input(spark, tables, "raw_files")
     return ingest_corpus(spark, files, new_work_dir(spark, "rag-corpus"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+EXPLODE_PAGES_SQL = """
+SELECT filename, num_pages, u.p.page_number AS page_number, coalesce(u.p.text, '') AS text
+FROM parsed_docs, unnest(pages) AS u(p)
+"""
+
+URL_FILE_NAMES_SQL = """
+SELECT path, file_name,
+       CASE WHEN regexp_matches(file_name, '^.+\\.[^.]*$') THEN regexp_extract(file_name, '^(.+)\\.[^.]*$', 1)
+            ELSE file_name END AS stem
+FROM (SELECT path, regexp_extract(path, '[^/]*$') AS file_name FROM raw_files)
+"""

@@ -225,3 +225,38 @@ def append_table_once(spark: SparkSession, tables: str) -> DataFrame:
     batch = read_input(spark, tables, "chunk_vectors")
     upsert(table, batch)
     return upsert(table, batch)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+SYNC_INDEX_BATCH_SQL = """
+WITH c AS (SELECT DISTINCT * FROM index_changes),
+w AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY commit_version DESC) = 1)
+SELECT id, pdf_name, content, embedding, CAST(0 AS BIGINT) AS version FROM chunk_vectors
+WHERE id NOT IN (SELECT id FROM w)
+UNION ALL
+SELECT id, pdf_name, content, embedding, commit_version AS version FROM w WHERE change_type <> 'delete'
+"""
+
+TABLE_CHANGES_SQL = f"""
+WITH n AS ({SYNC_INDEX_BATCH_SQL})
+SELECT coalesce(o.id, n.id) AS id,
+  CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+  CASE WHEN o.id IS NULL THEN true WHEN n.id IS NULL THEN false
+       ELSE o.content IS DISTINCT FROM n.content END AS content_changed
+FROM chunk_vectors o FULL OUTER JOIN n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.pdf_name IS DISTINCT FROM n.pdf_name
+   OR o.content IS DISTINCT FROM n.content OR o.embedding IS DISTINCT FROM n.embedding
+"""
+
+DEDUPE_CHUNK_ROWS_SQL = """
+SELECT min(id) AS id, pdf_name, content, embedding FROM chunk_vectors GROUP BY pdf_name, content, embedding
+"""
+
+UNION_CHUNK_BATCHES_SQL = """
+SELECT id, pdf_name, content, embedding FROM chunk_vectors
+UNION ALL
+SELECT id, pdf_name, content, embedding FROM index_changes WHERE change_type = 'insert'
+"""
+
+APPEND_TABLE_ONCE_SQL = "SELECT id, pdf_name, content, embedding FROM chunk_vectors"

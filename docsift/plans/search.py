@@ -290,3 +290,43 @@ WHERE rank <= {k}
 SEARCH_BY_VECTOR_SQL = f"SELECT query_id, rank, id, pdf_name, score FROM ({_vector_topk_sql(5, False)})"
 SEARCH_FILTERED_SQL = f"SELECT query_id, rank, id, pdf_name, score FROM ({_vector_topk_sql(5, True)})"
 HITS_TO_PASSAGES_SQL = f"SELECT query_id, rank, pdf_name AS file, content AS text FROM ({_vector_topk_sql(5, False)})"
+
+# The offline embedder in SQL: hashed, signed term counts over 64 buckets, for a table
+# ``{source}`` with columns ``id`` and ``content``.
+_HASHED_VECTORS_SQL = """
+WITH t AS (SELECT id, lower(unnest(regexp_extract_all(content, '[\\p{{L}}\\p{{N}}]+'))) AS term
+           FROM {source} WHERE content IS NOT NULL),
+h AS (SELECT id, CAST(CAST('0x' || substr(md5(term), 1, 8) AS UBIGINT) % 64 AS INTEGER) AS b,
+             CASE WHEN CAST('0x' || substr(md5(term), 9, 8) AS UBIGINT) % 2 = 0 THEN 1 ELSE -1 END AS s FROM t),
+agg AS (SELECT id, b, sum(s) AS v FROM h GROUP BY id, b),
+vec AS (SELECT c.id, list(CAST(coalesce(a.v, 0) AS FLOAT) ORDER BY g.b) AS embedding
+        FROM (SELECT id FROM {source} WHERE content IS NOT NULL) c CROSS JOIN range(64) g(b)
+        LEFT JOIN agg a ON a.id = c.id AND a.b = g.b GROUP BY c.id)
+"""
+
+EMBED_CHUNKS_SQL = _HASHED_VECTORS_SQL.format(source="chunk_vectors") + """
+SELECT c.id, v.embedding FROM chunk_vectors c LEFT JOIN vec v USING (id)
+"""
+
+INDEX_TEXT_COLUMN_SQL = _HASHED_VECTORS_SQL.format(source="chunk_vectors") + """
+SELECT c.id, c.pdf_name, c.content, v.embedding,
+       sqrt(list_dot_product(v.embedding::DOUBLE[], v.embedding::DOUBLE[])) AS norm
+FROM chunk_vectors c JOIN vec v USING (id)
+WHERE list_bool_or(list_transform(v.embedding, lambda x: x <> 0))
+"""
+
+EMBED_QUERIES_SQL = _HASHED_VECTORS_SQL.format(source="(SELECT query_id AS id, input AS content FROM questions)") + """
+SELECT q.query_id, v.embedding AS query_vector FROM questions q LEFT JOIN vec v ON v.id = q.query_id
+"""
+
+SEARCH_BY_TEXT_SQL = f"""
+WITH i AS ({INDEX_TEXT_COLUMN_SQL}),
+q AS (SELECT * FROM ({EMBED_QUERIES_SQL}) WHERE list_bool_or(list_transform(query_vector, lambda x: x <> 0))),
+scored AS (SELECT q.query_id, i.id, i.pdf_name,
+                  list_dot_product(q.query_vector::DOUBLE[], i.embedding::DOUBLE[])
+                    / (sqrt(list_dot_product(q.query_vector::DOUBLE[], q.query_vector::DOUBLE[])) * i.norm) AS score
+           FROM q CROSS JOIN i)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, pdf_name, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, id) AS rank FROM scored)
+WHERE rank <= 4
+"""

@@ -144,3 +144,16 @@ def _parse_keyed(got: DataFrame) -> DataFrame:
     ok = F.col("_p.error").isNull()
     return p.select("pdf_url", F.when(ok, F.size("_p.pages").cast("bigint")).alias("num_pages"),
                     F.col("_p.pages").alias("pages"), ok.alias("ok"), F.col("_p.error").alias("error"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+FETCH_PAGES_SQL = """
+WITH latest AS (
+  SELECT * FROM web_fetches
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT url, status, CASE WHEN status = 200 THEN decode(body) END AS html,
+       CASE WHEN status = 200 THEN NULL WHEN status IS NULL THEN error
+            ELSE 'HTTP ' || CAST(status AS VARCHAR) END AS error
+FROM latest WHERE NOT lower(url) LIKE '%.pdf'
+"""
