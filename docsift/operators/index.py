@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docsift.operators.embedding import embed_texts, vector_norm
+from docsift.operators.embedding import embed_texts
+from docsift.operators.vectors import vector_stats
 from docsift.operators.joins import small_side
 from docsift.sources.tables import VersionedTable
 
@@ -22,20 +23,18 @@ REASONS = ["null_key", "duplicate_id", "null_embedding", "wrong_dimension", "nul
            "non_finite", "zero_vector"]
 
 
-def _is_non_finite(x: Column) -> Column:
-    return F.isnan(x) | (x == F.lit(float("inf"))) | (x == F.lit(float("-inf")))
+def vector_problem(stats: Column, dim: int, duplicated: Column, key: str) -> Column:
+    """The first reason a row cannot enter a ``dim``-dimension cosine index, or null.
 
-
-def vector_problem(vector: str, dim: int, duplicated: Column, key: str) -> Column:
-    """The first reason a row cannot enter a ``dim``-dimension cosine index, or null."""
-    v = F.col(vector)
+    ``stats`` is the :func:`~docsift.operators.vectors.vector_stats` struct of the vector.
+    """
     return (F.when(F.col(key).isNull(), "null_key")
             .when(duplicated, "duplicate_id")
-            .when(v.isNull(), "null_embedding")
-            .when(F.size(v) != dim, "wrong_dimension")
-            .when(F.exists(v, lambda x: x.isNull()), "null_element")
-            .when(F.exists(v, _is_non_finite), "non_finite")
-            .when(F.forall(v, lambda x: x == 0), "zero_vector"))
+            .when(stats.isNull(), "null_embedding")
+            .when(stats["size"] != dim, "wrong_dimension")
+            .when(stats["has_null"], "null_element")
+            .when(stats["non_finite"], "non_finite")
+            .when(stats["all_zero"], "zero_vector"))
 
 
 def duplicated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -51,12 +50,13 @@ def validate_vectors(df: DataFrame, key: str = "id", vector: str = "embedding",
     of duplicated keys is broadcast back when bounded, so the wide rows are not shuffled.
     """
     dups = small_side(duplicated_keys(df, key))
-    flagged = df.join(dups, key, "left")
+    flagged = df.join(dups, key, "left").withColumn("_stats", vector_stats(vector))
+    stats = F.col("_stats")
     return (flagged
-            .withColumn("reason", vector_problem(vector, dim, F.coalesce(F.col("_dup"), F.lit(False)), key))
-            .withColumn("dimension", F.size(vector).cast("int"))
-            .withColumn("dimension", F.when(F.col(vector).isNotNull(), F.col("dimension")))
-            .drop("_dup"))
+            .withColumn("reason", vector_problem(stats, dim, F.coalesce(F.col("_dup"), F.lit(False)), key))
+            .withColumn("dimension", stats["size"])
+            .withColumn("norm", stats["norm"])
+            .drop("_dup", "_stats"))
 
 
 @dataclass
@@ -80,7 +80,8 @@ class IndexSpec:
 
 def index_rows(valid: DataFrame, spec: IndexSpec, payload: list[str]) -> DataFrame:
     """Indexable rows with their double-precision norm."""
-    return valid.select(spec.key, *payload, spec.vector, vector_norm(spec.vector).alias("norm"))
+    norm = F.col("norm") if "norm" in valid.columns else vector_stats(spec.vector)["norm"]
+    return valid.select(spec.key, *payload, spec.vector, norm.alias("norm"))
 
 
 class VectorIndex:
@@ -137,7 +138,7 @@ def build_from_text(source: DataFrame, text_col: str, model: str, dim: int, key:
               .when(F.forall("embedding", lambda x: x == 0), "no_terms"))
     marked = embedded.withColumn("reason", reason)
     good = marked.where(F.col("reason").isNull()).select(
-        *cols, "embedding", vector_norm("embedding").alias("norm"))
+        *cols, "embedding", vector_stats("embedding")["norm"].alias("norm"))
     bad = marked.where(F.col("reason").isNotNull()).select(key, "reason")
     return good, bad
 

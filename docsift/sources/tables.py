@@ -16,7 +16,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_dir = f"{self.root}/_log"
+        self._latest = None
+        self._loaded = False
 
     # -- log
     def _log(self) -> list:
@@ -64,9 +66,17 @@ class VersionedTable:
             raise
         return sorted(rows, key=lambda r: r["seq"])
 
-    def current(self):
+    def refresh(self) -> None:
+        """Re-read the log (another process may have published since this object last looked)."""
         log = self._log()
-        return log[-1] if log else None
+        self._latest = log[-1] if log else None
+        self._loaded = True
+
+    def current(self):
+        """The newest log entry; read once, then kept up to date by this (single) writer."""
+        if not self._loaded:
+            self.refresh()
+        return self._latest
 
     def exists(self) -> bool:
         return self.is_live()
@@ -101,6 +111,8 @@ class VersionedTable:
         seq = self.version() + 1
         entry = [(seq, parts, time.time(), json.dumps(props, sort_keys=True))]
         self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_dir)
+        self._latest = Row(seq=seq, parts=parts, written_at=entry[0][2], props=entry[0][3])
+        self._loaded = True
 
     def _write_part(self, df: DataFrame, partition_by: list[str] | None) -> str:
         path = f"{self.root}/part-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
