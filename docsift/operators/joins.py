@@ -1,6 +1,6 @@
 """Join strategies with measured sizes.
 
-* :func:`join_small` broadcasts the small side only after collecting it under a row bound;
+* :func:`join_small` broadcasts the small side only after counting it under a row bound;
   beyond the bound it falls back to a shuffle join.
 * :func:`salted_join` splits hot keys of a skewed fact side over several tasks: the hot
   keys are found with a partial aggregation, fact rows of a hot key get a deterministic
@@ -14,25 +14,20 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_rows(df: DataFrame, max_rows: int):
-    """All rows of ``df`` if there are at most ``max_rows`` of them, else ``None``."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counted; the rows stay on the executors)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it provably has at most ``max_rows`` rows.
 
-    The rows are computed once and the broadcast side is rebuilt from them, so the plan
-    that produced them is not evaluated a second time.
+    Beyond the bound the plan is returned unchanged and Spark shuffles both sides.
     """
-    rows = bounded_rows(df, max_rows)
-    if rows is None:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return F.broadcast(df) if fits(df, max_rows) else df
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
@@ -59,9 +54,8 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    rows = bounded_rows(dim, broadcast_rows)
-    if rows is not None:
-        return fact.join(F.broadcast(dim.sparkSession.createDataFrame(rows, dim.schema)), key, how)
+    if fits(dim, broadcast_rows):
+        return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(fact, key, rows_per_task)
     if not hot:
         return fact.join(dim, key, how)

@@ -208,3 +208,25 @@ def ask_llm_model(spark: SparkSession, tables: str) -> DataFrame:
         "SELECT review_id, ask_llm_model(concat('Summarise this review in one sentence: ', review)) AS reply "
         "FROM current_reviews")
     return saved(spark, "ask-llm-model", answered)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+RENDER_PROMPT_SQL = """
+SELECT q.query_id, t.template_id, replace(t.template, '{input}', q.input) AS prompt
+FROM questions q CROSS JOIN prompt_templates t WHERE t.slots = ['input']
+"""
+
+
+def _assemble_context_sql() -> str:
+    from docsift.plans.search import RETRIEVE_AND_RERANK_SQL
+
+    return f"""
+SELECT query_id,
+       coalesce(string_agg(page_content, '\n\n' ORDER BY rank) FILTER (WHERE page_content IS NOT NULL), '') AS context,
+       list(source ORDER BY rank) AS sources, CAST(count(*) AS INTEGER) AS n_passages
+FROM ({RETRIEVE_AND_RERANK_SQL}) GROUP BY query_id
+"""
+
+
+ASSEMBLE_CONTEXT_SQL = _assemble_context_sql()

@@ -377,3 +377,12 @@ SELECT product_name, entity_sentiment, count(*) AS n_reviews,
        count(*) FILTER (WHERE followup = 'Y') AS n_followup, count(DISTINCT customer_id) AS n_customers
 FROM ({ANNOTATE_REVIEWS_SQL}) GROUP BY ALL
 """
+
+GENERATE_RESPONSE_SQL = f"""
+SELECT a.review_id,
+  replace(replace(replace(replace(replace(t.template, '{{firstname}}', a.firstname), '{{lastname}}', a.lastname),
+          '{{order_count}}', CAST(a.order_count AS VARCHAR)), '{{product_name}}', a.product_name),
+          '{{followup_reason}}', a.followup_reason) AS prompt
+FROM ({ANNOTATE_REVIEWS_SQL}) a CROSS JOIN (SELECT template FROM prompt_templates WHERE name = 'review_response') t
+WHERE a.followup = 'Y'
+"""

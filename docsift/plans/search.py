@@ -330,3 +330,50 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, id, pdf_name, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, id) AS rank FROM scored)
 WHERE rank <= 4
 """
+
+# Search hits reshaped as documents with string metadata.
+HITS_TO_DOCUMENTS_SQL = f"""
+SELECT query_id, rank,
+       {{'page_content': content, 'metadata': MAP {{'id': CAST(id AS VARCHAR), 'pdf_name': pdf_name}}}} AS document,
+       score
+FROM ({_vector_topk_sql(5, False)})
+"""
+
+# Term sets of the offline pair scorer, and their Jaccard overlap.
+_TERMS_SQL = "list_distinct(list_transform(regexp_extract_all(coalesce({x}, ''), '[\\p{{L}}\\p{{N}}]+'), lambda t: lower(t)))"
+_JACCARD_SQL = (f"CASE WHEN len(list_distinct(list_concat({_TERMS_SQL.format(x='q')}, {_TERMS_SQL.format(x='p')}))) = 0 "
+                f"THEN 0.0 ELSE len(list_intersect({_TERMS_SQL.format(x='q')}, {_TERMS_SQL.format(x='p')}))::DOUBLE "
+                f"/ len(list_distinct(list_concat({_TERMS_SQL.format(x='q')}, {_TERMS_SQL.format(x='p')}))) END")
+
+RERANK_PASSAGES_SQL = f"""
+WITH hits AS ({_vector_topk_sql(5, False)}),
+s AS (SELECT h.query_id, h.id, h.rank AS retrieval_rank,
+             {_JACCARD_SQL.replace('{q}', 'x').replace('coalesce(q,', 'coalesce(qq.input,').replace('coalesce(p,', 'coalesce(h.content,')} AS rerank_score
+      FROM hits h JOIN questions qq USING (query_id))
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, CAST(retrieval_rank AS INTEGER) AS retrieval_rank, rerank_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY rerank_score DESC, retrieval_rank) AS rank FROM s)
+WHERE rank <= 3
+"""
+
+_TEXT_TOP10_SQL = SEARCH_BY_TEXT_SQL.replace("WHERE rank <= 4", "WHERE rank <= 10").replace(
+    "SELECT query_id, CAST(rank AS INTEGER) AS rank, id, pdf_name, score FROM (",
+    "SELECT query_id, CAST(rank AS INTEGER) AS rank, id, pdf_name, content, score FROM (").replace(
+    "SELECT q.query_id, i.id, i.pdf_name,", "SELECT q.query_id, i.id, i.pdf_name, i.content,")
+
+RETRIEVE_AND_RERANK_SQL = f"""
+WITH hits AS ({_TEXT_TOP10_SQL}),
+s AS (SELECT h.query_id, h.content AS page_content, h.pdf_name AS source, h.rank AS retrieval_rank,
+             {_JACCARD_SQL.replace('coalesce(q,', 'coalesce(qq.input,').replace('coalesce(p,', 'coalesce(h.content,')} AS rerank_score
+      FROM hits h JOIN questions qq USING (query_id))
+SELECT query_id, CAST(rank AS INTEGER) AS rank, page_content, source, CAST(retrieval_rank AS INTEGER) AS retrieval_rank,
+       rerank_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY rerank_score DESC, retrieval_rank) AS rank FROM s)
+WHERE rank <= 2
+"""
+
+RETRIEVE_DOCUMENTS_SQL = f"""
+SELECT query_id,
+       {{'page_content': content, 'metadata': MAP {{'id': CAST(id AS VARCHAR), 'pdf_name': pdf_name}}}} AS document,
+       score
+FROM ({_TEXT_TOP10_SQL}) WHERE rank = 1
+"""

@@ -49,7 +49,7 @@ def canon(value, digits: int = 6):
             value = dict(zip(value["key"], value["value"]))
         return tuple(sorted((str(k), canon(v, digits)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(canon(v, digits) for v in value)
+        return canon(value.asDict(recursive=False), digits)
     if isinstance(value, list | tuple | np.ndarray):
         return tuple(canon(v, digits) for v in value)
     return value
@@ -58,12 +58,7 @@ def canon(value, digits: int = 6):
 def spark_rows(df, digits: int = 6) -> list[tuple]:
     out = []
     for row in df.collect():
-        vals = []
-        for v in row:
-            if hasattr(v, "asDict") and not isinstance(v, dict):
-                v = tuple(v)
-            vals.append(canon(v, digits))
-        out.append(tuple(vals))
+        out.append(tuple(canon(v, digits) for v in row))
     return out
 
 

@@ -6,6 +6,8 @@ import pytest
 
 from docsift.plans import documents as D
 from docsift.plans import maintenance as M
+from docsift.plans import prompting as P
+from docsift.plans import reviews as R
 from docsift.plans import search as S
 from docsift.plans import web as W
 from tests.support import assert_same_bag
@@ -23,6 +25,13 @@ CASES = [
     (S.index_text_column, S.INDEX_TEXT_COLUMN_SQL),
     (S.embed_queries, S.EMBED_QUERIES_SQL),
     (S.search_by_text, S.SEARCH_BY_TEXT_SQL),
+    (S.hits_to_documents, S.HITS_TO_DOCUMENTS_SQL),
+    (S.rerank_passages, S.RERANK_PASSAGES_SQL),
+    (S.retrieve_and_rerank, S.RETRIEVE_AND_RERANK_SQL),
+    (S.retrieve_documents, S.RETRIEVE_DOCUMENTS_SQL),
+    (P.render_prompt, P.RENDER_PROMPT_SQL),
+    (P.assemble_context, P.ASSEMBLE_CONTEXT_SQL),
+    (R.generate_response, R.GENERATE_RESPONSE_SQL),
 ]
 
 
