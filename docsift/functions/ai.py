@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,12 +185,29 @@ def is_one_json_object(body: Column) -> Column:
 
 
 def ai_query_typed(reply: Column | str, schema: T.StructType | str) -> Column:
-    """``struct<parsed, ok>``: the reply as the declared record, or null parsed and ok false."""
+    """``struct<parsed, ok>``: the reply as the declared record, or null parsed and ok false.
+
+    For use inside larger expressions; :func:`typed_replies` does the same on a DataFrame
+    in staged projections, so the reply is cleaned and parsed once per row.
+    """
     body = json_body(reply)
     ok = is_one_json_object(body)
     return F.struct(F.when(ok, F.from_json(body, schema)).alias("parsed"), ok.alias("ok"))
 
 
+def typed_replies(df: DataFrame, reply_col: str, schema: T.StructType, parsed: str = "parsed",
+                  ok: str = "ok") -> DataFrame:
+    """Add ``parsed`` (the reply as ``schema``, null on failure) and ``ok`` to ``df``.
+
+    Each step is its own projection: the cleaned body, then the validity check, then the
+    parse, so none of them is evaluated more than once per row.
+    """
+    staged = df.withColumn("_trimmed", strip_ws(F.col(reply_col)))
+    staged = staged.withColumn("_body", json_body("_trimmed")).drop("_trimmed")
+    staged = staged.withColumn(ok, is_one_json_object(F.col("_body")))
+    return staged.withColumn(parsed, F.when(F.col(ok), F.from_json(F.col("_body"), schema))).drop("_body")
+
+
 # --------------------------------------------------------------------------- SQL registration
 
 

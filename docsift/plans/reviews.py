@@ -57,26 +57,29 @@ def distinct_replies(replies: DataFrame, task: str) -> DataFrame:
     return replies.where(F.col("task") == task).dropDuplicates(["reply_id"])
 
 
-def annotation_of(reply: Column) -> Column:
-    """``struct`` of the four annotation fields plus ``ok`` from a model reply."""
-    typed = ai.ai_query_typed(reply, ANNOTATION)
-    p = typed["parsed"]
-    sentiment = F.upper(strip_ws(p["entity_sentiment"]))
-    followup = F.upper(strip_ws(p["followup"]))
-    return F.struct(
-        p["product_name"].alias("product_name"),
-        F.when(sentiment.isin("POSITIVE", "NEUTRAL", "NEGATIVE"), sentiment).alias("entity_sentiment"),
-        F.when(followup.isin("Y", "N"), followup).alias("followup"),
-        p["followup_reason"].alias("followup_reason"),
-        typed["ok"].alias("ok"),
-    )
+def with_annotation(df: DataFrame, reply_col: str = "reply") -> DataFrame:
+    """Add the four annotation fields and ``ok`` parsed from each row's model reply.
+
+    Sentiment and follow-up are trimmed and upper-cased and kept only when they are one of
+    the allowed values; the reply is parsed once per row.
+    """
+    typed = ai.typed_replies(df, reply_col, ANNOTATION, "_parsed", "ok")
+    norm = typed.select("*", F.upper(strip_ws(F.col("_parsed.entity_sentiment"))).alias("_s"),
+                        F.upper(strip_ws(F.col("_parsed.followup"))).alias("_f"))
+    return norm.select(
+        *[c for c in df.columns],
+        F.col("_parsed.product_name").alias("product_name"),
+        F.when(F.col("_s").isin("POSITIVE", "NEUTRAL", "NEGATIVE"), F.col("_s")).alias("entity_sentiment"),
+        F.when(F.col("_f").isin("Y", "N"), F.col("_f")).alias("followup"),
+        F.col("_parsed.followup_reason").alias("followup_reason"),
+        "ok")
 
 
 def annotations(replies: DataFrame) -> DataFrame:
     """``review_id, product_name, entity_sentiment, followup, followup_reason, ok, reply``."""
     latest = latest_reply(replies, "annotate")
-    return latest.select("review_id", annotation_of(F.col("reply")).alias("a"), "reply").select(
-        "review_id", "a.product_name", "a.entity_sentiment", "a.followup", "a.followup_reason", "a.ok", "reply")
+    return with_annotation(latest.select("review_id", "reply")).select(
+        "review_id", "product_name", "entity_sentiment", "followup", "followup_reason", "ok", "reply")
 
 
 def join_customers(reviews: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -122,9 +125,9 @@ def annotate_review(spark: SparkSession, tables: str) -> DataFrame:
 def ai_query_typed(spark: SparkSession, tables: str) -> DataFrame:
     """Annotation replies typed as records; rows that fail keep their raw reply in a side table."""
     replies = distinct_replies(read_input(spark, tables, "model_replies"), "annotate")
-    typed = replies.select("reply_id", "review_id", "reply", ai.ai_query_typed(F.col("reply"), ANNOTATION).alias("t"))
+    typed = ai.typed_replies(replies.select("reply_id", "review_id", "reply"), "reply", ANNOTATION)
     out = VersionedTable(spark, new_work_dir(spark, "typed-replies")).write(
-        typed.select("reply_id", "review_id", "reply", "t.parsed", "t.ok"))
+        typed.select("reply_id", "review_id", "reply", "parsed", "ok"))
     return out.select("reply_id", "review_id", "parsed", "ok")
 
 

@@ -49,8 +49,7 @@ REPLIES = [
 
 def test_reply_shapes(spark):
     df = spark.createDataFrame([(i, r) for i, r, _, _ in REPLIES], "reply_id long, reply string")
-    got = {r.reply_id: r for r in df.select("reply_id", R.annotation_of(F.col("reply")).alias("a")).select(
-        "reply_id", "a.*").collect()}
+    got = {r.reply_id: r for r in R.with_annotation(df).collect()}
     for i, _, fields, ok in REPLIES:
         row = got[i]
         assert row.ok is ok, i
