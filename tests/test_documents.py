@@ -93,3 +93,29 @@ def test_parse_pdfs_to_json_against_python(spark, sf001):
         if ok:
             body = text[text.index("\n\n") + 2: len(text) - 7]
             assert [p.text for p in row.pages] == (body.split("\f") if body else [])
+
+
+def test_folder_scan_keeps_every_pdf(spark, tmp_path):
+    from docsift.sources.files import scan_binary_files
+
+    root = tmp_path / "library"
+    (root / "a b" / "deep").mkdir(parents=True)
+    (root / "a b" / "deep" / "x.PDF").write_bytes(b"%PDF-1 x")
+    (root / "a b" / "y.Pdf").write_bytes(b"%PDF-1 yy")
+    (root / "empty.pdf").write_bytes(b"")
+    (root / "note.txt").write_bytes(b"t")
+    (root / "z.pdf.tmp").write_bytes(b"t")
+    got = {r.rel_path: r.length for r in scan_binary_files(spark, str(root)).collect()}
+    assert got == {"a b/deep/x.PDF": 8, "a b/y.Pdf": 9, "empty.pdf": 0}
+
+
+def test_publish_table_replaces_any_schema_and_sets_comment(spark):
+    from docsift.session import new_work_dir
+    from docsift.sources.tables import publish_table, table_comment
+
+    root = new_work_dir(spark, "catalog-test")
+    publish_table(spark, "docsift_test_table", spark.range(3).selectExpr("id", "'x' AS other"), root)
+    out = publish_table(spark, "docsift_test_table", spark.range(5).selectExpr("CAST(id AS INT) AS n"), root,
+                        comment="Raw Review Data")
+    assert spark.table("docsift_test_table").columns == ["n"] and out.count() == 5
+    assert table_comment(spark, "docsift_test_table") == "Raw Review Data"
