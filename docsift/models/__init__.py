@@ -98,14 +98,38 @@ DEFAULT_EMBEDDER = "hashing-64"
 # --------------------------------------------------------------------------- chat models
 
 
+# Keyword lists of the offline chat stand-in, per label it may be asked to choose.
+LABEL_KEYWORDS = {
+    "positive": ["great", "love", "loved", "delicious", "best", "tasty", "fresh", "favourite", "favorite",
+                 "worth", "lovely", "recommend", "excellent", "good", "perfect", "happy", "nice"],
+    "negative": ["cold", "cracked", "stale", "broken", "sick", "late", "never", "worst", "crushed", "missing",
+                 "strange", "damaged", "disappointed", "bad", "expensive", "not", "awful"],
+    "neutral": ["okay", "fine", "average", "decent", "nothing", "special", "meh"],
+    "quality": ["quality", "stale", "broken", "taste", "tasted", "seal", "sick", "smell", "texture", "crushed"],
+    "delivery": ["delivery", "arrive", "arrived", "late", "weeks", "days", "box", "package", "shipping", "colis"],
+    "price": ["price", "dollars", "expensive", "cost", "cheap", "value", "twice"],
+    "service": ["service", "support", "answered", "email", "phone", "call", "line"],
+}
+
+_CHOICE_PATTERNS = [
+    re.compile(r"labels: (?P<labels>[^.\n]+)\.", re.IGNORECASE),
+    re.compile(r"(?P<labels>positive, neutral,? or negative)", re.IGNORECASE),
+]
+_SUBJECT = re.compile(r".*(?:Text|Review|Question): (?P<subject>.*)\Z", re.DOTALL)
+_EXAMPLE_LABEL = re.compile(r"^Sentiment: (\w+)\s*$", re.MULTILINE)
+
+
 @dataclass
 class StandInChat:
     """Offline chat model: the reply is a deterministic function of the request.
 
-    It answers with the first words of the last user message (bounded by ``max_tokens``),
-    prefixed by a short digest of the whole request so that different requests get
-    different replies. When a JSON schema is requested it returns a JSON value of that
-    shape built from the request digest.
+    * Asked to pick one of several labels, it scores each label by the keywords of
+      :data:`LABEL_KEYWORDS` (or the label word itself) found in the text and answers the
+      best one, ties going to the order the labels were given in.
+    * Asked for true or false, it answers ``true`` when delivery keywords appear.
+    * Told to say "I do not know" when unsure, it says so: it knows nothing.
+    * Otherwise it answers with the first words of the last user message, prefixed by a
+      short digest of the whole request; with a JSON schema it returns a value of that shape.
     """
 
     name: str = "stand-in-chat"
@@ -120,12 +144,36 @@ class StandInChat:
         schema = request.get("response_schema")
         if schema:
             return json.dumps(_fake_value(schema, digest, request), ensure_ascii=False)
-        user = next((m["content"] for m in reversed(messages) if m.get("role") == "user"), "")
-        words = (user or "").split()
+        user = next((m["content"] for m in reversed(messages) if m.get("role") == "user"), "") or ""
+        found = _SUBJECT.match(user)
+        subject = terms(found.group("subject") if found else user)
+        for pattern in _CHOICE_PATTERNS:
+            m = pattern.search(user)
+            if m:
+                labels = [x.strip().lower() for x in re.split(r",|\bor\b", m.group("labels")) if x.strip()]
+                return _best_label(labels, subject)
+        shown = list(dict.fromkeys(x.lower() for x in _EXAMPLE_LABEL.findall(user)))
+        if shown:
+            return _best_label(shown, subject)
+        if "true or false" in user.lower():
+            return "true" if set(subject) & set(LABEL_KEYWORDS["delivery"]) else "false"
+        if "i do not know" in user.lower():
+            return "I do not know."
+        words = user.split()
         limit = max(1, int(request.get("max_tokens") or 256) - 2)
         return f"[{digest[:8]}] " + " ".join(words[: min(limit, 40)])
 
 
+def _best_label(labels: list[str], subject: list[str]) -> str:
+    counts = {t: subject.count(t) for t in set(subject)}
+    best, best_score = labels[0], -1
+    for label in labels:
+        score = sum(counts.get(k, 0) for k in LABEL_KEYWORDS.get(label, [label]))
+        if score > best_score:
+            best, best_score = label, score
+    return best
+
+
 def _fake_value(schema, digest: str, request: dict):
     """A JSON value of the given simple schema, derived from a digest.
 
