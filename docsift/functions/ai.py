@@ -39,6 +39,7 @@ _PROMPTS = {
     "translate": "Translate the text into the language with code {lang}. Reply with the translation only.\nText: {text}",
     "sentiment": "Is the sentiment of the text positive, neutral or negative? Reply with one word.\nText: {text}",
     "summarize": "Summarise the text in at most {max_words} words.\nText: {text}",
+    "predicate": "Answer true or false only. {question}\nText: {text}",
 }
 
 
@@ -112,6 +113,16 @@ def ai_summarize(text: Column | str, max_words: int = 50, model: str = DEFAULT_C
     return _sql_udf(model, "summarize")(_col(text), F.lit(max_words))
 
 
+def ai_predicate(text: Column | str, question: str | Column, model: str = DEFAULT_CHAT) -> Column:
+    """The model's true/false answer to ``question`` about each text, as a boolean.
+
+    Replies such as ``TRUE``, ``true.``, `` yes`` or ``1`` count as true, their opposites as
+    false, anything else as null; usable as a column or in a filter.
+    """
+    q = F.lit(question) if isinstance(question, str) else question
+    return _sql_udf(model, "predicate")(_col(text), q).cast("boolean")
+
+
 def _similarity_udf(model: str):
     from docsift.models import get_embedder
 
@@ -246,6 +257,8 @@ def _sql_udf(model: str, kind: str):
                     prompt = _fill(_PROMPTS["translate"], {"text": text, "lang": str(args[1])})
                 elif kind == "summarize":
                     prompt = _fill(_PROMPTS["summarize"], {"text": text, "max_words": str(args[1])})
+                elif kind == "predicate":
+                    prompt = _fill(_PROMPTS["predicate"], {"text": text, "question": str(args[1])})
                 else:
                     prompt = _fill(_PROMPTS[kind], {"text": text})
                 reply = client.complete({"messages": [{"role": "user", "content": prompt}],
@@ -258,6 +271,9 @@ def _sql_udf(model: str, kind: str):
                     reply = norm if norm in SENTIMENTS else None
                 elif kind == "summarize" and reply is not None:
                     reply = " ".join(reply.split()[: int(args[1])])
+                elif kind == "predicate":
+                    norm = _norm(reply)
+                    reply = "true" if norm in TRUE_WORDS else "false" if norm in FALSE_WORDS else None
                 out.append(reply)
             yield pd.Series(out, dtype=object)
 
@@ -270,14 +286,15 @@ def register(spark: SparkSession, default_model: str = DEFAULT_CHAT) -> None:
     ``ai_query(endpoint, request)``, ``ai_gen(prompt)``, ``ai_fix_grammar(text)``,
     ``ai_translate(text, lang)``, ``ai_classify(text, labels)``,
     ``ai_analyze_sentiment(text)``, ``ai_summarize(text, max_words)``,
-    ``ai_similarity(a, b)``, ``ai_extract(text)``, ``ai_mask(text)`` and ``ask_llm_model(prompt)``, a SQL
-    function that fixes the model.
+    ``ai_similarity(a, b)``, ``ai_extract(text)``, ``ai_mask(text)``,
+    ``ai_predicate(text, question)`` and ``ask_llm_model(prompt)``, a SQL function that fixes
+    the model.
     """
     spark.udf.register("ai_query", _query_udf())
     spark.udf.register("ai_similarity", _similarity_udf(DEFAULT_EMBEDDER))
     for name, kind in [("ai_fix_grammar", "fix_grammar"), ("ai_translate", "translate"),
                        ("ai_classify", "classify"), ("ai_analyze_sentiment", "sentiment"),
-                       ("ai_summarize", "summarize")]:
+                       ("ai_summarize", "summarize"), ("ai_predicate_reply", "predicate")]:
         spark.udf.register(name, _sql_udf(default_model, kind))
     q = default_model.replace("'", "''")
 
@@ -285,6 +302,8 @@ def register(spark: SparkSession, default_model: str = DEFAULT_CHAT) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS {returns} RETURN {body}")
 
     sql_fn("ask_llm_model", "prompt STRING", f"ai_query('{q}', prompt)")
+    sql_fn("ai_predicate", "text STRING, question STRING", "CAST(ai_predicate_reply(text, question) AS BOOLEAN)",
+           "BOOLEAN")
     sql_fn("ai_gen", "prompt STRING", f"ai_query('{q}', prompt)")
     email = ENTITY_PATTERNS["email"].replace("\\", "\\\\")
     phone = ENTITY_PATTERNS["phone"].replace("\\", "\\\\")

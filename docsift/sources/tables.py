@@ -164,13 +164,18 @@ class VersionedTable:
 
 
 def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str, comment: str | None = None,
-                  props: dict | None = None) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df``.
+                  props: dict | None = None, mode: str = "overwrite") -> DataFrame:
+    """Create or replace the catalog table ``name`` with ``df``.
 
     The rows are written to a new version folder first; only then is the catalog entry
     switched to it, so readers see the old table or the new one, never a partial write.
-    Works whatever the schema of an earlier table of that name.
+    With ``mode="overwrite"`` an earlier table of any schema is replaced; with
+    ``mode="errorifexists"`` an existing table makes the call fail before anything is written.
     """
+    if mode not in ("overwrite", "errorifexists"):
+        raise ValueError("mode is 'overwrite' or 'errorifexists'")
+    if mode == "errorifexists" and spark.catalog.tableExists(name):
+        raise FileExistsError(f"table {name} already exists")
     table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
     written = table.write(df, props=props)
     path = table.parts()[0]

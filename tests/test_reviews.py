@@ -97,3 +97,22 @@ def test_sql_functions_registered(spark):
     assert row.m == "mail [MASKED] or [MASKED]"
     assert row.n is None
     assert row.c in (None, "a", "b")
+
+
+def test_predicate_function_and_create_mode(spark):
+    from docsift.session import new_work_dir
+    from docsift.sources.tables import publish_table
+
+    ai.register(spark)
+    # Made-up reviews for the test.
+    df = spark.createDataFrame([("Delivery took three weeks.",), ("Tasty.",), (None,)], "review string")
+    got = [r.p for r in df.select(ai.ai_predicate("review", "Does it mention a delivery problem?").alias("p")).collect()]
+    assert got == [True, False, None]
+    df.createOrReplaceTempView("made_up_reviews")
+    rows = spark.sql("SELECT review FROM made_up_reviews "
+                     "WHERE ai_predicate(review, 'Does it mention a delivery problem?')").collect()
+    assert [r.review for r in rows] == ["Delivery took three weeks."]
+    root = new_work_dir(spark, "create-mode")
+    publish_table(spark, "docsift_once", spark.range(2), root, mode="errorifexists")
+    with pytest.raises(FileExistsError):
+        publish_table(spark, "docsift_once", spark.range(2), root, mode="errorifexists")
