@@ -162,15 +162,22 @@ class RecordedTransport:
 class HttpTransport:
     """Live HTTP GETs with a user-agent header and a timeout (needs ``requests``)."""
 
-    def __init__(self, timeout: float = 20.0, user_agent: str = USER_AGENT, tasks: int | None = None):
+    def __init__(self, timeout: float = 20.0, user_agent: str = USER_AGENT, tasks: int | None = None,
+                 tasks_per_host: int = 4):
         self.timeout = timeout
         self.user_agent = user_agent
         self.tasks = tasks
+        self.tasks_per_host = tasks_per_host
 
     def fetch(self, urls: DataFrame, url_col: str = "url") -> DataFrame:
+        """Responses for ``urls``; each host's URLs are spread over at most ``tasks_per_host``
+        tasks, so a host holding most of the URLs neither stalls one task nor gets every
+        task's requests at once."""
         timeout, agent = self.timeout, self.user_agent
         n = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
-        by_host = urls.repartition(n, host(F.col(url_col))).sortWithinPartitions(host(F.col(url_col)))
+        h = host(F.col(url_col))
+        spread = F.pmod(F.xxhash64(F.col(url_col)), F.lit(self.tasks_per_host))
+        by_host = urls.repartition(n, h, spread).sortWithinPartitions(h)
         out_schema = T.StructType(list(urls.schema.fields) + [T.StructField("response", RESPONSE)])
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -205,22 +205,43 @@ class LatestRowTable:
     deletes are tombstones. Reading takes, per key, the row with the greatest ordering
     value (a partial aggregation) and keeps it when present. Appending identical rows
     again changes nothing, which makes replayed micro-batches harmless.
+
+    Rows live under one folder partitioned by ``_bucket`` (a hash of the key) and ``_part``
+    (one value per append); the log names the live parts. Looking up the keys of a batch
+    reads only the buckets those keys hash to, so a small batch does not scan the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str):
+    def __init__(self, spark: SparkSession, root: str, key: str, order: str, buckets: int = 64):
+        self.spark = spark
         self.table = VersionedTable(spark, root)
+        self.data = f"{self.table.root}/data"
         self.key = key
         self.order = order
+        self.buckets = buckets
+
+    def _bucket(self, col) -> "F.Column":
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
         return self.table.is_live()
 
+    def _write(self, rows: DataFrame, keep_parts: list[str]) -> None:
+        part = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        laid_out = rows.withColumn("_bucket", self._bucket(F.col(self.key))).withColumn("_part", F.lit(part))
+        laid_out.write.mode("append").partitionBy("_bucket", "_part").parquet(self.data)
+        props = {**self.table.props(), "_schema": laid_out.schema.json(), "buckets": self.buckets}
+        self.table._publish(keep_parts + [part], props)
+
     def append(self, rows: DataFrame) -> None:
-        self.table.append(rows)
+        self._write(rows, self.table.parts() if self.exists() else [])
+
+    def _rows(self) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(self.table.props()["_schema"]))
+        return self.spark.read.schema(schema).parquet(self.data).where(F.col("_part").isin(self.table.parts()))
 
     def latest(self) -> DataFrame:
         """Latest row per key, tombstones included."""
-        df = self.table.read()
+        df = self._rows().drop("_bucket", "_part")
         rest = [c for c in df.columns if c not in (self.key, self.order)]
         best = df.groupBy(self.key).agg(F.max(F.struct(self.order, *rest)).alias("_r"))
         return best.select(self.key, *[F.col(f"_r.{c}").alias(c) for c in [self.order, *rest]])
@@ -230,10 +251,17 @@ class LatestRowTable:
         return self.latest().where(F.col("present")).drop("present")
 
     def orders_of(self, keys: DataFrame) -> DataFrame:
-        """``key, order`` of the latest row for the given keys (reads two columns only)."""
-        df = self.table.read().select(self.key, self.order)
+        """``key, order`` of the latest row for the given keys.
+
+        Only the buckets the keys hash to are read (at most ``buckets`` values are
+        collected to build that filter), and only the key and order columns.
+        """
+        touched = [r[0] for r in keys.select(self._bucket(F.col(self.key))).distinct().collect()]
+        df = self._rows().where(F.col("_bucket").isin(touched)).select(self.key, self.order)
         return df.join(keys, self.key, "left_semi").groupBy(self.key).agg(F.max(self.order).alias(self.order))
 
     def compact(self) -> DataFrame:
-        """Rewrite the table as its latest rows only (a new version; readers switch atomically)."""
-        return self.table.write(self.latest())
+        """Rewrite the table as its latest rows in one part; older parts stop being read."""
+        latest = self.latest()
+        self._write(latest, [])
+        return self.latest()
