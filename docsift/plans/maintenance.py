@@ -12,6 +12,8 @@ a retention job removes them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from docsift.operators import index as ix
 from docsift.operators.documents import next_ids
 from docsift.operators.joins import small_side
-from docsift.plans.search import PAYLOAD, VECTOR_SPEC
+from docsift.plans.search import PAYLOAD, VECTOR_SPEC, build_text_index
 from docsift.session import new_work_dir
 from docsift.sources.tables import VersionedTable, read_input
 
@@ -108,6 +110,39 @@ def sync_vector_index(index: ix.VectorIndex, source: DataFrame) -> DataFrame:
     return index.publish(rows, spec, {"counts": counts})
 
 
+def sync_text_index(index: ix.VectorIndex, source: DataFrame) -> DataFrame:
+    """Bring a text index in line with ``source`` (``id, pdf_name, content``), embedding only changed text.
+
+    Rows whose ``(pdf_name, content)`` digest is unchanged are carried over; a metadata-only
+    edit keeps its stored embedding; only inserted rows and rows whose text changed are sent
+    to the model (each distinct text once). Rows without usable text leave the index. The
+    counts, including how many rows were embedded again, are recorded with the new version.
+    """
+    spec = index.spec
+    current = index.read()
+    src = source.select("id", "pdf_name", "content")
+    old = current.select("id", ix.row_digest(["pdf_name", "content"]).alias("_old"),
+                         ix.row_digest(["content"]).alias("_old_text"))
+    new = src.select("id", ix.row_digest(["pdf_name", "content"]).alias("_new"),
+                     ix.row_digest(["content"]).alias("_new_text"))
+    diff = old.join(new, "id", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    touched = small_side(diff.select("id", (F.col("_old_text").eqNullSafe(F.col("_new_text"))).alias("_same_text")))
+    kept = current.join(touched, "id", "left_anti")
+    changed = src.join(touched, "id")
+    reuse = (changed.where("_same_text").join(current.select("id", "embedding", "norm"), "id")
+             .select("id", "pdf_name", "content", "embedding", "norm"))
+    fresh, _left_out = ix.build_from_text(changed.where(~F.col("_same_text")).drop("_same_text"),
+                                          "content", spec.model, spec.dimension, "id", ["pdf_name"])
+    fresh = VersionedTable(index.spark, f"{index.table.root}/_embedded-{uuid.uuid4().hex[:8]}").write(
+        fresh.select("id", "pdf_name", "content", "embedding", "norm"))
+    kinds = diff.select(F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "deleted")
+                        .otherwise("updated").alias("k")).groupBy("k").count().collect()
+    counts = {r["k"]: r["count"] for r in kinds}
+    counts["re_embedded"] = fresh.count()
+    rows = kept.select(*COLS, "norm").unionByName(reuse).unionByName(fresh)
+    return index.publish(rows, spec, {"counts": counts})
+
+
 def ensure_vector_index(spark: SparkSession, root: str, source: DataFrame, if_exists: str = "sync",
                         spec: ix.IndexSpec = VECTOR_SPEC) -> DataFrame:
     """Build the index when absent; otherwise keep, sync, rebuild or fail as ``if_exists`` says.
@@ -198,6 +233,13 @@ def sync_index_batch(spark: SparkSession, tables: str) -> DataFrame:
     return synced_chunks(spark, tables).select(*COLS, "version")
 
 
+def sync_text_index_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The text index of the chunk table brought up to date with the change feed, re-embedding only changed text."""
+    index = build_text_index(spark, read_input(spark, tables, "chunk_vectors"))
+    source = synced_chunks(spark, tables).select("id", "pdf_name", "content")
+    return sync_text_index(index, source).select(*COLS, "norm")
+
+
 def table_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Insert, update and delete rows between the chunk table and its synced version."""
     old = read_input(spark, tables, "chunk_vectors").select(*COLS)

@@ -36,3 +36,25 @@ def test_latest_row_table(spark):
     table.compact()
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, 3, "a3"), (3, 1, "c")]
     assert len(table.table.parts()) == 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_text_index_sync_equals_rebuild_and_embeds_only_changed_text(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from docsift.plans import maintenance as M
+    from docsift.plans.search import build_text_index
+    from docsift.sources.tables import read_input
+
+    tables = request.getfixturevalue(which)
+    chunks = read_input(spark, tables, "chunk_vectors")
+    index = build_text_index(spark, chunks)
+    source = M.synced_chunks(spark, tables).select("id", "pdf_name", "content")
+    synced = M.sync_text_index(index, source).select("id", "pdf_name", "content", "embedding", "norm")
+    rebuilt = build_text_index(spark, source).read().select("id", "pdf_name", "content", "embedding", "norm")
+    assert synced.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(synced).count() == 0
+    old = chunks.select("id", F.col("content").alias("old"))
+    changed_text = (source.join(old, "id", "left")
+                    .where(~F.col("content").eqNullSafe(F.col("old")) & F.col("content").isNotNull())
+                    .where(F.regexp_like(F.col("content"), F.lit(r"[\\p{L}\\p{N}]"))).count())
+    assert index.table.props()["counts"]["re_embedded"] == changed_text
