@@ -77,14 +77,6 @@ def chat_messages(prompt: Column, system_prompt: str | Column | None = None) ->
     return F.when(prompt.isNotNull(), msgs)
 
 
-def example_block(examples: DataFrame, text_col: str = "text", label_col: str = "label",
-                  order_col: str = "example_id", sep: str = "\n###\n") -> Column:
-    """Aggregate expression joining labelled examples in order, for few-shot prompts."""
-    item = F.struct(F.col(order_col).alias("o"),
-                    F.concat(F.lit("Text: "), F.col(text_col), F.lit("\nSentiment: "), F.col(label_col)).alias("t"))
-    return F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["t"]), sep)
-
-
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (Unicode-aware)."""
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
