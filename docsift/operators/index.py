@@ -218,5 +218,15 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id", payload: l
 
 
 def dedupe_copies(df: DataFrame, key: str, compare: list[str]) -> DataFrame:
-    """One row per set of rows equal in ``compare`` (nulls equal): the one with the smallest key."""
-    return df.groupBy(*compare).agg(F.min(key).alias(key)).select(key, *compare)
+    """One row per set of rows equal in ``compare`` (nulls equal): the one with the smallest key.
+
+    Only ``(key, digest)`` pairs are shuffled to find the copy sets (SHA-256 of a canonical
+    rendering of ``compare``); the rows to drop — every copy but the first — are then
+    removed by an anti-join that is broadcast when that set is bounded, so the wide rows
+    (vectors, text) never move.
+    """
+    digests = df.select(key, row_digest(compare).alias("_d"))
+    firsts = digests.groupBy("_d").agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = firsts.where(F.col("_n") > 1).select("_d", "_first")
+    drop = (digests.join(small_side(repeated), "_d").where(F.col(key) != F.col("_first")).select(key))
+    return df.join(small_side(drop), key, "left_anti").select(key, *compare)

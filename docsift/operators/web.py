@@ -139,24 +139,28 @@ def pdf_link(target: Column) -> Column:
 # --------------------------------------------------------------------------- transports
 
 
-def latest_responses(log: DataFrame) -> DataFrame:
-    """Per URL of a fetch log: the response with the latest ``fetched_at`` (ties: largest id)."""
-    resp = F.struct("status", "content_type", "body", "error")
-    order = F.struct("fetched_at", "fetch_id")
-    return log.groupBy("url").agg(F.max_by(resp, order).alias("response"))
-
-
 class RecordedTransport:
-    """Replays a fetch log ``(fetch_id, url, fetched_at, status, content_type, body, error)``."""
+    """Replays a fetch log ``(fetch_id, url, fetched_at, status, content_type, body, error)``.
+
+    The latest log entry of each wanted URL is chosen on narrow columns (URL, time, id);
+    only the chosen entries' bodies are then read, through a join on ``fetch_id`` that is
+    broadcast when the chosen set is bounded, so response bodies are never shuffled to
+    pick a winner.
+    """
 
     def __init__(self, log: DataFrame):
         self.log = log
 
     def fetch(self, urls: DataFrame, url_col: str = "url") -> DataFrame:
         """``urls`` plus a ``response`` struct (null when the URL was never answered)."""
-        latest = latest_responses(self.log).withColumnRenamed("url", "_url")
-        joined = urls.join(latest, urls[url_col] == latest["_url"], "left").drop("_url")
-        return joined
+        from docsift.operators.joins import small_side
+
+        wanted = urls.select(F.col(url_col).alias("url")).distinct()
+        narrow = self.log.select("url", "fetched_at", "fetch_id").join(wanted, "url", "left_semi")
+        winners = narrow.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
+        bodies = self.log.select("fetch_id", F.struct("status", "content_type", "body", "error").alias("response"))
+        chosen = bodies.join(small_side(winners), "fetch_id").select(F.col("url").alias("_url"), "response")
+        return urls.join(chosen, urls[url_col] == chosen["_url"], "left").drop("_url")
 
 
 class HttpTransport:
