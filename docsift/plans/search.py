@@ -106,13 +106,15 @@ def vector_search(spark: SparkSession, tables: str, k: int, exclude: str | None
     return search_top_k(good, index.read(), k=k, key="id", carry=PAYLOAD, exclude=exclude)
 
 
-def text_search(spark: SparkSession, tables: str, k: int, model: str = DEFAULT_EMBEDDER) -> DataFrame:
+def text_search(spark: SparkSession, tables: str, k: int, model: str = DEFAULT_EMBEDDER,
+                exclude: str | None = None) -> DataFrame:
     chunks = read_input(spark, tables, "chunk_vectors")
     index = build_text_index(spark, chunks, model)
-    questions = read_input(spark, tables, "questions").select("query_id", "input")
-    qv = embed_query_vectors(questions, index).where(F.exists("query_vector", lambda x: x != 0))
-    hits = search_top_k(qv, index.read(), k=k, key="id", carry=PAYLOAD)
-    return hits.join(questions, "query_id")
+    questions = read_input(spark, tables, "questions").select("query_id", "input", "exclude_ids")
+    qv = (embed_query_vectors(questions, index)
+          .where(F.exists("query_vector", lambda x: x != 0)).join(questions.select("query_id", "exclude_ids"), "query_id"))
+    hits = search_top_k(qv, index.read(), k=k, key="id", carry=PAYLOAD, exclude=exclude)
+    return hits.join(questions.select("query_id", "input"), "query_id")
 
 
 # --------------------------------------------------------------------------- registered jobs
@@ -171,6 +173,11 @@ def search_by_text(spark: SparkSession, tables: str) -> DataFrame:
     return text_search(spark, tables, 4).select("query_id", "rank", "id", "pdf_name", "score")
 
 
+def search_by_text_filtered(spark: SparkSession, tables: str) -> DataFrame:
+    """Top four chunks per question text after removing the question's excluded chunk ids."""
+    return text_search(spark, tables, 4, exclude="exclude_ids").select("query_id", "rank", "id", "pdf_name", "score")
+
+
 def hits_to_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Vector-search hits reshaped as passages of source file and text."""
     hits = vector_search(spark, tables, 5)
@@ -377,3 +384,8 @@ SELECT query_id,
        score
 FROM ({_TEXT_TOP10_SQL}) WHERE rank = 1
 """
+
+SEARCH_BY_TEXT_FILTERED_SQL = SEARCH_BY_TEXT_SQL.replace(
+    "FROM q CROSS JOIN i)",
+    "FROM q CROSS JOIN i JOIN questions qe ON qe.query_id = q.query_id "
+    "WHERE NOT coalesce(list_contains(qe.exclude_ids, i.id), false))")

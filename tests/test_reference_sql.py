@@ -25,6 +25,7 @@ CASES = [
     (S.index_text_column, S.INDEX_TEXT_COLUMN_SQL),
     (S.embed_queries, S.EMBED_QUERIES_SQL),
     (S.search_by_text, S.SEARCH_BY_TEXT_SQL),
+    (S.search_by_text_filtered, S.SEARCH_BY_TEXT_FILTERED_SQL),
     (S.hits_to_documents, S.HITS_TO_DOCUMENTS_SQL),
     (S.rerank_passages, S.RERANK_PASSAGES_SQL),
     (S.retrieve_and_rerank, S.RETRIEVE_AND_RERANK_SQL),
