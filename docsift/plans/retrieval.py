@@ -39,7 +39,9 @@ def top_chunks_for_texts(corpus: DataFrame, questions: DataFrame, *, doc_key: st
         index = VersionedTable(corpus.sparkSession, index_root).write(
             index.select(doc_key, "chunk_idx", "embedding"), props={"model": model})
     qv = embed_texts(questions.select(F.col(question_key).alias("query_id"), F.col(question_text).alias("text")),
-                     "text", "query_vector", model).where(nonzero("query_vector"))
+                     "text", "query_vector", model).where(nonzero("query_vector")).select("query_id", "query_vector")
+    if index_root is not None:
+        qv = VersionedTable(corpus.sparkSession, f"{index_root}/_query_vectors").write(qv)
     hits = search_top_k(qv, index, k=k, key=[doc_key, "chunk_idx"], vector="embedding")
     return hits.select("query_id", "rank", doc_key, "chunk_idx", "score")
 

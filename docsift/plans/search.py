@@ -113,6 +113,9 @@ def text_search(spark: SparkSession, tables: str, k: int, model: str = DEFAULT_E
     questions = read_input(spark, tables, "questions").select("query_id", "input", "exclude_ids")
     qv = (embed_query_vectors(questions, index)
           .where(F.exists("query_vector", lambda x: x != 0)).join(questions.select("query_id", "exclude_ids"), "query_id"))
+    # Question vectors are model output read twice by the search (size check, then the
+    # query block), so they are written once first.
+    qv = VersionedTable(spark, f"{index.table.root}/_query_vectors").write(qv)
     hits = search_top_k(qv, index.read(), k=k, key="id", carry=PAYLOAD, exclude=exclude)
     return hits.join(questions.select("query_id", "input"), "query_id")
 
