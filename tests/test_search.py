@@ -59,3 +59,17 @@ def test_search_edge_cases(spark, strategy):
     f32 = [(q, np.asarray(v, np.float32).tolist()) for q, v in queries]
     i32 = [(i, np.asarray(v, np.float32).tolist()) for i, v in index if v is not None]
     assert rows == _brute(f32, i32, 50, excl)
+
+
+def test_search_ignores_partitioning(spark, sf001):
+    from docsift.plans.search import build_vector_index, split_vector_queries
+    from docsift.sources.tables import read_input
+
+    index = build_vector_index(spark, read_input(spark, sf001, "chunk_vectors"))
+    queries, _ = split_vector_queries(read_input(spark, sf001, "questions"), index)
+    rows = index.read()
+    results = []
+    for parts in (1, 3, 7):
+        hits = search_top_k(queries.repartition(parts), rows.repartition(parts), k=5, key="id")
+        results.append(sorted((r.query_id, r["rank"], r.id) for r in hits.collect()))
+    assert results[0] == results[1] == results[2]

@@ -58,3 +58,15 @@ def test_text_index_sync_equals_rebuild_and_embeds_only_changed_text(spark, requ
                     .where(~F.col("content").eqNullSafe(F.col("old")) & F.col("content").isNotNull())
                     .where(F.regexp_like(F.col("content"), F.lit(r"[\\p{L}\\p{N}]"))).count())
     assert index.table.props()["counts"]["re_embedded"] == changed_text
+
+
+def test_feed_applied_twice_changes_nothing(spark, sf001):
+    from docsift.plans import maintenance as M
+    from docsift.sources.tables import read_input
+
+    table = M.start_table(spark, new_work_dir(spark, "sync-twice"), read_input(spark, sf001, "chunk_vectors"))
+    changes = read_input(spark, sf001, "index_changes")
+    once = M.sync_from_feed(spark, table, changes)
+    once_rows = once.collect()
+    twice = M.sync_from_feed(spark, table, changes)
+    assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once_rows), key=repr)
