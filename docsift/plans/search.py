@@ -13,8 +13,11 @@ manifest, quarantine and reports. Searches take a whole table of questions at on
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docsift.models import DEFAULT_EMBEDDER, get_embedder
 from docsift.operators import index as ix
@@ -39,12 +42,33 @@ def text_spec(model: str = DEFAULT_EMBEDDER) -> ix.IndexSpec:
 
 def build_vector_index(spark: SparkSession, chunks: DataFrame, root: str | None = None,
                        spec: ix.IndexSpec = VECTOR_SPEC) -> ix.VectorIndex:
-    """Validate precomputed vectors, write the quarantine, then publish the index."""
+    """Validate precomputed vectors in one pass, then publish the index and its quarantine.
+
+    Every row is checked once and written once, partitioned by whether it is indexable;
+    the indexable folder becomes the index version and the rest the quarantine, so the
+    vectors are neither validated nor written twice.
+    """
     root = root or new_work_dir(spark, "vector-index")
-    good, bad = ix.build_from_vectors(chunks, spec, PAYLOAD)
-    VersionedTable(spark, f"{root}/_quarantine").write(bad)
+    checked = ix.validate_vectors(chunks, spec.key, spec.vector, spec.dimension)
+    staged = f"{root}/_validated-{uuid.uuid4().hex[:8]}"
+    rows = checked.select(spec.key, *PAYLOAD, spec.vector, "norm", "reason", "dimension",
+                          F.col("reason").isNull().alias("_indexable"))
+    rows.write.partitionBy("_indexable").parquet(staged)
+    good_schema = T.StructType([rows.schema[c] for c in [spec.key, *PAYLOAD, spec.vector, "norm"]])
+    bad_schema = T.StructType([rows.schema[c] for c in [spec.key, "reason", "dimension"]])
+    # Partition values come back as text ('true' / 'false').
+    written = {str(r[0]).lower() for r in spark.read.parquet(staged).select("_indexable").distinct().collect()}
+
+    def publish(table: VersionedTable, flag: bool, schema: T.StructType, props: dict | None = None) -> None:
+        value = str(flag).lower()
+        if value in written:
+            table.publish_folder(f"{staged}/_indexable={value}", schema, props)
+        else:
+            table.write(spark.createDataFrame([], schema), props=props)
+
+    publish(VersionedTable(spark, f"{root}/_quarantine"), False, bad_schema)
     index = ix.VectorIndex(spark, root)
-    index.publish(good, spec)
+    publish(index.table, True, good_schema, spec.as_props())
     return index
 
 

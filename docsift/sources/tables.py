@@ -147,6 +147,12 @@ class VersionedTable:
         self._publish(self.parts() + [path], self.props())
         return self.read()
 
+    def publish_folder(self, path: str, schema: T.StructType, props: dict | None = None) -> DataFrame:
+        """Make an already written Parquet folder the current version (nothing is copied)."""
+        merged = {**self.props(), **(props or {}), "_schema": schema.json()}
+        self._publish([path], merged)
+        return self.read()
+
     def create_if_absent(self, schema: T.StructType, props: dict | None = None) -> bool:
         """Create an empty table of ``schema``; False when a version already exists."""
         if self.is_live():
