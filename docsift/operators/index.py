@@ -120,23 +120,32 @@ def build_from_vectors(source: DataFrame, spec: IndexSpec, payload: list[str]) -
     return good, bad
 
 
-def build_from_text(source: DataFrame, text_col: str, model: str, dim: int, key: str = "id",
-                    payload: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(index rows, left-out rows) for a text column embedded on the way.
+def embed_text_rows(source: DataFrame, text_col: str, model: str, key: str = "id",
+                    payload: list[str] | None = None) -> DataFrame:
+    """Rows with ``embedding``, ``norm`` and ``reason`` (null when the row can be indexed).
 
-    Each distinct text is embedded once. Rows with null text or text without terms are
-    left out and reported with their reason.
+    Each distinct text is embedded once. Rows with null text (``null_text``) or text without
+    terms (``no_terms``) get a reason.
     """
     payload = payload or []
     cols = list(dict.fromkeys([key, *payload, text_col]))
     embedded = embed_texts(source.select(*cols), text_col, "embedding", model, distinct_texts=True)
+    with_stats = embedded.withColumn("_stats", vector_stats("embedding"))
     reason = (F.when(F.col(text_col).isNull(), "null_text")
-              .when(F.forall("embedding", lambda x: x == 0), "no_terms"))
-    marked = embedded.withColumn("reason", reason)
-    good = marked.where(F.col("reason").isNull()).select(
-        *cols, "embedding", vector_stats("embedding")["norm"].alias("norm"))
-    bad = marked.where(F.col("reason").isNotNull()).select(key, "reason")
-    return good, bad
+              .when(F.col("_stats.all_zero"), "no_terms"))
+    return with_stats.select(*cols, "embedding", F.col("_stats.norm").alias("norm"), reason.alias("reason"))
+
+
+def build_from_text(source: DataFrame, text_col: str, model: str, dim: int, key: str = "id",
+                    payload: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(index rows, left-out rows) for a text column embedded on the way.
+
+    Both come from the same lazy plan; write them through one split write (as the text
+    index build does) when the model must be asked only once.
+    """
+    marked = embed_text_rows(source, text_col, model, key, payload)
+    cols = [c for c in marked.columns if c != "reason"]
+    return marked.where(F.col("reason").isNull()).select(*cols), marked.where(F.col("reason").isNotNull()).select(key, "reason")
 
 
 def describe(source: DataFrame, spec: IndexSpec) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from docsift.operators import index as ix
 from docsift.operators.documents import next_ids
 from docsift.operators.joins import small_side
-from docsift.plans.search import PAYLOAD, VECTOR_SPEC, build_text_index
+from docsift.plans.search import PAYLOAD, VECTOR_SPEC, build_text_index, build_vector_index
 from docsift.session import new_work_dir
 from docsift.sources.tables import VersionedTable, read_input
 
@@ -153,19 +153,14 @@ def ensure_vector_index(spark: SparkSession, root: str, source: DataFrame, if_ex
     if if_exists not in ("sync", "rebuild", "keep", "error"):
         raise ValueError("if_exists is one of sync, rebuild, keep, error")
     index = ix.VectorIndex(spark, root)
-    if not index.exists():
-        good, bad = ix.build_from_vectors(source, spec, PAYLOAD)
-        VersionedTable(spark, f"{root}/_quarantine").write(bad)
-        return index.publish(good.select(*COLS, "norm"), spec)
-    if if_exists == "error":
+    if index.exists() and if_exists == "error":
         raise FileExistsError(f"index {root} already exists")
-    if if_exists == "keep":
+    if index.exists() and if_exists == "keep":
         return index.read()
-    if if_exists == "rebuild":
-        good, bad = ix.build_from_vectors(source, spec, PAYLOAD)
-        VersionedTable(spark, f"{root}/_quarantine").write(bad)
-        return index.publish(good.select(*COLS, "norm"), spec)
-    return sync_vector_index(index, source)
+    if index.exists() and if_exists == "sync":
+        return sync_vector_index(index, source)
+    # Absent, or rebuild: the new version is written before it replaces the old one.
+    return build_vector_index(spark, source.select(*COLS), root, spec).read()
 
 
 # --------------------------------------------------------------------------- keyed tables

@@ -40,6 +40,26 @@ def text_spec(model: str = DEFAULT_EMBEDDER) -> ix.IndexSpec:
 # --------------------------------------------------------------------------- building
 
 
+def publish_split(spark: SparkSession, rows: DataFrame, ok: str, staged: str,
+                  good: tuple[VersionedTable, list[str], dict | None],
+                  bad: tuple[VersionedTable, list[str], dict | None]) -> None:
+    """Write ``rows`` once, partitioned by the boolean column ``ok``, and publish each side.
+
+    The rows are computed a single time (model calls and checks included); the ``ok`` folder
+    becomes the current version of the good table and the other folder of the bad table.
+    """
+    rows.write.partitionBy(ok).parquet(staged)
+    # Partition values come back as text ('true' / 'false').
+    written = {str(r[0]).lower() for r in spark.read.parquet(staged).select(ok).distinct().collect()}
+    for flag, (table, cols, props) in ((True, good), (False, bad)):
+        schema = T.StructType([rows.schema[c] for c in cols])
+        value = str(flag).lower()
+        if value in written:
+            table.publish_folder(f"{staged}/{ok}={value}", schema, props)
+        else:
+            table.write(spark.createDataFrame([], schema), props=props)
+
+
 def build_vector_index(spark: SparkSession, chunks: DataFrame, root: str | None = None,
                        spec: ix.IndexSpec = VECTOR_SPEC) -> ix.VectorIndex:
     """Validate precomputed vectors in one pass, then publish the index and its quarantine.
@@ -50,37 +70,30 @@ def build_vector_index(spark: SparkSession, chunks: DataFrame, root: str | None
     """
     root = root or new_work_dir(spark, "vector-index")
     checked = ix.validate_vectors(chunks, spec.key, spec.vector, spec.dimension)
-    staged = f"{root}/_validated-{uuid.uuid4().hex[:8]}"
     rows = checked.select(spec.key, *PAYLOAD, spec.vector, "norm", "reason", "dimension",
                           F.col("reason").isNull().alias("_indexable"))
-    rows.write.partitionBy("_indexable").parquet(staged)
-    good_schema = T.StructType([rows.schema[c] for c in [spec.key, *PAYLOAD, spec.vector, "norm"]])
-    bad_schema = T.StructType([rows.schema[c] for c in [spec.key, "reason", "dimension"]])
-    # Partition values come back as text ('true' / 'false').
-    written = {str(r[0]).lower() for r in spark.read.parquet(staged).select("_indexable").distinct().collect()}
-
-    def publish(table: VersionedTable, flag: bool, schema: T.StructType, props: dict | None = None) -> None:
-        value = str(flag).lower()
-        if value in written:
-            table.publish_folder(f"{staged}/_indexable={value}", schema, props)
-        else:
-            table.write(spark.createDataFrame([], schema), props=props)
-
-    publish(VersionedTable(spark, f"{root}/_quarantine"), False, bad_schema)
     index = ix.VectorIndex(spark, root)
-    publish(index.table, True, good_schema, spec.as_props())
+    publish_split(spark, rows, "_indexable", f"{root}/_validated-{uuid.uuid4().hex[:8]}",
+                  (index.table, [spec.key, *PAYLOAD, spec.vector, "norm"], spec.as_props()),
+                  (VersionedTable(spark, f"{root}/_quarantine"), [spec.key, "reason", "dimension"], None))
     return index
 
 
 def build_text_index(spark: SparkSession, chunks: DataFrame, model: str = DEFAULT_EMBEDDER,
                      root: str | None = None) -> ix.VectorIndex:
-    """Embed each distinct chunk text once, report left-out rows, then publish the index."""
+    """Embed each distinct chunk text once, then publish the index and the rows left out.
+
+    The embedded rows are written once, split by whether they have usable text, so the
+    model is never asked twice for the same table.
+    """
     root = root or new_work_dir(spark, "text-index")
     spec = text_spec(model)
-    good, bad = ix.build_from_text(chunks, "content", model, spec.dimension, "id", ["pdf_name"])
-    VersionedTable(spark, f"{root}/_left_out").write(bad)
+    embedded = ix.embed_text_rows(chunks, "content", model, "id", ["pdf_name"])
     index = ix.VectorIndex(spark, root)
-    index.publish(good.select("id", "pdf_name", "content", "embedding", "norm"), spec)
+    publish_split(spark, embedded.withColumn("_usable", F.col("reason").isNull()), "_usable",
+                  f"{root}/_embedded-{uuid.uuid4().hex[:8]}",
+                  (index.table, ["id", "pdf_name", "content", "embedding", "norm"], spec.as_props()),
+                  (VersionedTable(spark, f"{root}/_left_out"), ["id", "reason"], None))
     return index
 
 
