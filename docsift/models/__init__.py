@@ -128,6 +128,8 @@ class StandInChat:
       best one, ties going to the order the labels were given in.
     * Asked for true or false, it answers ``true`` when delivery keywords appear.
     * Told to say "I do not know" when unsure, it says so: it knows nothing.
+    * Asked to correct grammar, it applies spacing and capitalisation rules; asked for a
+      summary of at most n words, it returns the text's first n words.
     * Otherwise it answers with the first words of the last user message, prefixed by a
       short digest of the whole request; with a JSON schema it returns a value of that shape.
     """
@@ -157,6 +159,11 @@ class StandInChat:
             return _best_label(shown, subject)
         if "true or false" in user.lower():
             return "true" if set(subject) & set(LABEL_KEYWORDS["delivery"]) else "false"
+        if user.startswith("Correct the grammar") and found:
+            return _tidy(found.group("subject"))
+        words_wanted = re.search(r"in at most (\d+) words", user)
+        if words_wanted and found:
+            return " ".join(found.group("subject").split()[: int(words_wanted.group(1))])
         if "i do not know" in user.lower():
             return "I do not know."
         words = user.split()
@@ -164,6 +171,14 @@ class StandInChat:
         return f"[{digest[:8]}] " + " ".join(words[: min(limit, 40)])
 
 
+def _tidy(text: str) -> str:
+    """Spacing and capitalisation rules: one space between words, capital sentence starts,
+    a final full stop."""
+    sentences = re.split(r"(?<=[.!?])\s+", " ".join(text.split()))
+    fixed = " ".join(x[:1].upper() + x[1:] for x in sentences if x)
+    return fixed if not fixed or fixed[-1] in ".!?" else fixed + "."
+
+
 def _best_label(labels: list[str], subject: list[str]) -> str:
     counts = {t: subject.count(t) for t in set(subject)}
     best, best_score = labels[0], -1
