@@ -87,8 +87,14 @@ class _TopK:
                 s[qi, np.isin(keys, banned)] = -np.inf
         return s
 
-    def candidates(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(query row, index row) pairs worth keeping from one score block."""
+    def candidates(self, s: np.ndarray, tie_keys: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(query row, index row) pairs worth keeping from one score block.
+
+        Rows within a margin of the running k-th score are kept. Rows with exactly equal
+        scores (copies of one vector) are cut to the ``k`` with the smallest tie keys per
+        query, which is exact because ties are broken by those keys; a group of copies holding
+        a large share of the index therefore never floods one query's final ranking.
+        """
         n = s.shape[1]
         if n == 0:
             return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
@@ -96,7 +102,17 @@ class _TopK:
             kth = np.partition(s, n - self.k, axis=1)[:, n - self.k]
             self.floor = np.maximum(self.floor, kth)
         keep = (s >= (self.floor - _MARGIN)[:, None]) & np.isfinite(s)
-        return np.nonzero(keep)
+        rows, cols = np.nonzero(keep)
+        if len(rows) <= self.k or not tie_keys or any(t.dtype == object for t in tie_keys):
+            return rows, cols
+        vals = s[rows, cols]
+        order = np.lexsort([*(t[cols] for t in reversed(tie_keys)), -vals, rows])
+        rows, cols, vals = rows[order], cols[order], vals[order]
+        starts = np.ones(len(rows), dtype=bool)
+        starts[1:] = (rows[1:] != rows[:-1]) | (vals[1:] != vals[:-1])
+        first = np.maximum.accumulate(np.where(starts, np.arange(len(rows)), 0))
+        within = (np.arange(len(rows)) - first) < self.k
+        return rows[within], cols[within]
 
 
 def _excludes(qids_excl, key_dtype) -> dict[int, np.ndarray]:
@@ -203,9 +219,9 @@ def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carr
                 key_type = batch.column(key0).type.to_pandas_dtype()
                 top = _TopK(bq_ids, bq_mat, k, _excludes(bq_excl, key_type))
             mat, valid = _matrix(batch.column(vector), dim)
-            key_vals = np.asarray(batch.column(key0).to_numpy(zero_copy_only=False)) if top.excludes else None
-            s = top.scores(mat, valid, key_vals)
-            rows, cols = top.candidates(s)
+            ties = [np.asarray(batch.column(k_).to_numpy(zero_copy_only=False)) for k_ in keys]
+            s = top.scores(mat, valid, ties[0] if top.excludes else None)
+            rows, cols = top.candidates(s, ties)
             if len(rows):
                 yield _emit(bq_ids, rows, cols, s, batch, carry_cols, schema, query_id)
 
@@ -234,7 +250,7 @@ def _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_
         top = _TopK(qids, qmat, k, _excludes(excl, key_vals.dtype))
         mat, valid = _matrix(pa.array(ipdf[vector], type=pa.list_(pa.float32())), dim)
         s = top.scores(mat, valid, key_vals)
-        rows, cols = top.candidates(s)
+        rows, cols = top.candidates(s, [ipdf[k_].to_numpy() for k_ in keys])
         out = {query_id: qids[rows]}
         for c in carry_cols:
             out[c] = ipdf[c].to_numpy()[cols]

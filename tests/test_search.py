@@ -73,3 +73,26 @@ def test_search_ignores_partitioning(spark, sf001):
         hits = search_top_k(queries.repartition(parts), rows.repartition(parts), k=5, key="id")
         results.append(sorted((r.query_id, r["rank"], r.id) for r in hits.collect()))
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "blocked"])
+def test_a_large_group_of_copies_stays_exact_and_bounded(spark, strategy):
+    from docsift.operators.search import _TopK
+
+    # Made-up index for the test: a third of the rows are copies of one vector.
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=6).round(3).tolist()) for i in range(300)]
+    copy = [0.5, 0.5, 0.5, 0.5, 0.5, 0.5]
+    rows += [(1000 + i, copy) for i in range(150)]
+    queries = [(1, copy), (2, rng.normal(size=6).round(3).tolist())]
+    qdf = spark.createDataFrame(queries, "query_id long, query_vector array<float>")
+    idf = spark.createDataFrame(rows, "id long, embedding array<float>").repartition(4)
+    got = sorted((r.query_id, r["rank"], r.id) for r in
+                 search_top_k(qdf, idf, k=5, strategy=strategy, block_bytes=512).collect())
+    f32 = [(q, np.asarray(v, np.float32).tolist()) for q, v in queries]
+    i32 = [(i, np.asarray(v, np.float32).tolist()) for i, v in rows]
+    assert got == _brute(f32, i32, 5)
+    top = _TopK(np.asarray([1]), np.asarray([copy], dtype=float), 5, {})
+    mat = np.asarray([copy] * 150, dtype=float)
+    r, c = top.candidates(top.scores(mat, np.ones(150, bool), None), [np.arange(150)])
+    assert len(r) == 5 and sorted(c.tolist()) == [0, 1, 2, 3, 4]
