@@ -49,10 +49,11 @@ class VersionedTable:
     the batch, not of the table. The log entry naming the new version is written last.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_dir = f"{self.root}/_log"
+        self.compact_after = compact_after
         self._latest = None
         self._loaded = False
 
@@ -138,15 +139,24 @@ class VersionedTable:
         return written
 
     def append(self, df: DataFrame, validate=None) -> DataFrame:
-        """Add the rows of ``df`` as a new part; the table is created when absent."""
+        """Add the rows of ``df`` as a new part; the table is created when absent.
+
+        Once the table has more than ``compact_after`` parts it is compacted into one.
+        """
         if not self.is_live():
             return self.write(df, validate=validate)
         path = self._write_part(df, None)
         if validate is not None:
             validate(self.spark.read.schema(df.schema).parquet(path))
         self._publish(self.parts() + [path], self.props())
+        if len(self.parts()) > self.compact_after:
+            return self.compact()
         return self.read()
 
+    def compact(self) -> DataFrame:
+        """Rewrite the current version as a single part (a new version; readers switch atomically)."""
+        return self.write(self.read())
+
     def publish_folder(self, path: str, schema: T.StructType, props: dict | None = None) -> DataFrame:
         """Make an already written Parquet folder the current version (nothing is copied)."""
         merged = {**self.props(), **(props or {}), "_schema": schema.json()}
@@ -217,8 +227,10 @@ class LatestRowTable:
     reads only the buckets those keys hash to, so a small batch does not scan the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, order: str, buckets: int = 64,
+                 compact_after: int = 256):
         self.spark = spark
+        self.compact_after = compact_after
         self.table = VersionedTable(spark, root)
         self.data = f"{self.table.root}/data"
         self.key = key
@@ -239,7 +251,10 @@ class LatestRowTable:
         self.table._publish(keep_parts + [part], props)
 
     def append(self, rows: DataFrame) -> None:
+        """Append changed rows; past ``compact_after`` parts the table is compacted."""
         self._write(rows, self.table.parts() if self.exists() else [])
+        if len(self.table.parts()) > self.compact_after:
+            self.compact()
 
     def _rows(self) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(self.table.props()["_schema"]))
