@@ -24,6 +24,7 @@ from docsift.operators import index as ix
 from docsift.operators.embedding import embed_column, embed_texts
 from docsift.operators.rerank import rerank
 from docsift.operators.search import search_top_k
+from docsift.operators.vectors import vector_stats
 from docsift.session import new_work_dir
 from docsift.sources.tables import VersionedTable, read_input
 
@@ -104,21 +105,21 @@ def quarantine_of(index: ix.VectorIndex) -> DataFrame:
 # --------------------------------------------------------------------------- queries
 
 
-def usable_query(vec: str, dim: int) -> Column:
-    v = F.col(vec)
-    return (v.isNotNull() & (F.size(v) == dim) & ~F.exists(v, lambda x: x.isNull())
-            & ~F.exists(v, lambda x: F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-            & F.exists(v, lambda x: x != 0))
+def usable_query(stats: Column, dim: int) -> Column:
+    """True for a query vector of ``dim`` finite elements, not all zero (from its statistics)."""
+    return (stats.isNotNull() & (stats["size"] == dim) & ~stats["has_null"] & ~stats["non_finite"]
+            & ~stats["all_zero"])
 
 
 def split_vector_queries(questions: DataFrame, index: ix.VectorIndex) -> tuple[DataFrame, DataFrame]:
     """(searchable questions, rejected questions with a reason) for a precomputed-vector index."""
     spec = index.spec
-    ok = (F.col("embed_model") == spec.model) & usable_query("query_vector", spec.dimension)
+    with_stats = questions.withColumn("_stats", vector_stats("query_vector"))
+    ok = (F.col("embed_model") == spec.model) & usable_query(F.col("_stats"), spec.dimension)
     reason = (F.when(F.col("embed_model") != spec.model, "other_model")
               .when(F.col("query_vector").isNull(), "no_vector")
               .otherwise("unusable_vector"))
-    marked = questions.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    marked = with_stats.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_stats")
     return (marked.where("_ok").drop("_ok"),
             marked.where(~F.col("_ok")).select("query_id", reason.alias("reason")))
 
