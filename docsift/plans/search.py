@@ -135,12 +135,34 @@ def embed_query_vectors(questions: DataFrame, index: ix.VectorIndex, model: str
     return questions.select("query_id", embed_column(text_col, spec.model).alias("query_vector"))
 
 
+def searchable_questions(spark: SparkSession, questions: DataFrame, index: ix.VectorIndex) -> DataFrame:
+    """The questions a vector index can answer, checked once and written once.
+
+    Rejected questions (other model, no vector, unusable vector) are written beside the
+    index with their reason. The searchable ones are returned from their written folder, so
+    the several jobs of a search read them instead of re-checking every vector.
+    """
+    spec = index.spec
+    with_stats = questions.select("query_id", "embed_model", "query_vector", "exclude_ids",
+                                  vector_stats("query_vector").alias("_stats"))
+    ok = F.coalesce((F.col("embed_model") == spec.model) & usable_query(F.col("_stats"), spec.dimension),
+                    F.lit(False))
+    reason = (F.when(F.col("embed_model") != spec.model, "other_model")
+              .when(F.col("query_vector").isNull(), "no_vector")
+              .otherwise("unusable_vector"))
+    rows = with_stats.select("query_id", "query_vector", "exclude_ids", ok.alias("_ok"),
+                             F.when(~ok, reason).alias("reason"))
+    searchable = VersionedTable(spark, f"{index.table.root}/_questions-{uuid.uuid4().hex[:8]}")
+    publish_split(spark, rows, "_ok", f"{index.table.root}/_checked-questions-{uuid.uuid4().hex[:8]}",
+                  (searchable, ["query_id", "query_vector", "exclude_ids"], None),
+                  (VersionedTable(spark, f"{index.table.root}/_rejected_queries"), ["query_id", "reason"], None))
+    return searchable.read()
+
+
 def vector_search(spark: SparkSession, tables: str, k: int, exclude: str | None = None) -> DataFrame:
     chunks = read_input(spark, tables, "chunk_vectors")
     index = build_vector_index(spark, chunks)
-    questions = read_input(spark, tables, "questions")
-    good, rejected = split_vector_queries(questions, index)
-    VersionedTable(spark, f"{index.table.root}/_rejected_queries").write(rejected)
+    good = searchable_questions(spark, read_input(spark, tables, "questions"), index)
     return search_top_k(good, index.read(), k=k, key="id", carry=PAYLOAD, exclude=exclude)
 
 
