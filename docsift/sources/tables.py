@@ -41,6 +41,42 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def _log_fs(log_dir: str):
+    from docsift.sources.files import _filesystem
+
+    return _filesystem(log_dir)
+
+
+def _read_log_files(log_dir: str) -> list:
+    """Entries of a table log (JSON lines files), read directly from storage."""
+    import pyarrow.fs as pafs
+
+    fs, base = _log_fs(log_dir)
+    rows = []
+    for info in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        name = info.base_name
+        if info.type != pafs.FileType.File or not name.endswith(".json") or name.startswith((".", "_")):
+            continue
+        with fs.open_input_stream(info.path) as f:
+            for line in f.read().decode("utf-8").splitlines():
+                if line.strip():
+                    d = json.loads(line)
+                    rows.append(Row(seq=d["seq"], parts=d.get("parts"), written_at=d.get("written_at"),
+                                    props=d.get("props")))
+    return rows
+
+
+def _write_log_file(log_dir: str, seq: int, entry: dict) -> None:
+    """Add one log entry: written under a hidden name, then renamed into place."""
+    fs, base = _log_fs(log_dir)
+    fs.create_dir(base, recursive=True)
+    tag = uuid.uuid4().hex[:8]
+    hidden, final = f"{base}/.entry-{seq:012d}-{tag}.tmp", f"{base}/entry-{seq:012d}-{tag}.json"
+    with fs.open_output_stream(hidden) as out:
+        out.write((json.dumps(entry) + "\n").encode("utf-8"))
+    fs.move(hidden, final)
+
+
 class VersionedTable:
     """A Parquet table whose writes become visible atomically through an append-only log.
 
@@ -60,11 +96,16 @@ class VersionedTable:
     # -- log
     def _log(self) -> list:
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_dir).collect()
-        except Exception as exc:  # the log folder does not exist yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+            rows = _read_log_files(self.log_dir)
+        except (ImportError, OSError, ValueError):
+            rows = None
+        if rows is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_dir).collect()
+            except Exception as exc:  # the log folder does not exist yet
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    return []
+                raise
         return sorted(rows, key=lambda r: r["seq"])
 
     def refresh(self) -> None:
@@ -110,9 +151,13 @@ class VersionedTable:
 
     def _publish(self, parts: list[str] | None, props: dict) -> None:
         seq = self.version() + 1
-        entry = [(seq, parts, time.time(), json.dumps(props, sort_keys=True))]
-        self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_dir)
-        self._latest = Row(seq=seq, parts=parts, written_at=entry[0][2], props=entry[0][3])
+        entry = {"seq": seq, "parts": parts, "written_at": time.time(), "props": json.dumps(props, sort_keys=True)}
+        try:
+            _write_log_file(self.log_dir, seq, entry)
+        except (ImportError, OSError, ValueError):
+            row = [(entry["seq"], entry["parts"], entry["written_at"], entry["props"])]
+            self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_dir)
+        self._latest = Row(**entry)
         self._loaded = True
 
     def _write_part(self, df: DataFrame, partition_by: list[str] | None) -> str:
