@@ -29,12 +29,17 @@ def request(prompt: Column, system_prompt: str | None) -> Column:
 
 
 def ask(df: DataFrame, prompt_col: str, system_prompt: str | None, out_col: str = "reply",
-        max_tokens: int = 250, temperature: float = 0.1, keep_messages: bool = False) -> DataFrame:
-    """Add the model's reply to each row's prompt (null prompt: null reply, no call)."""
+        max_tokens: int = 250, temperature: float = 0.1, keep_messages: bool = False,
+        error_col: str | None = None) -> DataFrame:
+    """Add the model's reply to each row's prompt (null prompt: null reply, no call).
+
+    With ``error_col`` a permanent failure of a request is reported there (after bounded
+    retries) instead of being dropped.
+    """
     msgs = request(F.col(prompt_col), system_prompt)
     with_req = df.withColumn("_messages", msgs).withColumn(
         "_send", F.when(F.col(prompt_col).isNotNull(), F.col("_messages")))
-    answered = complete_prompts(with_req, "_send", out_col, error_col=None, max_tokens=max_tokens,
+    answered = complete_prompts(with_req, "_send", out_col, error_col=error_col, max_tokens=max_tokens,
                                 temperature=temperature).drop("_send")
     return answered if keep_messages else answered.drop("_messages")
 
@@ -69,9 +74,12 @@ def chat_complete(spark: SparkSession, tables: str) -> DataFrame:
     t = _templates(spark, tables)["abstain"]
     questions = read_input(spark, tables, "questions").select("query_id", "input")
     rows = questions.select("query_id", render(t["template"], {"input": F.col("input")}).alias("prompt"))
-    answered = ask(rows, "prompt", t["system_prompt"], keep_messages=True, max_tokens=250, temperature=0.1)
-    return answered.select("query_id", F.col("_messages").alias("messages"), F.lit(0.1).alias("temperature"),
-                           F.lit(250).alias("max_tokens"), "reply")
+    answered = ask(rows, "prompt", t["system_prompt"], keep_messages=True, max_tokens=250, temperature=0.1,
+                   error_col="error")
+    kept = saved(spark, "chat-complete", answered.select(
+        "query_id", F.col("_messages").alias("messages"), F.lit(0.1).alias("temperature"),
+        F.lit(250).alias("max_tokens"), "reply", "error"))
+    return kept.select("query_id", "messages", "temperature", "max_tokens", "reply")
 
 
 def chat_with_history(spark: SparkSession, tables: str) -> DataFrame:
