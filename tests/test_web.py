@@ -53,3 +53,19 @@ def test_crawl_filters(spark):
     assert pdfs == ["https://other.example.org/f.pdf", "https://www.example.org/docs/B.PDF",
                     "https://www.example.org/docs/a.pdf", "https://www.example.org/docs/c.pdf",
                     "https://www.example.org/padded.pdf"]
+
+
+def test_live_transport_spreads_hosts_before_fetching(spark):
+    import contextlib
+    import io
+
+    from docsift.operators.web import HttpTransport
+
+    # Made-up URLs for the test; the plan is only built, nothing is fetched.
+    urls = spark.createDataFrame([("https://a.example.org/x",), ("https://b.example.org/y",)], "url string")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        HttpTransport(tasks=4, tasks_per_host=2).fetch(urls).explain("simple")
+    plan = out.getvalue()
+    assert "MapInPandas" in plan
+    assert "Exchange hashpartitioning" in plan and ", 4)" in plan
