@@ -8,6 +8,7 @@ That folder is read from the session; library code never invents a machine-local
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -26,36 +27,21 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared root, once per session."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark) + "/rdd")
-    return sc.getCheckpointDir()
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/docsift/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``docsift`` importable in Python workers by adding it to the job's files.
+    """Make ``docsift`` importable in Python workers, once per SparkContext.
 
-    Done once per SparkContext; a no-op when the package is already on the workers' path.
+    The driver serves the archive to its executors, so it need not lie in a shared folder.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
-    root = shared_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        # Remote storage: the package is expected to be installed on the executors.
-        _SHIPPED.add(id(sc))
-        return
-    local_root = root[len("file:"):] if root.startswith("file:") else root
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(f"{local_root}/docsift", exist_ok=True)
-    target = f"{local_root}/docsift/package-{uuid.uuid4().hex[:12]}.zip"
+    target = os.path.join(tempfile.mkdtemp(prefix="docsift-"), "docsift-package.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for f in files:
