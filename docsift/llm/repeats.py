@@ -89,26 +89,29 @@ def _seeds(block: _Block, length: int, half: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _seen(block: _Block, starts: np.ndarray, hashes: np.ndarray, name: int) -> pa.Table:
-    """Each hash of a block once, with the smallest and the largest id that has it."""
+    """Each hash of a block once, with the smallest id that has it and how much more the largest is.
+
+    The second number is 0 for most hashes, which keeps the exchanged rows small.
+    """
     hashes, at, back = np.unique(hashes, return_index=True, return_inverse=True)
     last = np.zeros(len(hashes), np.int64)
     last[back] = block.ids[block.doc[starts]]  # documents are in order of id: the last one stays
+    first = block.ids[block.doc[starts[at]]]
     return pa.table({"hash": hashes.view(np.int64), "block": np.full(len(at), name, np.int64),
-                     "first": block.ids[block.doc[starts[at]]], "last": last})
+                     "first": first, "more": last - first})
 
 
-def _first_ids(hashes: np.ndarray, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashes several documents share, by the answers for this block, and their first id."""
+def _look_up(hashes: np.ndarray, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the answers for this block, and the row of each one's answer."""
     known = found.column("hash").to_numpy().view(np.uint64)
     if not len(known):
         return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
     order = np.argsort(known)
-    known, first = known[order], found.column("first").to_numpy()[order]
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return known[at] == hashes, first[at]
+    at = order[np.minimum(np.searchsorted(known, hashes, sorter=order), len(known) - 1)]
+    return known[at] == hashes, at
 
 
-_SEEN = "hash long, block long, first long, last long"
+_SEEN = "hash long, block long, first long, more long"
 
 
 def _read(table: pa.Table) -> tuple[_Block, int]:
@@ -117,14 +120,16 @@ def _read(table: pa.Table) -> tuple[_Block, int]:
 
 
 def _shared(seen: DataFrame) -> DataFrame:
-    """For each block, those of its hashes that several documents share, with the first one's id.
+    """The hashes of each block that several documents share, with the first one's id.
 
-    A hash comes once from each block, so even a passage that all documents share makes no
-    large group.
+    ``later`` tells whether the block has a document after that one. A hash comes once from
+    each block, so even a passage that all documents share makes no large group.
     """
     over = Window.partitionBy("hash")
-    return (seen.withColumn("least", F.min("first").over(over)).withColumn("most", F.max("last").over(over))
-            .where("least < most").select("block", "hash", F.col("least").alias("first")))
+    return (seen.withColumn("last", F.col("first") + F.col("more"))
+            .withColumn("least", F.min("first").over(over)).withColumn("most", F.max("last").over(over))
+            .where("least < most")
+            .select("block", "hash", F.col("least").alias("first"), F.expr("last > least").alias("later")))
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -165,15 +170,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         if not table.num_rows or not found.num_rows:
             return _seen(_Block([], []), np.zeros(0, np.int64), np.zeros(0, np.uint64), 0)
         block, name = _read(table)
-        alive, _ = _first_ids(_seeds(block, window, half)[1], found)
+        alive, _ = _look_up(_seeds(block, window, half)[1], found)
         starts, hashes = block.windows(window)
         return _seen(block, starts[alive], hashes[alive], name)
 
     def cut(key, table: pa.Table, found: pa.Table) -> pa.Table:
         block, _ = _read(table)
         starts, hashes = block.windows(window)
-        shared, first = _first_ids(hashes, found)
-        starts = starts[shared & (first < block.ids[block.doc[starts]])]
+        shared, at = _look_up(hashes, found)
+        starts, at = starts[shared], at[shared]
+        starts = starts[found.column("first").to_numpy()[at] < block.ids[block.doc[starts]]]
         covered = np.zeros(len(block.words) + 1, np.int64)
         np.add.at(covered, starts, 1)
         np.add.at(covered, np.minimum(starts + window, len(block.words)), -1)
@@ -198,8 +204,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         return pa.table({"row": table.column("row"), "n_words": n_words[back], "n_removed": n_removed[back],
                          "kept": pa.array(kept, pa.binary())})
 
-    halves = _shared(texts.groupBy("block").applyInArrow(look_up_halves, _SEEN))
+    halves = _shared(texts.groupBy("block").applyInArrow(look_up_halves, _SEEN)).select("block", "hash")
     wholes = _shared(texts.groupBy("block").cogroup(halves.groupBy("block")).applyInArrow(look_up_windows, _SEEN))
+    wholes = wholes.where("later").drop("later")
     result = f"row {texts.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept binary"
     cleaned = texts.groupBy("block").cogroup(wholes.groupBy("block")).applyInArrow(cut, result)
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
