@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A driver-side list of bounded length as a table to broadcast, built without Python tasks."""
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return F.broadcast(spark.range(1).select(F.inline(listed)))
+
+
 def numbered(df: DataFrame, keys: list[str], order: Column, name: str, rows: int,
              slice_rows: int = 50_000) -> DataFrame:
     """Number the rows of each key from 0 without gaps, however large one key is.

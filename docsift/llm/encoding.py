@@ -5,11 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from docsift.sources.tables import read_input
 
 #: Splits a text into the pieces that are encoded separately (the pattern of the vocabulary's makers).
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+split_pieces = regex.compile(SPLIT_PATTERN).findall
+crowded_space = regex.compile(r"\s ").search
 #: Entries that a worker's memory of encoded words and of token pairs may hold.
 REMEMBERED = 400_000
 
@@ -47,12 +52,14 @@ class PrefixEncoder:
     def _merged(self, piece: bytes) -> list[bytes]:
         """The plain encoding, for judging two neighbours: merge the pair of lowest rank until none is left."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            at = min(range(len(ranks)), key=ranks.__getitem__)
-            if ranks[at] == len(self.ranks):
-                break
+        never = len(self.ranks)
+        ranks = [self.ranks.get(a + b, never) for a, b in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < never:
+            at = ranks.index(least)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for i in range(max(0, at - 1), min(at + 1, len(ranks))):
+                ranks[i] = self.ranks.get(parts[i] + parts[i + 1], never)
         return parts
 
     def stays(self, left: bytes, right: bytes) -> bool:
@@ -66,16 +73,23 @@ class PrefixEncoder:
 
     def extend(self, piece: bytes, last: list[bytes]) -> list[bytes]:
         """The last token of each prefix of ``piece``, given those of its first ``len(last)`` prefixes."""
-        last = list(last)
-        for end in range(len(last) + 1, len(piece) + 1):
+        last = [b"", *last]  # entry i is for the first i bytes
+        ranks, known = self.ranks, self._stays
+        for end in range(len(last), len(piece) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = piece[start:end]
-                if token in self.ranks and self.stays(last[start - 1] if start else b"", token):
-                    last.append(token)
-                    break
+                if token in ranks:
+                    stays = known.get((last[start], token))
+                    if stays or stays is None and self.stays(last[start], token):
+                        last.append(token)
+                        break
             else:
                 raise ValueError(f"no token ends at byte {end}: the vocabulary lacks single bytes")
-        return last
+        return last[1:]
+
+    def text_tokens(self, text: str) -> list[int]:
+        """Ids of a text, each piece encoded separately."""
+        return [i for piece in split_pieces(text) for i in self.tokens(piece.encode())]
 
     def tokens(self, piece: bytes, last: list[bytes] | None = None) -> list[int]:
         """Ids of one piece. A piece that is itself a token is that token."""
@@ -100,24 +114,30 @@ class TextEncoder(dict):
     the parts between are remembered, as most words return.
     """
 
-    def __init__(self, piece_ids: Callable[[bytes], list[int]], pattern: str = SPLIT_PATTERN):
+    def __init__(self, text_ids: Callable[[str], list[int]]):
         super().__init__()
-        self._piece_ids, self._pieces = piece_ids, regex.compile(pattern).findall
-        self._crowded = regex.compile(r"\s ").search
+        self._text_ids = text_ids
 
     def __missing__(self, part: str) -> bytes:
-        packed = b"".join(np.array(self._piece_ids(p.encode()), "<u4").tobytes() for p in self._pieces(part))
+        ids = self._text_ids(part)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(part) <= 40 and len(self) < REMEMBERED:
             self[part] = packed
         return packed
 
     def packed(self, text: str) -> bytes:
-        if self._crowded(text):  # a space after white space belongs to the same piece as that
-            return b"".join(map(self.__getitem__, self._pieces(text)))
+        if crowded_space(text):  # a space after white space belongs to the same piece as that
+            return b"".join(map(self.__getitem__, split_pieces(text)))
         first, *others = text.split(" ")
         return self[first] + b"".join([self[" " + word] for word in others])
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(shared: Broadcast) -> TextEncoder:
+    """One encoder for each Python worker, so that later tasks find the words of earlier ones."""
+    return TextEncoder(PrefixEncoder(shared.value).text_tokens)
+
+
 def encoded(spark: SparkSession, text: Column, ranks: dict[bytes, int], check: bool = False) -> Column:
     """Token ids of each text (null counts as empty), with what they decode to if ``check`` is set.
 
@@ -128,7 +148,7 @@ def encoded(spark: SparkSession, text: Column, ranks: dict[bytes, int], check: b
     shared = spark.sparkContext.broadcast(ranks)  # the vocabulary, of fixed size
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(PrefixEncoder(shared.value).tokens)
+        encoder = _worker_encoder(shared)
         vocabulary = {rank: token for token, rank in shared.value.items()}
         for texts in batches:
             rows = []

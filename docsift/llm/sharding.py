@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsift.llm.common import numbered, written
+from docsift.llm.common import numbered, small_table, written
 from docsift.sources.tables import read_input
 
 #: Parts into which a search for a median cuts its range in each pass.
@@ -32,12 +30,6 @@ def _place(docs: DataFrame, name: str, order: Column) -> Column:
     return F.shiftleft(F.coalesce(value, F.lit(0)).cast("long"), ORDER_BITS) + F.pmod(order, F.lit(1 << ORDER_BITS))
 
 
-def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A small driver-side list, a row for each tree node at most, as a table."""
-    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return F.broadcast(spark.range(1).select(F.inline(listed)))
-
-
 def _medians(spark: SparkSession, points: DataFrame, nodes: list[dict], slack: float) -> list[dict]:
     """The cut of each node: places up to it hold the wanted share of the node's bytes.
 
@@ -48,7 +40,7 @@ def _medians(spark: SparkSession, points: DataFrame, nodes: list[dict], slack: f
     while open_nodes:
         for n in open_nodes:
             n["width"] = (n["high"] - n["low"]) // BINS + 1
-        table = _table(spark, open_nodes, "node int, dim int, low bigint, high bigint, width bigint, before bigint, want bigint")
+        table = small_table(spark, open_nodes, "node int, dim int, low bigint, high bigint, width bigint, before bigint, want bigint")
         here = points.join(table, "node").withColumn("place", F.element_at("places", F.col("dim") + 1))
         parts = (here.where("place between low and high")
                  .groupBy("node", "want", "before", F.expr("(place - low) div width").alias("bin"))
@@ -129,7 +121,7 @@ def kd_shards(spark: SparkSession, docs: DataFrame, shards: int | None = None, t
             n = wanted[c["node"]]
             c["right"] = c["node"] + n // 2
             wanted |= {c["node"]: n // 2, c["right"]: n - n // 2}
-        table = _table(spark, cuts, "node int, dim int, cut bigint, right int")
+        table = small_table(spark, cuts, "node int, dim int, cut bigint, right int")
         points = (points.join(table, "node", "left").withColumn("node", F.when(
             F.element_at("places", F.col("dim") + 1) > F.col("cut"), F.col("right")).otherwise(F.col("node")))
             .drop("dim", "cut", "right"))
