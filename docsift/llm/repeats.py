@@ -96,6 +96,8 @@ def _seen(block: _Block, starts: np.ndarray, hashes: np.ndarray, name: int) -> p
     hashes, at, back = np.unique(hashes, return_index=True, return_inverse=True)
     last = np.zeros(len(hashes), np.int64)
     last[back] = block.ids[block.doc[starts]]  # documents are in order of id: the last one stays
+    order = np.argsort(at)  # in order of documents, rows share most bytes with their neighbours and exchange small
+    hashes, at, last = hashes[order], at[order], last[order]
     first = block.ids[block.doc[starts[at]]]
     return pa.table({"hash": hashes.view(np.int64), "block": np.full(len(at), name, np.int64),
                      "first": first, "more": last - first})
