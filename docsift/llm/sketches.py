@@ -136,14 +136,15 @@ def as_text(cells: Column) -> Column:
 def with_next(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each text with what is needed of the next document in ascending order of id.
 
-    Returns ``(id, text, n_chars, head, next)``: ``head`` is the first quarter as many code
+    Returns ``(id, text, n_chars, next_id, head, next)``: ``head`` is the first quarter as many code
     points of the next text as this one has, ``next`` that text's paragraph digests. After the
     last document comes the first. Null ids come first; equal ids are ordered by a hash of the
     text, and rows that repeat both count as one document. Texts are shuffled once.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64(F.col("id").isNull(), "id", "text")).withColumn("n_chars", F.char_length("text").cast("long"))
-    ordered = (texts.select("key", "id", "n_chars").distinct().repartitionByRange("id", "key")
+    texts = texts.withColumn("key", F.xxhash64(F.col("id").isNull(), "id", "text"))
+    n_chars = F.char_length("text").cast("long").alias("n_chars")
+    ordered = (texts.select("key", "id", n_chars).distinct().repartitionByRange("id", "key")
                .withColumn("part", F.spark_partition_id()))
     ordered = written(spark, ordered, "document-order")
     parts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
@@ -156,11 +157,11 @@ def with_next(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text
                            F.floor(F.col("n_chars") / 4).cast("int").alias("wanted"))
     links = written(spark, ranked.select("key", "rank").join(before, "rank").select("key", "before", "wanted"), "document-links")
 
-    known = texts.repartition("key").join(links.hint("shuffle_hash"), "key")
-    heads = known.groupBy(F.col("before").alias("key")).agg(
-        F.first(F.struct(F.left("text", F.col("wanted")).alias("head"), paragraph_digests(F.col("text")).alias("next"))).alias("after"))
-    return (texts.repartition("key").join(heads.hint("shuffle_hash"), "key")
-            .select("id", "text", "n_chars", "after.head", "after.next"))
+    texts = texts.repartition("key")  # read twice, with the same columns: Spark shuffles them once
+    heads = texts.join(links.hint("shuffle_hash"), "key").groupBy(F.col("before").alias("key")).agg(F.first(F.struct(
+        F.col("id").alias("next_id"), F.left("text", F.col("wanted")).alias("head"),
+        paragraph_digests(F.col("text")).alias("next"))).alias("after"))
+    return texts.join(heads.hint("shuffle_hash"), "key").select("id", "text", n_chars, "after.*")
 
 
 def compare_with_edit(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,7 +174,7 @@ def compare_with_edit(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     rows = with_next(spark, docs, id_col, text_col)
     edited = F.concat(F.left("text", (F.col("n_chars") - F.floor(F.col("n_chars") / 4)).cast("int")), "head")
     digests = (rows.withColumn("edited", edited).select(
-        "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "next",
+        "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "next_id", "next",
         paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("new")))
 
     def compared(x: Column) -> Column:
@@ -184,7 +185,7 @@ def compare_with_edit(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
                         likeness(x["own"], x["next"], s["own"], s["next"]).alias("near_next")))
 
     return (digests.withColumn("x", _let(F.struct("own", "new", "next"), compared))
-            .select("id", "n_chars", "edited_sha256", "x.*"))
+            .select("id", "n_chars", "edited_sha256", "x.*", "next_id"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
