@@ -41,7 +41,7 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
-def fit_lists(vectors: DataFrame, sample: int = 20_000, k: int = 10, recall: float = 0.95, seed: int = 7) -> Lists | None:
+def fit_lists(vectors: DataFrame, sample: int = 20_000, k: int = 10, recall: float = 0.98, seed: int = 7) -> Lists | None:
     """Choose the lists by k-means on at most ``sample`` vectors, the same ones in every run.
 
     There are about as many lists as the square root of the number of vectors, and a list for
