@@ -14,7 +14,9 @@ once per row and nothing is shuffled.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -35,50 +37,38 @@ def _check_sizes(size: int, overlap: int) -> None:
 # --------------------------------------------------------------------------- recursive characters
 
 
-def _merge_pieces(pieces: list[str], sep: str, size: int, overlap: int, out: list[str]) -> None:
-    """Pack pieces greedily into chunks of at most ``size``; carry a tail of ``overlap``."""
-    sep_len = len(sep)
-    current: list[str] = []
-    total = 0
-    for piece in pieces:
-        n = len(piece)
-        if current and total + sep_len + n > size:
-            out.append(sep.join(current))
-            # Longest tail of the closed chunk that is at most `overlap` long and still
-            # leaves room for the next piece.
-            while current and (total > overlap or total + sep_len + n > size):
-                total -= len(current[0]) + (sep_len if len(current) > 1 else 0)
-                current.pop(0)
-        total += n + (sep_len if current else 0)
-        current.append(piece)
-    if current:
-        out.append(sep.join(current))
-
-
-def _split_recursive(text: str, separators: list[str], size: int, overlap: int, out: list[str]) -> None:
-    sep, rest = separators[-1], []
-    for i, candidate in enumerate(separators):
-        if candidate == "":
-            sep, rest = "", []
-            break
-        if candidate in text:
-            sep, rest = candidate, separators[i + 1 :]
-            break
-    pieces = text.split(sep) if sep else list(text)
-    fitting: list[str] = []
-    for piece in pieces:
-        if len(piece) <= size:
-            fitting.append(piece)
-            continue
-        if fitting:
-            _merge_pieces(fitting, sep, size, overlap, out)
-            fitting = []
-        if rest:
-            _split_recursive(piece, rest, size, overlap, out)
+def _packed(starts: list[int], ends: list[int], size: int, overlap: int) -> Iterator[tuple[int, int]]:
+    """Chunks over neighbouring pieces of a text, given where each piece starts and ends.
+
+    A chunk reaches to the last piece that ends within ``size`` of its start. The next one
+    starts at the first piece that is within ``overlap`` of that end and from which the
+    following piece still fits.
+    """
+    first = 0
+    while True:
+        after = bisect_right(ends, starts[first] + size)
+        yield starts[first], ends[after - 1]
+        if after == len(ends):
+            return
+        earliest = max(ends[after - 1] - overlap, ends[after] - size)
+        first = min(bisect_left(starts, earliest, first), after)
+
+
+def _chunk_spans(text: str, start: int, end: int, separators: list[str], size: int, overlap: int) -> Iterator[tuple[int, int]]:
+    """Cut ``text[start:end]`` at its coarsest separator; pieces over ``size`` are cut at the finer ones."""
+    at = next((i for i, s in enumerate(separators) if text.find(s, start, end) >= 0), len(separators) - 1)
+    separator, finer = separators[at], separators[at + 1:]
+    if separator:
+        breaks = [m.span() for m in re.compile(re.escape(separator)).finditer(text, start, end)]
+        pieces = zip([start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end])
+    else:
+        finer, pieces = [], zip(range(start, end), range(start + 1, end + 1))
+    for fits, run in groupby(pieces, key=lambda piece: piece[1] - piece[0] <= size):
+        if fits:
+            yield from _packed(*map(list, zip(*run)), size, overlap)
         else:
-            out.append(piece)
-    if fitting:
-        _merge_pieces(fitting, sep, size, overlap, out)
+            for a, b in run:
+                yield from _chunk_spans(text, a, b, finer, size, overlap) if finer else [(a, b)]
 
 
 def recursive_chunks(text: str | None, chunk_size: int = 500, chunk_overlap: int = 50,
@@ -87,9 +77,8 @@ def recursive_chunks(text: str | None, chunk_size: int = 500, chunk_overlap: int
     _check_sizes(chunk_size, chunk_overlap)
     if not text:
         return []
-    raw: list[str] = []
-    _split_recursive(text, separators or RECURSIVE_SEPARATORS, chunk_size, chunk_overlap, raw)
-    return [c for c in (r.strip() for r in raw) if c]
+    spans = _chunk_spans(text, 0, len(text), separators or RECURSIVE_SEPARATORS, chunk_size, chunk_overlap)
+    return [chunk for a, b in spans if (chunk := text[a:b].strip())]
 
 
 # --------------------------------------------------------------------------- sentences
