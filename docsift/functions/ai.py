@@ -192,7 +192,8 @@ def json_body(reply: Column | str) -> Column:
 def is_one_json_object(body: Column) -> Column:
     """True when ``body`` is exactly one JSON object (no array, prose or trailing text)."""
     one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.coalesce(body.startswith("{") & F.json_object_keys(body).isNotNull() & one_value, F.lit(False))
+    no_more = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(body.startswith("{") & F.json_object_keys(body).isNotNull() & one_value & no_more, F.lit(False))
 
 
 def ai_query_typed(reply: Column | str, schema: T.StructType | str) -> Column:

@@ -168,7 +168,7 @@ class StandInChat:
             return "I do not know."
         words = user.split()
         limit = max(1, int(request.get("max_tokens") or 256) - 2)
-        return f"[{digest[:8]}] " + " ".join(words[: min(limit, 40)])
+        return f"[{digest[:8]}] " + " ".join(words[:limit])
 
 
 def _tidy(text: str) -> str:

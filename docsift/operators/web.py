@@ -209,4 +209,5 @@ def html_pages(responses: DataFrame) -> DataFrame:
 
 
 def decode_utf8(body: Column) -> Column:
-    return F.decode(body, "UTF-8")
+    """The body as text; bytes that are not valid UTF-8 become replacement characters."""
+    return F.make_valid_utf8(body.cast("string"))

@@ -51,7 +51,7 @@ def publish_split(spark: SparkSession, rows: DataFrame, ok: str, staged: str,
     """
     rows.write.partitionBy(ok).parquet(staged)
     # Partition values come back as text ('true' / 'false').
-    written = {str(r[0]).lower() for r in spark.read.parquet(staged).select(ok).distinct().collect()}
+    written = {str(r[0]).lower() for r in spark.read.schema(rows.schema).parquet(staged).select(ok).distinct().collect()}
     for flag, (table, cols, props) in ((True, good), (False, bad)):
         schema = T.StructType([rows.schema[c] for c in cols])
         value = str(flag).lower()

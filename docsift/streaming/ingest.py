@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docsift.models import DEFAULT_EMBEDDER
 from docsift.plans.documents import append_new_chunks, corpus_chunks, parse_files
-from docsift.sources.files import case_insensitive_glob
+from docsift.sources.files import case_insensitive_glob, path_below
 from docsift.sources.tables import VersionedTable
 
 
@@ -45,10 +45,9 @@ def start_ingest(spark: SparkSession, folder: str, table_root: str, checkpoint:
     e.g. where the folder is mirrored from).
     """
     stream = file_stream(spark, folder, max_files=max_files)
-    marker = folder.rstrip("/").split("/")[-1] + "/"
     path = F.col("path")
     if name_root is not None:
-        path = F.concat(F.lit(name_root.rstrip("/") + "/"), F.substring_index(F.col("path"), "/" + marker, -1))
+        path = F.concat(F.lit(name_root.rstrip("/") + "/"), path_below(F.col("path"), folder))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(path.alias("path"), "content")
