@@ -1,7 +1,7 @@
 """Join strategies with measured sizes.
 
-* :func:`join_small` broadcasts the small side only after counting it under a row bound;
-  beyond the bound it falls back to a shuffle join.
+* :func:`small_side` marks a side for broadcast only after counting it under a row bound;
+  beyond the bound Spark shuffles both sides.
 * :func:`salted_join` splits hot keys of a skewed fact side over several tasks: the hot
   keys are found with a partial aggregation, fact rows of a hot key get a deterministic
   salt, and the matching dimension rows are replicated once per salt value.
@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +28,11 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is bounded."""
-    return big.join(small_side(small, max_rows), on, how)
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 10_000) -> list:
-    """Keys holding at least ``min_rows`` rows (at most ``max_keys`` of the largest)."""
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") >= min_rows).orderBy(F.col("count").desc()).limit(max_keys))
-    return [(r[key], r["count"]) for r in counts.collect()]
+def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """``key, _n``: every key with more than ``rows_per_task`` rows, and how many tasks should share it."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > rows_per_task).select(
+        key, F.ceil(F.col("_rows") / rows_per_task).cast("int").alias("_n"))
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *,
@@ -56,14 +48,8 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *
         raise ValueError("salted_join supports inner and left joins")
     if fits(dim, broadcast_rows):
         return fact.join(F.broadcast(dim), key, how)
-    hot = hot_keys(fact, key, rows_per_task)
-    if not hot:
-        return fact.join(dim, key, how)
-    spark = fact.sparkSession
-    salts = spark.createDataFrame([(k, int(math.ceil(c / rows_per_task))) for k, c in hot],
-                                  f"{key} {fact.schema[key].dataType.simpleString()}, _n int")
-    salts = F.broadcast(salts)
-    f = (fact.join(salts, key, "left")
+    salts = small_side(hot_keys(fact, key, rows_per_task))
+    f =(fact.join(salts, key, "left")
          .withColumn("_salt", F.when(F.col("_n").isNull(), F.lit(0))
                      .otherwise(F.pmod(F.xxhash64(*salt_by), F.col("_n")).cast("int")))
          .drop("_n"))

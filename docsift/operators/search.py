@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 _MARGIN = 2e-6
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
+#: Queries and index rows that are scored at once: at most 32 MB of scores.
+TILE_QUERIES, TILE_ROWS = 1024, 4096
 
 
 def _matrix(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,21 +76,41 @@ class _TopK:
         self.floor = np.full(len(qids), -np.inf)
         self.excludes = excludes
 
-    def scores(self, mat: np.ndarray, valid: np.ndarray, keys: np.ndarray | None):
+    def hits(self, mat: np.ndarray, valid: np.ndarray, ties: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query row, index row, score) worth keeping, from score blocks of bounded size.
+
+        However many queries and index rows meet in a task, only ``TILE_QUERIES`` by
+        ``TILE_ROWS`` scores exist at once (by ``k``, if that is more).
+        """
+        found = []
+        step = max(TILE_ROWS, self.k)
+        for at in range(0, len(mat), step):
+            rows = slice(at, at + step)
+            keys = [t[rows] for t in ties]
+            for first in range(0, len(self.qids), TILE_QUERIES):
+                asked = slice(first, first + TILE_QUERIES)
+                s = self.scores(mat[rows], valid[rows], keys[0], asked)
+                q, r = self.candidates(s, keys, asked)
+                found.append((q + first, r + at, s[q, r]))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def scores(self, mat: np.ndarray, valid: np.ndarray, keys: np.ndarray | None, asked: slice = slice(None)):
         norms = np.linalg.norm(mat, axis=1)
         valid = valid & (norms > 0) & np.isfinite(norms)
-        s = self.unit @ mat.T
+        s = self.unit[asked] @ mat.T
         with np.errstate(divide="ignore", invalid="ignore"):
             s = s / np.where(valid, norms, 1.0)[None, :]
         s[:, ~valid] = -np.inf
-        s[~self.ok, :] = -np.inf
+        s[~self.ok[asked], :] = -np.inf
         if self.excludes and keys is not None:
-            for qi, banned in self.excludes.items():
-                s[qi, np.isin(keys, banned)] = -np.inf
+            for i, qi in enumerate(range(len(self.qids))[asked]):
+                if qi in self.excludes:
+                    s[i, np.isin(keys, self.excludes[qi])] = -np.inf
         return s
 
-    def candidates(self, s: np.ndarray, tie_keys: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(query row, index row) pairs worth keeping from one score block.
+    def candidates(self, s: np.ndarray, tie_keys: list[np.ndarray] | None = None,
+                   asked: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """(query row, index row) pairs worth keeping from the score block of the queries ``asked``.
 
         Rows within a margin of the running k-th score are kept. Rows with exactly equal
         scores (copies of one vector) are cut to the ``k`` with the smallest tie keys per
@@ -100,8 +122,8 @@ class _TopK:
             return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         if n >= self.k:
             kth = np.partition(s, n - self.k, axis=1)[:, n - self.k]
-            self.floor = np.maximum(self.floor, kth)
-        keep = (s >= (self.floor - _MARGIN)[:, None]) & np.isfinite(s)
+            self.floor[asked] = np.maximum(self.floor[asked], kth)
+        keep = (s >= (self.floor[asked] - _MARGIN)[:, None]) & np.isfinite(s)
         rows, cols = np.nonzero(keep)
         if len(rows) <= self.k or not tie_keys or any(t.dtype == object for t in tie_keys):
             return rows, cols
@@ -131,13 +153,18 @@ def _result_schema(index: DataFrame, query_id: str, query_type: T.DataType, carr
     return T.StructType(fields)
 
 
-def _emit(qids: np.ndarray, rows: np.ndarray, cols: np.ndarray, s: np.ndarray, batch: pa.RecordBatch,
+def vector_column(vectors: pd.Series) -> pa.Array:
+    """Vectors of a pandas column as Arrow lists, in double precision whatever their own type."""
+    return pa.array(vectors, type=pa.list_(pa.float64()))
+
+
+def _emit(qids: np.ndarray, rows: np.ndarray, cols: np.ndarray, scores: np.ndarray, batch: pa.RecordBatch,
           carry: list[str], schema: T.StructType, query_id: str) -> pa.RecordBatch:
     arrays = [pa.array(qids[rows])]
     taken = batch.select(carry).take(pa.array(cols)) if carry else None
     for c in carry:
         arrays.append(taken.column(c))
-    arrays.append(pa.array(s[rows, cols], type=pa.float64()))
+    arrays.append(pa.array(scores, type=pa.float64()))
     return pa.RecordBatch.from_arrays(arrays, names=[query_id, *carry, "score"])
 
 
@@ -220,10 +247,9 @@ def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carr
                 top = _TopK(bq_ids, bq_mat, k, _excludes(bq_excl, key_type))
             mat, valid = _matrix(batch.column(vector), dim)
             ties = [np.asarray(batch.column(k_).to_numpy(zero_copy_only=False)) for k_ in keys]
-            s = top.scores(mat, valid, ties[0] if top.excludes else None)
-            rows, cols = top.candidates(s, ties)
+            rows, cols, scores = top.hits(mat, valid, ties)
             if len(rows):
-                yield _emit(bq_ids, rows, cols, s, batch, carry_cols, schema, query_id)
+                yield _emit(bq_ids, rows, cols, scores, batch, carry_cols, schema, query_id)
 
     return idx.mapInArrow(score, schema)
 
@@ -243,18 +269,16 @@ def _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_
         if qpdf.empty or ipdf.empty:
             return empty_frame(schema)
         qids = qpdf[query_id].to_numpy()
-        qmat, qvalid = _matrix(pa.array(qpdf[query_vector], type=pa.list_(pa.float32())), dim)
+        qmat, qvalid = _matrix(vector_column(qpdf[query_vector]), dim)
         qmat[~qvalid] = 0.0
         excl = qpdf[exclude].tolist() if exclude else []
-        key_vals = ipdf[key0].to_numpy()
-        top = _TopK(qids, qmat, k, _excludes(excl, key_vals.dtype))
-        mat, valid = _matrix(pa.array(ipdf[vector], type=pa.list_(pa.float32())), dim)
-        s = top.scores(mat, valid, key_vals)
-        rows, cols = top.candidates(s, [ipdf[k_].to_numpy() for k_ in keys])
+        top = _TopK(qids, qmat, k, _excludes(excl, ipdf[key0].to_numpy().dtype))
+        mat, valid = _matrix(vector_column(ipdf[vector]), dim)
+        rows, cols, scores = top.hits(mat, valid, [ipdf[k_].to_numpy() for k_ in keys])
         out = {query_id: qids[rows]}
         for c in carry_cols:
             out[c] = ipdf[c].to_numpy()[cols]
-        out["score"] = s[rows, cols]
+        out["score"] = scores
         return pd.DataFrame(out)
 
     grouped = qb.groupBy("_qb", "_ib").cogroup(ib.groupBy("_qb", "_ib"))

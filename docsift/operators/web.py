@@ -12,9 +12,10 @@ to few hosts and requests to one host are never all in flight at once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from urllib.parse import urljoin, urlsplit
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -81,14 +82,45 @@ def extract_anchors(pages: DataFrame, keep: list[str], html_col: str = "html") -
 # --------------------------------------------------------------------------- URLs
 
 
+#: Scheme, authority, path, query and fragment of a URL; parts that are missing (not just empty) are None.
+_URL_PARTS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.DOTALL)
+
+
+def _without_dots(path: str) -> str:
+    """A rooted path with its ``.`` and ``..`` segments applied; other paths stay as they are."""
+    if not path.startswith("/"):
+        return path
+    steps, kept = path.split("/")[1:], []
+    for step in steps:
+        if step == "..":
+            del kept[-1:]
+        elif step != ".":
+            kept.append(step)
+    if steps[-1] in (".", ".."):
+        kept.append("")
+    return "/" + "/".join(kept)
+
+
 def resolve_url(base: str | None, href: str | None) -> str | None:
-    """``href`` (stripped) resolved against ``base`` by RFC 3986."""
+    """``href`` (stripped) resolved against ``base`` by section 5.2 of RFC 3986.
+
+    Case is kept, and so are an empty query and an empty fragment.
+    """
     if base is None or href is None:
         return None
-    try:
-        return urljoin(base, href.strip())
-    except ValueError:
-        return None
+    scheme, authority, path, query, fragment = _URL_PARTS.fullmatch(href.strip()).groups()
+    if scheme is None:
+        scheme, host_part, folder, base_query, _ = _URL_PARTS.fullmatch(base).groups()
+        if authority is None:
+            authority = host_part
+            if not path:
+                path, query = folder, base_query if query is None else query
+            elif not path.startswith("/"):
+                path = (folder[:folder.rfind("/") + 1] or ("/" if authority is not None else "")) + path
+    out = "" if scheme is None else f"{scheme}:"
+    out += "" if authority is None else f"//{authority}"
+    out += _without_dots(path) + ("" if query is None else f"?{query}")
+    return out + ("" if fragment is None else f"#{fragment}")
 
 
 def url_host(url: str | None) -> str | None:

@@ -85,11 +85,10 @@ class VersionedTable:
     the batch, not of the table. The log entry naming the new version is written last.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 256):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_dir = f"{self.root}/_log"
-        self.compact_after = compact_after
         self._latest = None
         self._loaded = False
 
@@ -186,7 +185,7 @@ class VersionedTable:
     def append(self, df: DataFrame, validate=None) -> DataFrame:
         """Add the rows of ``df`` as a new part; the table is created when absent.
 
-        Once the table has more than ``compact_after`` parts it is compacted into one.
+        An append never rewrites earlier rows; :meth:`compact` joins the parts when asked.
         """
         if not self.is_live():
             return self.write(df, validate=validate)
@@ -194,8 +193,6 @@ class VersionedTable:
         if validate is not None:
             validate(self.spark.read.schema(df.schema).parquet(path))
         self._publish(self.parts() + [path], self.props())
-        if len(self.parts()) > self.compact_after:
-            return self.compact()
         return self.read()
 
     def compact(self) -> DataFrame:
@@ -253,11 +250,6 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).description
 
 
-def with_columns_cast(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project ``df`` onto ``schema`` by name, casting each column to its declared type."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 class LatestRowTable:
     """A keyed table kept as append-only parts, read as the latest row per key.
 
@@ -272,10 +264,8 @@ class LatestRowTable:
     reads only the buckets those keys hash to, so a small batch does not scan the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str, buckets: int = 64,
-                 compact_after: int = 256):
+    def __init__(self, spark: SparkSession, root: str, key: str, order: str, buckets: int = 64):
         self.spark = spark
-        self.compact_after = compact_after
         self.table = VersionedTable(spark, root)
         self.data = f"{self.table.root}/data"
         self.key = key
@@ -296,10 +286,8 @@ class LatestRowTable:
         self.table._publish(keep_parts + [part], props)
 
     def append(self, rows: DataFrame) -> None:
-        """Append changed rows; past ``compact_after`` parts the table is compacted."""
+        """Append changed rows; earlier rows are not rewritten."""
         self._write(rows, self.table.parts() if self.exists() else [])
-        if len(self.table.parts()) > self.compact_after:
-            self.compact()
 
     def _rows(self) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(self.table.props()["_schema"]))

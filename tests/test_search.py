@@ -61,6 +61,44 @@ def test_search_edge_cases(spark, strategy):
     assert rows == _brute(f32, i32, 50, excl)
 
 
+def test_score_blocks_are_bounded_and_lose_nothing(monkeypatch):
+    from docsift.operators import search
+
+    rng = np.random.default_rng(5)
+    queries, rows = rng.normal(size=(50, 4)), rng.normal(size=(900, 4))
+    monkeypatch.setattr(search, "TILE_QUERIES", 16)
+    monkeypatch.setattr(search, "TILE_ROWS", 100)
+    sizes, plain = [], search._TopK.scores
+
+    def measured(self, *args):
+        s = plain(self, *args)
+        sizes.append(s.size)
+        return s
+
+    monkeypatch.setattr(search._TopK, "scores", measured)
+    banned = {20: np.arange(300)}
+    top = search._TopK(np.arange(50), queries, 3, banned)
+    q, r, scores = top.hits(rows, np.ones(900, bool), [np.arange(900)])
+    assert max(sizes) <= 1600
+    exact = queries @ rows.T / np.linalg.norm(queries, axis=1)[:, None] / np.linalg.norm(rows, axis=1)
+    assert np.allclose(scores, exact[q, r])
+    exact[20, :300] = -2
+    for i in range(50):
+        assert set(np.argsort(-exact[i])[:3]) <= set(r[q == i])
+    assert not (r[q == 20] < 300).any()
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "blocked"])
+def test_double_vectors_keep_their_precision(spark, strategy):
+    # The two vectors differ only beyond single precision.
+    near, far = [1.0, 1e-4], [1.0, 1e-4 + 1e-13]
+    q = spark.createDataFrame([(1, [1.0, 2.0])], "query_id long, query_vector array<double>")
+    rows = spark.createDataFrame([(1, near), (2, far)], "id long, embedding array<double>")
+    got = {r.id: r.score for r in search_top_k(q, rows, k=2, strategy=strategy).collect()}
+    for key, v in ((1, near), (2, far)):
+        assert abs(got[key] - np.dot([1.0, 2.0], v) / np.linalg.norm([1.0, 2.0]) / np.linalg.norm(v)) < 1e-15
+
+
 def test_search_ignores_partitioning(spark, sf001):
     from docsift.plans.search import build_vector_index, split_vector_queries
     from docsift.sources.tables import read_input

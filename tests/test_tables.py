@@ -72,14 +72,19 @@ def test_feed_applied_twice_changes_nothing(spark, sf001):
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once_rows), key=repr)
 
 
-def test_tables_compact_after_many_parts(spark):
-    t = VersionedTable(spark, new_work_dir(spark, "vt-compact"), compact_after=3)
+def test_appends_rewrite_nothing_until_a_table_is_compacted(spark):
+    t = VersionedTable(spark, new_work_dir(spark, "vt-compact"))
     t.write(spark.range(2))
     for start in (2, 4, 6, 8):
+        before = t.parts()
         t.append(spark.range(start, start + 2))
-    assert len(t.parts()) <= 3 and sorted(r.id for r in t.read().collect()) == list(range(10))
-    lrt = LatestRowTable(spark, new_work_dir(spark, "lrt-compact"), "k", "v", buckets=2, compact_after=2)
+        assert t.parts()[:-1] == before
+    t.compact()
+    assert len(t.parts()) == 1 and sorted(r.id for r in t.read().collect()) == list(range(10))
+    lrt = LatestRowTable(spark, new_work_dir(spark, "lrt-compact"), "k", "v", buckets=2)
     for v in range(1, 5):
         lrt.append(spark.createDataFrame([(1, v, True), (v + 10, v, True)], "k long, v long, present boolean"))
-    assert len(lrt.table.parts()) <= 2
+    assert len(lrt.table.parts()) == 4
+    lrt.compact()
+    assert len(lrt.table.parts()) == 1
     assert sorted(tuple(r) for r in lrt.current().collect()) == [(1, 4), (11, 1), (12, 2), (13, 3), (14, 4)]

@@ -30,10 +30,23 @@ def test_resolution_and_hosts():
     assert resolve_url(base, "  /padded.pdf ") == "https://www.example.org/padded.pdf"
     assert resolve_url(base, "mailto:me@example.org") == "mailto:me@example.org"
     assert resolve_url(base, "x.pdf?a=1&b=2") == "https://www.example.org/section/x.pdf?a=1&b=2"
+    assert resolve_url(base, "HTTPS://Other.example.org/a/../b.pdf") == "HTTPS://Other.example.org/b.pdf"
+    assert resolve_url(base, "c.pdf#") == "https://www.example.org/section/c.pdf#"
+    assert resolve_url(base, "c.pdf?") == "https://www.example.org/section/c.pdf?"
     assert url_host("https://WWW.Example.org:8443/a") == "www.example.org"
     assert url_host("mailto:me@example.org") is None
 
 
+def test_resolution_follows_the_examples_of_the_standard():
+    # Examples of RFC 3986, section 5.4.
+    examples = {"g:h": "g:h", "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g",
+                "//g": "http://g", "?y": "http://a/b/c/d;p?y", "g?y": "http://a/b/c/g?y", "#s": "http://a/b/c/d;p?q#s",
+                "": "http://a/b/c/d;p?q", ".": "http://a/b/c/", "..": "http://a/b/", "../..": "http://a/",
+                "../../../g": "http://a/g", "/./g": "http://a/g", "g.": "http://a/b/c/g.", "..g": "http://a/b/c/..g",
+                "./g/.": "http://a/b/c/g/", "g;x=1/../y": "http://a/b/c/y", "g?y/../x": "http://a/b/c/g?y/../x"}
+    assert {href: resolve_url("http://a/b/c/d;p?q", href) for href in examples} == examples
+
+
 def test_crawl_filters(spark):
     from pyspark.sql import functions as F
 
