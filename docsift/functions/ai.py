@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsift.models import DEFAULT_CHAT, DEFAULT_EMBEDDER, get_chat_model
+from docsift.models import DEFAULT_CHAT, DEFAULT_EMBEDDER, chat_models, get_chat_model
+from docsift.operators.inference import call_with_retries
 from docsift.operators.prompts import normalise_reply, strip_ws
 
 SENTIMENTS = ["positive", "neutral", "negative"]
@@ -51,6 +52,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _query_udf(max_tokens: int = 256, temperature: float = 0.1):
+    known = chat_models()  # workers have no registrations of their own
+
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         clients: dict[str, object] = {}
         for endpoints, requests in batches:
@@ -64,9 +67,12 @@ def _query_udf(max_tokens: int = 256, temperature: float = 0.1):
                 if key not in cache:
                     client = clients.get(endpoint)
                     if client is None:
-                        client = clients[endpoint] = get_chat_model(endpoint).open()
-                    cache[key] = client.complete({"messages": [{"role": "user", "content": request}],
-                                                  "temperature": temperature, "max_tokens": max_tokens})
+                        if endpoint not in known:
+                            raise ValueError(f"unknown chat model {endpoint!r}; known: {sorted(known)}")
+                        client = clients[endpoint] = known[endpoint].open()
+                    cache[key], _ = call_with_retries(client, {
+                        "messages": [{"role": "user", "content": request}],
+                        "temperature": temperature, "max_tokens": max_tokens})
                 out.append(cache[key])
             yield pd.Series(out, dtype=object)
 
@@ -239,9 +245,10 @@ def _norm(reply: str | None) -> str | None:
 
 def _sql_udf(model: str, kind: str):
     """A pandas UDF behind one SQL function: render the prompt, call the model once, post-process."""
+    backend = get_chat_model(model)
 
     def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        client = get_chat_model(model).open()
+        client = backend.open()
         for cols in batches:
             if isinstance(cols, pd.Series):
                 cols = (cols,)
@@ -262,8 +269,8 @@ def _sql_udf(model: str, kind: str):
                     prompt = _fill(_PROMPTS["predicate"], {"text": text, "question": str(args[1])})
                 else:
                     prompt = _fill(_PROMPTS[kind], {"text": text})
-                reply = client.complete({"messages": [{"role": "user", "content": prompt}],
-                                         "temperature": 0.1, "max_tokens": 256})
+                reply, _ = call_with_retries(client, {"messages": [{"role": "user", "content": prompt}],
+                                                      "temperature": 0.1, "max_tokens": 256})
                 if kind == "classify":
                     norm = _norm(reply)
                     reply = norm if norm in [x.lower() for x in labels] else None

@@ -234,6 +234,11 @@ def register_chat_model(name: str, backend) -> None:
     _CHAT_MODELS[name] = backend
 
 
+def chat_models() -> dict[str, object]:
+    """All chat backends known now, by name."""
+    return dict(_CHAT_MODELS)
+
+
 def get_chat_model(name: str):
     try:
         return _CHAT_MODELS[name]

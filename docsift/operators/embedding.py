@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsift.models import DEFAULT_EMBEDDER, get_embedder
+from docsift.operators.joins import once_per_value
 
 VECTOR = T.ArrayType(T.FloatType())
 MAX_REQUEST = 150
@@ -67,14 +68,11 @@ def embed_texts(df: DataFrame, text_col: str, out_col: str = "embedding", model:
     """Add ``out_col`` holding the embedding of ``text_col``.
 
     With ``distinct_texts`` each distinct text is sent to the model once: the distinct texts
-    are embedded and joined back on the text (nulls keep a null vector).
+    are embedded and joined back (nulls keep a null vector).
     """
     if not distinct_texts:
         return df.withColumn(out_col, embed_column(text_col, model, batch_size))
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    vectors = texts.select("_text", embed_column("_text", model, batch_size).alias(out_col))
-    joined = df.join(vectors, df[text_col] == vectors["_text"], "left")
-    return joined.drop("_text")
+    return once_per_value(df, text_col, lambda text: embed_column(text, model, batch_size), out_col)
 
 
 def vector_norm(vec: Column | str) -> Column:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docsift.operators.embedding import embed_texts
 from docsift.operators.vectors import vector_stats
@@ -197,9 +198,18 @@ def apply_changes(base: DataFrame, changes: DataFrame, *, key: str = "id", paylo
     return kept.unionByName(upserts)
 
 
-def row_digest(cols: list[str]) -> Column:
-    """SHA-256 of a canonical JSON rendering of ``cols`` (nulls included)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+def row_digest(df: DataFrame, cols: list[str]) -> Column:
+    """SHA-256 of a canonical JSON rendering of the columns ``cols`` of ``df`` (nulls included).
+
+    Vectors are compared by value: a negative zero equals zero.
+    """
+    def plain(c: str) -> Column:
+        element = getattr(df.schema[c].dataType, "elementType", None)
+        if isinstance(element, (T.FloatType, T.DoubleType)):
+            return F.transform(c, lambda x: x + F.lit(0.0).cast(element)).alias(c)
+        return F.col(c)
+
+    return F.sha2(F.to_json(F.struct(*map(plain, cols))), 256)
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id", payload: list[str] | None = None,
@@ -214,7 +224,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id", payload: l
     payload = payload or [c for c in new.columns if c != key]
 
     def digests(df: DataFrame, tag: str) -> DataFrame:
-        return df.select(key, row_digest(payload).alias(f"{tag}_row"), row_digest([text_col]).alias(f"{tag}_text"))
+        return df.select(key, row_digest(df, payload).alias(f"{tag}_row"), row_digest(df, [text_col]).alias(f"{tag}_text"))
 
     joined = digests(old, "o").join(digests(new, "n"), key, "full_outer")
     kind = (F.when(F.col("o_row").isNull(), "insert")
@@ -234,7 +244,7 @@ def dedupe_copies(df: DataFrame, key: str, compare: list[str]) -> DataFrame:
     removed by an anti-join that is broadcast when that set is bounded, so the wide rows
     (vectors, text) never move.
     """
-    digests = df.select(key, row_digest(compare).alias("_d"))
+    digests = df.select(key, row_digest(df, compare).alias("_d"))
     firsts = digests.groupBy("_d").agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n"))
     repeated = firsts.where(F.col("_n") > 1).select("_d", "_first")
     drop = (digests.join(small_side(repeated), "_d").where(F.col(key) != F.col("_first")).select(key))

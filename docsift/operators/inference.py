@@ -2,10 +2,11 @@
 
 Requests (ordered ``messages`` plus ``temperature`` and ``max_tokens``) go through an
 iterator pandas UDF that opens the backend once per task, answers each distinct request
-of an Arrow batch once, retries transient failures a bounded number of times and reports
-a permanent failure in an ``error`` field instead of failing the job (or raises, when
-asked). Null requests are never sent. The UDF is marked nondeterministic so Spark never
-plans it twice; results that are reused should be written to a table first.
+of an Arrow batch once with several requests in flight, retries transient failures a
+bounded number of times and reports a permanent failure in an ``error`` field instead of
+failing the job (or raises, when asked). Null requests are never sent. The UDF is marked
+nondeterministic so Spark never plans it twice; results that are reused should be written
+to a table first.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,8 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsift.models import DEFAULT_CHAT, get_chat_model
+from docsift.operators.joins import once_per_value
 
 REPLY = T.StructType([T.StructField("reply", T.StringType()), T.StructField("error", T.StringType())])
+#: Requests that one task has open at the same time. Backends must allow calls from several threads.
+IN_FLIGHT = 8
 
 
 class TransientModelError(RuntimeError):
@@ -31,15 +36,7 @@ class TransientModelError(RuntimeError):
 def _as_messages(value) -> list[dict] | None:
     if value is None:
         return None
-    out = []
-    for m in value:
-        if m is None:
-            continue
-        if isinstance(m, dict):
-            out.append({"role": m.get("role"), "content": m.get("content")})
-        else:
-            out.append({"role": m["role"], "content": m["content"]})
-    return out
+    return [{"role": m["role"], "content": m["content"]} for m in value if m is not None]
 
 
 def completion_udf(model: str = DEFAULT_CHAT, temperature: float = 0.1, max_tokens: int = 250,
@@ -48,33 +45,29 @@ def completion_udf(model: str = DEFAULT_CHAT, temperature: float = 0.1, max_toke
     if on_error not in ("column", "raise"):
         raise ValueError("on_error is 'column' or 'raise'")
     backend = get_chat_model(model)
+    settings = {"temperature": temperature, "max_tokens": max_tokens}
+    if response_schema is not None:
+        settings["response_schema"] = response_schema
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         client = backend.open()
-        for msgs in batches:
-            cache: dict[str, tuple[str | None, str | None]] = {}
-            replies, errors = [], []
-            for value in msgs:
-                messages = _as_messages(value)
-                if messages is None:
-                    replies.append(None)
-                    errors.append(None)
-                    continue
-                key = json.dumps(messages, ensure_ascii=False)
-                if key not in cache:
-                    request = {"messages": messages, "temperature": temperature, "max_tokens": max_tokens}
-                    if response_schema is not None:
-                        request["response_schema"] = response_schema
-                    cache[key] = _call(client, request, retries, on_error)
-                reply, err = cache[key]
-                replies.append(reply)
-                errors.append(err)
-            yield pd.DataFrame({"reply": replies, "error": errors})
+
+        def answer(messages: list[dict]) -> tuple[str | None, str | None]:
+            return call_with_retries(client, {"messages": messages, **settings}, retries, on_error)
+
+        with ThreadPoolExecutor(IN_FLIGHT) as pool:
+            for column in batches:
+                asked = [_as_messages(value) for value in column]
+                keys = [None if m is None else json.dumps(m, ensure_ascii=False) for m in asked]
+                distinct = {k: m for k, m in zip(keys, asked) if k is not None}
+                answers = dict(zip(distinct, pool.map(answer, distinct.values())))
+                yield pd.DataFrame([answers.get(k, (None, None)) for k in keys], columns=["reply", "error"], dtype=object)
 
     return F.pandas_udf(run, REPLY).asNondeterministic()
 
 
-def _call(client, request: dict, retries: int, on_error: str) -> tuple[str | None, str | None]:
+def call_with_retries(client, request: dict, retries: int = 2, on_error: str = "raise") -> tuple[str | None, str | None]:
+    """``(reply, error)`` of one request; a transient failure is tried again after a growing pause."""
     delay = 0.5
     for attempt in range(retries + 1):
         try:
@@ -107,14 +100,13 @@ def complete_prompts(df: DataFrame, messages_col: str, out_col: str = "reply", e
     With ``distinct_requests`` each distinct request is sent once over the whole table and
     the reply joined back (equal prompts get the same reply).
     """
-    call = complete(F.col(messages_col), model, temperature, max_tokens, response_schema=response_schema)
-    if not distinct_requests:
-        out = df.withColumn("_r", call)
+    def call(messages: Column) -> Column:
+        return complete(messages, model, temperature, max_tokens, response_schema=response_schema)
+
+    if distinct_requests:
+        out = once_per_value(df, messages_col, call, "_r")
     else:
-        reqs = df.select(F.col(messages_col).alias("_request")).where(F.col("_request").isNotNull()).distinct()
-        answered = reqs.select("_request", complete(F.col("_request"), model, temperature, max_tokens,
-                                                     response_schema=response_schema).alias("_r"))
-        out = df.join(answered, df[messages_col] == answered["_request"], "left").drop("_request")
+        out = df.withColumn("_r", call(F.col(messages_col)))
     out = out.withColumn(out_col, F.col("_r.reply"))
     if error_col:
         out = out.withColumn(error_col, F.col("_r.error"))

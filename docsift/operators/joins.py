@@ -5,12 +5,16 @@
 * :func:`salted_join` splits hot keys of a skewed fact side over several tasks: the hot
   keys are found with a partial aggregation, fact rows of a hot key get a deterministic
   salt, and the matching dimension rows are replicated once per salt value.
+* :func:`once_per_value` evaluates a costly expression once per distinct value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -49,7 +53,7 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *
     if fits(dim, broadcast_rows):
         return fact.join(F.broadcast(dim), key, how)
     salts = small_side(hot_keys(fact, key, rows_per_task))
-    f =(fact.join(salts, key, "left")
+    f = (fact.join(salts, key, "left")
          .withColumn("_salt", F.when(F.col("_n").isNull(), F.lit(0))
                      .otherwise(F.pmod(F.xxhash64(*salt_by), F.col("_n")).cast("int")))
          .drop("_n"))
@@ -57,3 +61,22 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", *
          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - 1)))
          .drop("_n"))
     return f.join(d, [key, "_salt"], how).drop("_salt")
+
+
+def once_per_value(df: DataFrame, value: str, compute: Callable[[Column], Column], name: str) -> DataFrame:
+    """Add ``compute(value)`` as column ``name``, evaluated once for each distinct value.
+
+    For calls that cost more than a shuffle, such as requests to a model. Rows meet their
+    answer under a digest of the value. Rows without a value get null; they match nothing and
+    are spread over all tasks. Each value has a single answer, so where many rows share one,
+    Spark's adaptive skew join can split them.
+    """
+    text = isinstance(df.schema[value].dataType, T.StringType)
+    digest = F.sha2(F.col(value) if text else F.to_json(F.struct(value)), 256)
+    plain = [f.name for f in df.schema if isinstance(f.dataType, T.AtomicType)]
+    nowhere = F.concat(F.lit("none-"), F.xxhash64(*(plain or [F.lit(0)])).cast("string"))
+    values = (df.where(F.col(value).isNotNull()).groupBy(digest.alias("_digest"))
+              .agg(F.first(value).alias("_value")))
+    answers = values.select("_digest", compute(F.col("_value")).alias(name))
+    keyed = df.withColumn("_digest", F.when(F.col(value).isNotNull(), digest).otherwise(nowhere))
+    return keyed.join(answers, "_digest", "left").drop("_digest")

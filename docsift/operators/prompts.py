@@ -54,12 +54,12 @@ def render(template: str, values: dict[str, Column]) -> Column:
     return F.concat(*pieces)
 
 
-def load_templates(templates: DataFrame, max_rows: int = 10_000) -> dict[str, dict]:
-    """Prompt templates by name (a small configuration table, read under a row bound)."""
-    rows = templates.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} prompt templates")
-    return {r["name"]: r.asDict() for r in rows}
+def load_template(templates: DataFrame, name: str) -> dict:
+    """The prompt template called ``name``; only that row is read."""
+    row = templates.where(F.col("name") == name).first()
+    if row is None:
+        raise ValueError(f"no prompt template is called {name!r}")
+    return row.asDict()
 
 
 def chat_messages(prompt: Column, system_prompt: str | Column | None = None) -> Column:

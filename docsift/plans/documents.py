@@ -173,7 +173,7 @@ def append_new_chunks(table: VersionedTable, chunks: DataFrame) -> DataFrame:
 
 def ingest_corpus(spark: SparkSession, files: DataFrame, table_root: str, model: str = DEFAULT_EMBEDDER) -> DataFrame:
     """PDF files -> text -> sentence chunks -> embeddings, appended to the typed chunk table."""
-    parsed = parse_files(files)
+    parsed = VersionedTable(spark, new_work_dir(spark, "parsed-files")).write(parse_files(files))
     VersionedTable(spark, f"{table_root}/_failed_files").append(
         parsed.where(~F.col("ok")).select("path", "error"))
     return append_new_chunks(VersionedTable(spark, f"{table_root}/chunks"), corpus_chunks(parsed, model))

@@ -54,15 +54,16 @@ def sync_from_feed(spark: SparkSession, table: VersionedTable, changes: DataFram
     inserted, updated, deleted and invalid rows are recorded with the new version.
     """
     base = table.read()
-    distinct = changes.select(key, "commit_version", "change_type", *[c for c in COLS if c != key]).distinct()
-    winners = ix.latest_changes(distinct, key, "commit_version")
+    winners = ix.latest_changes(changes.select(key, "commit_version", "change_type", *[c for c in COLS if c != key]), key)
+    # The feed is read once; the counts, the check and the new version all start from its winners.
+    winners = VersionedTable(spark, f"{table.root}/_winners-{uuid.uuid4().hex[:8]}").write(winners)
     base_version = F.col("version") if "version" in base.columns else F.lit(0).cast("bigint")
-    synced = ix.apply_changes(base, distinct, key=key, payload=[c for c in COLS if c != key],
+    synced = ix.apply_changes(base, winners, key=key, payload=[c for c in COLS if c != key],
                               base_version=base_version)
     counts = change_counts(base, winners, key)
     upserts = winners.where(F.col("change_type") != "delete")
     invalid = ix.validate_vectors(upserts.select(*COLS), key).where(F.col("reason").isNotNull()).count()
-    top = distinct.agg(F.max("commit_version")).first()[0]
+    top = winners.agg(F.max("commit_version")).first()[0]
     props = {"applied_version": int(top or 0), "counts": {**counts, "invalid_vectors": invalid, "re_embedded": 0}}
     return table.write(synced.select(*COLS, "version"), props=props)
 
@@ -97,9 +98,10 @@ def sync_vector_index(index: ix.VectorIndex, source: DataFrame) -> DataFrame:
     good = checked.where(F.col("reason").isNull()).select(*COLS)
     current = index.read()
     digest_cols = [c for c in COLS if c != spec.key]
-    old = current.select(spec.key, ix.row_digest(digest_cols).alias("_old"))
-    new = good.select(spec.key, ix.row_digest(digest_cols).alias("_new"))
-    diff = old.join(new, spec.key, "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    old = current.select(spec.key, ix.row_digest(current, digest_cols).alias("_old"))
+    new = good.select(spec.key, ix.row_digest(good, digest_cols).alias("_new"))
+    diff = VersionedTable(index.spark, f"{index.table.root}/_diff-{uuid.uuid4().hex[:8]}").write(
+        old.join(new, spec.key, "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new"))))
     touched = small_side(diff.select(spec.key))
     kept = current.join(touched, spec.key, "left_anti")
     fresh = ix.index_rows(good.join(touched, spec.key, "left_semi"), spec, PAYLOAD)
@@ -121,11 +123,12 @@ def sync_text_index(index: ix.VectorIndex, source: DataFrame) -> DataFrame:
     spec = index.spec
     current = index.read()
     src = source.select("id", "pdf_name", "content")
-    old = current.select("id", ix.row_digest(["pdf_name", "content"]).alias("_old"),
-                         ix.row_digest(["content"]).alias("_old_text"))
-    new = src.select("id", ix.row_digest(["pdf_name", "content"]).alias("_new"),
-                     ix.row_digest(["content"]).alias("_new_text"))
-    diff = old.join(new, "id", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    old = current.select("id", ix.row_digest(current, ["pdf_name", "content"]).alias("_old"),
+                         ix.row_digest(current, ["content"]).alias("_old_text"))
+    new = src.select("id", ix.row_digest(src, ["pdf_name", "content"]).alias("_new"),
+                     ix.row_digest(src, ["content"]).alias("_new_text"))
+    diff = VersionedTable(index.spark, f"{index.table.root}/_diff-{uuid.uuid4().hex[:8]}").write(
+        old.join(new, "id", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new"))))
     touched = small_side(diff.select("id", (F.col("_old_text").eqNullSafe(F.col("_new_text"))).alias("_same_text")))
     kept = current.join(touched, "id", "left_anti")
     changed = src.join(touched, "id")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from docsift.functions import ai
 from docsift.operators.inference import complete_prompts
-from docsift.operators.prompts import abstained, load_templates, render
-from docsift.plans.reviews import current_reviews
+from docsift.operators.prompts import abstained, render
+from docsift.plans.reviews import current_reviews, template
+from docsift.operators.index import VectorIndex
 from docsift.plans.search import reranked_context, vector_search
 from docsift.session import new_work_dir
 from docsift.sources.tables import VersionedTable, read_input
@@ -49,16 +50,13 @@ def saved(spark: SparkSession, purpose: str, df: DataFrame) -> DataFrame:
     return VersionedTable(spark, new_work_dir(spark, purpose)).write(df)
 
 
-def _templates(spark: SparkSession, tables: str) -> dict[str, dict]:
-    return load_templates(read_input(spark, tables, "prompt_templates"))
-
-
 # --------------------------------------------------------------------------- templates and chat
 
 
 def render_prompt(spark: SparkSession, tables: str) -> DataFrame:
     """Every question rendered with every template whose only slot is ``input``."""
-    templates = [t for t in _templates(spark, tables).values() if list(t["slots"]) == ["input"]]
+    one_slot = F.col("slots") == F.array(F.lit("input"))
+    templates = read_input(spark, tables, "prompt_templates").where(one_slot).collect()  # a template is an expression
     questions = read_input(spark, tables, "questions").select("query_id", "input")
     if not templates:
         return questions.select("query_id", F.lit(None).cast("bigint").alias("template_id"),
@@ -71,7 +69,7 @@ def render_prompt(spark: SparkSession, tables: str) -> DataFrame:
 
 def chat_complete(spark: SparkSession, tables: str) -> DataFrame:
     """Each question through the 'abstain' template and its system prompt, at fixed settings."""
-    t = _templates(spark, tables)["abstain"]
+    t = template(spark, tables, "abstain")
     questions = read_input(spark, tables, "questions").select("query_id", "input")
     rows = questions.select("query_id", render(t["template"], {"input": F.col("input")}).alias("prompt"))
     answered = ask(rows, "prompt", t["system_prompt"], keep_messages=True, max_tokens=250, temperature=0.1,
@@ -99,7 +97,7 @@ def chat_with_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _question_job(spark: SparkSession, tables: str, template_name: str, with_system: bool) -> DataFrame:
-    t = _templates(spark, tables)[template_name]
+    t = template(spark, tables, template_name)
     questions = read_input(spark, tables, "questions").select("query_id", "input")
     rows = questions.select("query_id", render(t["template"], {"input": F.col("input")}).alias("prompt"))
     return saved(spark, template_name, ask(rows, "prompt", t["system_prompt"] if with_system else None))
@@ -118,7 +116,7 @@ def prompt_abstain(spark: SparkSession, tables: str) -> DataFrame:
 
 def prompt_with_context(spark: SparkSession, tables: str) -> DataFrame:
     """Each question with caller-supplied context (its best vector-search chunk) via a left join."""
-    t = _templates(spark, tables)["with_context"]
+    t = template(spark, tables, "with_context")
     hits = vector_search(spark, tables, 1)
     context = hits.select("query_id", F.coalesce(F.col("content"), F.lit("")).alias("context"))
     questions = read_input(spark, tables, "questions").select("query_id", "input")
@@ -145,10 +143,13 @@ def assemble_context(spark: SparkSession, tables: str) -> DataFrame:
         F.size("_p").cast("int").alias("n_passages"))
 
 
-def rag_answer_questions(spark: SparkSession, tables: str) -> DataFrame:
-    """Retrieve ten chunks per question, rerank to two, prompt with them and generate an answer."""
-    t = _templates(spark, tables)["rag_answer"]
-    ranked = reranked_context(spark, tables)
+def rag_answer_questions(spark: SparkSession, tables: str, index: VectorIndex | None = None) -> DataFrame:
+    """Retrieve ten chunks per question, rerank to two, prompt with them and generate an answer.
+
+    ``index`` is a published text index; without one, it is built from the chunk table.
+    """
+    t = template(spark, tables, "rag_answer")
+    ranked = reranked_context(spark, tables, index=index)
     passages = ranked.groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", F.col("content").alias("page_content"),
                                              F.col("pdf_name").alias("source")))).alias("_p"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from docsift.functions import ai
 from docsift.operators.inference import complete_prompts
 from docsift.operators.joins import salted_join
-from docsift.operators.prompts import chat_messages, load_templates, match_label, render, strip_ws
+from docsift.operators.prompts import chat_messages, load_template, match_label, render, strip_ws
 from docsift.session import new_work_dir
 from docsift.sources.tables import VersionedTable, publish_table, read_input
 
@@ -87,14 +87,12 @@ def join_customers(reviews: DataFrame, shoppers: DataFrame) -> DataFrame:
     return salted_join(reviews, shoppers, "customer_id", "inner", salt_by=["review_id", "loaded_at"])
 
 
-def annotate(reviews: DataFrame, replies: DataFrame, shoppers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(annotated rows, raw replies that failed to parse) for the current reviews."""
-    notes = annotations(replies)
+def annotate(reviews: DataFrame, notes: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The current reviews with their annotations (see :func:`annotations`) and customers."""
     current = current_reviews(reviews)
     joined = current.join(notes.drop("ok", "reply"), "review_id", "left")
     annotated = join_customers(joined, shoppers.select("customer_id", "firstname", "lastname", "order_count"))
-    failed = notes.where(~F.col("ok")).select("review_id", "reply")
-    return annotated.select(*ANNOTATED_COLS), failed
+    return annotated.select(*ANNOTATED_COLS)
 
 
 def response_prompt(template: str) -> Column:
@@ -104,8 +102,8 @@ def response_prompt(template: str) -> Column:
     return render(template, values)
 
 
-def templates(spark: SparkSession, tables: str) -> dict[str, dict]:
-    return load_templates(read_input(spark, tables, "prompt_templates"))
+def template(spark: SparkSession, tables: str, name: str) -> dict:
+    return load_template(read_input(spark, tables, "prompt_templates"), name)
 
 
 # --------------------------------------------------------------------------- registered jobs
@@ -158,17 +156,17 @@ def ai_mask(spark: SparkSession, tables: str) -> DataFrame:
 
 def annotate_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """Annotated current reviews joined to their customers, saved as ``reviews_annotated``."""
-    annotated, failed = annotate(read_input(spark, tables, "reviews"), read_input(spark, tables, "model_replies"),
-                                 read_input(spark, tables, "shoppers"))
     root = new_work_dir(spark, "reviews")
-    VersionedTable(spark, f"{root}/unparsed_replies").write(failed)
+    notes = VersionedTable(spark, f"{root}/parsed_replies").write(annotations(read_input(spark, tables, "model_replies")))
+    VersionedTable(spark, f"{root}/unparsed_replies").write(notes.where(~F.col("ok")).select("review_id", "reply"))
+    annotated = annotate(read_input(spark, tables, "reviews"), notes, read_input(spark, tables, "shoppers"))
     return publish_table(spark, "reviews_annotated", annotated, root)
 
 
 def review_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Reviews, follow-ups and distinct customers per product and sentiment."""
-    annotated, _ = annotate(read_input(spark, tables, "reviews"), read_input(spark, tables, "model_replies"),
-                            read_input(spark, tables, "shoppers"))
+    annotated = annotate(read_input(spark, tables, "reviews"), annotations(read_input(spark, tables, "model_replies")),
+                         read_input(spark, tables, "shoppers"))
     return annotated.groupBy("product_name", "entity_sentiment").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count(F.when(F.col("followup") == "Y", 1)).alias("n_followup"),
@@ -176,21 +174,21 @@ def review_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def followups(spark: SparkSession, tables: str) -> DataFrame:
-    annotated, _ = annotate(read_input(spark, tables, "reviews"), read_input(spark, tables, "model_replies"),
-                            read_input(spark, tables, "shoppers"))
+    annotated = annotate(read_input(spark, tables, "reviews"), annotations(read_input(spark, tables, "model_replies")),
+                         read_input(spark, tables, "shoppers"))
     return annotated.where(F.col("followup") == "Y")
 
 
 def generate_response(spark: SparkSession, tables: str) -> DataFrame:
     """The prompt asking for a kind message to each customer whose review needs a follow-up."""
-    template = templates(spark, tables)["review_response"]["template"]
-    return followups(spark, tables).select("review_id", response_prompt(template).alias("prompt"))
+    wording = template(spark, tables, "review_response")["template"]
+    return followups(spark, tables).select("review_id", response_prompt(wording).alias("prompt"))
 
 
 def draft_review_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Drafted replies for every review needing a follow-up, saved as ``reviews_answer``."""
-    template = templates(spark, tables)["review_response"]["template"]
-    rows = followups(spark, tables).withColumn("prompt", response_prompt(template))
+    wording = template(spark, tables, "review_response")["template"]
+    rows = followups(spark, tables).withColumn("prompt", response_prompt(wording))
     drafted = complete_prompts(rows.withColumn("_m", chat_messages(F.col("prompt"))), "_m", "response_draft",
                                error_col=None, max_tokens=300)
     cols = ["review_id", "customer_id", "firstname", "lastname", "order_count", "product_name",
@@ -243,9 +241,9 @@ def sentiment_label(reply: Column) -> Column:
 
 def prompt_chain(spark: SparkSession, tables: str) -> DataFrame:
     """The annotation prompt rendered per review, sent once per distinct prompt, reply saved."""
-    template = templates(spark, tables)["annotate_review"]["template"]
+    wording = template(spark, tables, "annotate_review")["template"]
     current = current_reviews(read_input(spark, tables, "reviews"))
-    rows = current.select("review_id", render(template, {"review": F.col("review")}).alias("prompt"))
+    rows = current.select("review_id", render(wording, {"review": F.col("review")}).alias("prompt"))
     answered = complete_prompts(rows.withColumn("_m", chat_messages(F.col("prompt"))), "_m", "annotation_raw",
                                 error_col=None)
     out = VersionedTable(spark, new_work_dir(spark, "prompt-chain")).write(
@@ -254,9 +252,9 @@ def prompt_chain(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _sentiment_job(spark: SparkSession, tables: str, template_name: str, extra: dict[str, Column]) -> DataFrame:
-    template = templates(spark, tables)[template_name]["template"]
+    wording = template(spark, tables, template_name)["template"]
     current = current_reviews(read_input(spark, tables, "reviews"))
-    rows = current.select("review_id", render(template, {"input": F.col("review"), **extra}).alias("prompt"))
+    rows = current.select("review_id", render(wording, {"input": F.col("review"), **extra}).alias("prompt"))
     answered = complete_prompts(rows.withColumn("_m", chat_messages(F.col("prompt"))), "_m", "reply", error_col=None)
     saved = VersionedTable(spark, new_work_dir(spark, template_name)).write(answered.select("review_id", "prompt", "reply"))
     return saved.select("review_id", "prompt", "reply", sentiment_label(F.col("reply")).alias("sentiment"))
@@ -267,12 +265,12 @@ def prompt_zero_shot(spark: SparkSession, tables: str) -> DataFrame:
     return _sentiment_job(spark, tables, "zero_shot_sentiment", {})
 
 
-def few_shot_block(examples: DataFrame, task: str = "sentiment", max_rows: int = 1000) -> str:
+def few_shot_block(examples: DataFrame, task: str = "sentiment") -> str:
     """Labelled examples of ``task`` in id order, as one text block separated by '###'."""
-    rows = examples.where(F.col("task") == task).orderBy("example_id").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} examples for {task!r}")
-    return "\n###\n".join(f"Text: {r['text']}\nSentiment: {r['label']}" for r in rows)
+    shown = F.format_string("Text: %s\nSentiment: %s", "text", "label").alias("shown")
+    listed = F.array_sort(F.collect_list(F.struct("example_id", shown)))
+    return examples.where(F.col("task") == task).agg(
+        F.array_join(F.transform(listed, lambda e: e["shown"]), "\n###\n")).first()[0]
 
 
 def prompt_few_shot(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,6 +31,7 @@ from docsift.sources.tables import VersionedTable, read_input
 VECTOR_SPEC = ix.IndexSpec(key="id", vector="embedding", dimension=1024, metric="cosine",
                            model="text-embedder-1024")
 PAYLOAD = ["pdf_name", "content"]
+HIT_COLS = ["query_id", "rank", "id", "pdf_name", "score"]
 
 
 def text_spec(model: str = DEFAULT_EMBEDDER) -> ix.IndexSpec:
@@ -138,8 +139,8 @@ def embed_query_vectors(questions: DataFrame, index: ix.VectorIndex, model: str
 def searchable_questions(spark: SparkSession, questions: DataFrame, index: ix.VectorIndex) -> DataFrame:
     """The questions a vector index can answer, checked once and written once.
 
-    Rejected questions (other model, no vector, unusable vector) are written beside the
-    index with their reason. The searchable ones are returned from their written folder, so
+    Rejected questions (other model, no vector, unusable vector) are written beside them
+    with their reason. The searchable ones are returned from their written folder, so
     the several jobs of a search read them instead of re-checking every vector.
     """
     spec = index.spec
@@ -152,30 +153,32 @@ def searchable_questions(spark: SparkSession, questions: DataFrame, index: ix.Ve
               .otherwise("unusable_vector"))
     rows = with_stats.select("query_id", "query_vector", "exclude_ids", ok.alias("_ok"),
                              F.when(~ok, reason).alias("reason"))
-    searchable = VersionedTable(spark, f"{index.table.root}/_questions-{uuid.uuid4().hex[:8]}")
-    publish_split(spark, rows, "_ok", f"{index.table.root}/_checked-questions-{uuid.uuid4().hex[:8]}",
+    root = new_work_dir(spark, "questions")
+    searchable = VersionedTable(spark, f"{root}/searchable")
+    publish_split(spark, rows, "_ok", f"{root}/checked",
                   (searchable, ["query_id", "query_vector", "exclude_ids"], None),
-                  (VersionedTable(spark, f"{index.table.root}/_rejected_queries"), ["query_id", "reason"], None))
+                  (VersionedTable(spark, f"{root}/rejected"), ["query_id", "reason"], None))
     return searchable.read()
 
 
-def vector_search(spark: SparkSession, tables: str, k: int, exclude: str | None = None) -> DataFrame:
-    chunks = read_input(spark, tables, "chunk_vectors")
-    index = build_vector_index(spark, chunks)
+def vector_search(spark: SparkSession, tables: str, k: int, exclude: str | None = None,
+                  index: ix.VectorIndex | None = None) -> DataFrame:
+    """Search a published vector ``index``; without one, it is built from the chunk table."""
+    index = index or build_vector_index(spark, read_input(spark, tables, "chunk_vectors"))
     good = searchable_questions(spark, read_input(spark, tables, "questions"), index)
     return search_top_k(good, index.read(), k=k, key="id", carry=PAYLOAD, exclude=exclude)
 
 
 def text_search(spark: SparkSession, tables: str, k: int, model: str = DEFAULT_EMBEDDER,
-                exclude: str | None = None) -> DataFrame:
-    chunks = read_input(spark, tables, "chunk_vectors")
-    index = build_text_index(spark, chunks, model)
+                exclude: str | None = None, index: ix.VectorIndex | None = None) -> DataFrame:
+    """Search a published text ``index``; without one, it is built from the chunk table with ``model``."""
+    index = index or build_text_index(spark, read_input(spark, tables, "chunk_vectors"), model)
     questions = read_input(spark, tables, "questions").select("query_id", "input", "exclude_ids")
     qv = (embed_query_vectors(questions, index)
           .where(F.exists("query_vector", lambda x: x != 0)).join(questions.select("query_id", "exclude_ids"), "query_id"))
     # Question vectors are model output read twice by the search (size check, then the
     # query block), so they are written once first.
-    qv = VersionedTable(spark, f"{index.table.root}/_query_vectors").write(qv)
+    qv = VersionedTable(spark, new_work_dir(spark, "query-vectors")).write(qv)
     hits = search_top_k(qv, index.read(), k=k, key="id", carry=PAYLOAD, exclude=exclude)
     return hits.join(questions.select("query_id", "input"), "query_id")
 
@@ -214,36 +217,36 @@ def embed_chunks(spark: SparkSession, tables: str) -> DataFrame:
     return embed_texts(chunks, "content", "embedding", DEFAULT_EMBEDDER, distinct_texts=True).select("id", "embedding")
 
 
-def embed_queries(spark: SparkSession, tables: str) -> DataFrame:
+def embed_queries(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Each question embedded with the model recorded in the text index's manifest."""
-    index = build_text_index(spark, read_input(spark, tables, "chunk_vectors"))
+    index = index or build_text_index(spark, read_input(spark, tables, "chunk_vectors"))
     questions = read_input(spark, tables, "questions")
     return embed_query_vectors(questions, index)
 
 
-def search_by_vector(spark: SparkSession, tables: str) -> DataFrame:
+def search_by_vector(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Top five chunks per question vector by cosine similarity."""
-    return vector_search(spark, tables, 5).select("query_id", "rank", "id", "pdf_name", "score")
+    return vector_search(spark, tables, 5, index=index).select(*HIT_COLS)
 
 
-def search_filtered(spark: SparkSession, tables: str) -> DataFrame:
+def search_filtered(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Top five chunks per question after removing the question's excluded chunk ids."""
-    return vector_search(spark, tables, 5, exclude="exclude_ids").select("query_id", "rank", "id", "pdf_name", "score")
+    return vector_search(spark, tables, 5, exclude="exclude_ids", index=index).select(*HIT_COLS)
 
 
-def search_by_text(spark: SparkSession, tables: str) -> DataFrame:
+def search_by_text(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Top four chunks per question text, the question embedded by the index's model."""
-    return text_search(spark, tables, 4).select("query_id", "rank", "id", "pdf_name", "score")
+    return text_search(spark, tables, 4, index=index).select(*HIT_COLS)
 
 
-def search_by_text_filtered(spark: SparkSession, tables: str) -> DataFrame:
+def search_by_text_filtered(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Top four chunks per question text after removing the question's excluded chunk ids."""
-    return text_search(spark, tables, 4, exclude="exclude_ids").select("query_id", "rank", "id", "pdf_name", "score")
+    return text_search(spark, tables, 4, exclude="exclude_ids", index=index).select(*HIT_COLS)
 
 
-def hits_to_passages(spark: SparkSession, tables: str) -> DataFrame:
+def hits_to_passages(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Vector-search hits reshaped as passages of source file and text."""
-    hits = vector_search(spark, tables, 5)
+    hits = vector_search(spark, tables, 5, index=index)
     return hits.select("query_id", "rank", F.col("pdf_name").alias("file"), F.col("content").alias("text"))
 
 
@@ -255,34 +258,35 @@ def as_document(text_col: str, meta_cols: list[str]) -> Column:
     return F.struct(F.col(text_col).alias("page_content"), F.create_map(*pairs).alias("metadata"))
 
 
-def hits_to_documents(spark: SparkSession, tables: str) -> DataFrame:
+def hits_to_documents(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Vector-search hits reshaped as documents with string metadata; the score is kept."""
-    hits = vector_search(spark, tables, 5)
+    hits = vector_search(spark, tables, 5, index=index)
     return hits.select("query_id", "rank", as_document("content", ["id", "pdf_name"]).alias("document"), "score")
 
 
-def retrieve_documents(spark: SparkSession, tables: str) -> DataFrame:
+def retrieve_documents(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """The single best document of the text index per question."""
-    hits = text_search(spark, tables, 1)
+    hits = text_search(spark, tables, 1, index=index)
     return hits.select("query_id", as_document("content", ["id", "pdf_name"]).alias("document"), "score")
 
 
-def rerank_passages(spark: SparkSession, tables: str) -> DataFrame:
+def rerank_passages(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Five vector-search candidates per question, rescored by the pair scorer, best three kept."""
-    hits = vector_search(spark, tables, 5)
+    hits = vector_search(spark, tables, 5, index=index)
     questions = read_input(spark, tables, "questions").select("query_id", "input")
     ranked = rerank(hits.join(questions, "query_id"), query_col="input", passage_col="content", k=3)
     return ranked.select("query_id", "rank", "id", "retrieval_rank", "rerank_score")
 
 
-def reranked_context(spark: SparkSession, tables: str, retrieve: int = 10, keep: int = 2) -> DataFrame:
-    hits = text_search(spark, tables, retrieve)
+def reranked_context(spark: SparkSession, tables: str, retrieve: int = 10, keep: int = 2,
+                     index: ix.VectorIndex | None = None) -> DataFrame:
+    hits = text_search(spark, tables, retrieve, index=index)
     return rerank(hits, query_col="input", passage_col="content", k=keep)
 
 
-def retrieve_and_rerank(spark: SparkSession, tables: str) -> DataFrame:
+def retrieve_and_rerank(spark: SparkSession, tables: str, index: ix.VectorIndex | None = None) -> DataFrame:
     """Ten text-index hits per question reranked to two, each labelled with its source."""
-    ranked = reranked_context(spark, tables)
+    ranked = reranked_context(spark, tables, index=index)
     return ranked.select("query_id", "rank", F.col("content").alias("page_content"),
                          F.col("pdf_name").alias("source"), "retrieval_rank", "rerank_score")
 

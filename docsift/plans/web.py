@@ -128,8 +128,8 @@ def scrape_to_chunk_table(spark: SparkSession, tables: str) -> DataFrame:
     """Seed pages to PDF links to downloads to parsed pages to page chunks, saved as one table."""
     log = read_input(spark, tables, "web_fetches")
     got = downloads(W.RecordedTransport(log), document_links(log)).where("ok")
-    parsed = _parse_keyed(got)
     root = new_work_dir(spark, "crawl")
+    parsed = VersionedTable(spark, f"{root}/parsed").write(_parse_keyed(got))  # each document is fetched once
     VersionedTable(spark, f"{root}/failed_documents").write(parsed.where(~F.col("ok")).select("pdf_url", "error"))
     chunks = page_chunks(parsed.where("ok"), "pdf_url").withColumn(
         "filename", file_stem(file_name(F.col("pdf_url")))).withColumn(

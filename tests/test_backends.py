@@ -100,3 +100,13 @@ def test_chat_retries_and_errors(spark, tmp_path):
     assert all(r.reply is None for r in broken)
     assert {r.p for r in broken if r.error} == {"a", "b"}
     assert all(r.error is None for r in broken if r.p is None)
+
+
+def test_model_functions_retry_and_find_registered_models(spark, tmp_path):
+    from docsift.functions import ai
+
+    register_chat_model("flaky-functions", FlakyChat(str(tmp_path)))
+    df = spark.createDataFrame([("a",), (None,)], "p string")
+    assert [r[0] for r in df.select(ai.ai_query("flaky-functions", "p")).collect()] == ["ok: a", None]
+    fixed = df.select(ai.ai_fix_grammar("p", "flaky-functions")).collect()
+    assert fixed[0][0].startswith("ok: ") and fixed[1][0] is None

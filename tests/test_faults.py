@@ -33,3 +33,12 @@ def test_folders_named_like_the_root_stay_in_relative_paths(spark, tmp_path):
 def test_an_empty_vector_table_gives_an_empty_index(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/chunk_vectors.parquet").limit(0).write.parquet(f"{tmp_path}/chunk_vectors.parquet")
     assert index_precomputed_vectors(spark, str(tmp_path)).count() == 0
+
+
+def test_a_negative_zero_is_no_change(spark):
+    from docsift.operators.index import snapshot_changes
+
+    schema = "id long, content string, embedding array<float>"
+    old = spark.createDataFrame([(1, "a", [0.0, 1.0]), (2, "b", [1.0])], schema)
+    new = spark.createDataFrame([(1, "a", [-0.0, 1.0]), (2, "b", [2.0])], schema)
+    assert [tuple(r) for r in snapshot_changes(old, new).collect()] == [(2, "update", False)]

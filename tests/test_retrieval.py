@@ -56,6 +56,31 @@ def test_bounded_cell_search_is_exact(spark, sf001):
     assert every_cell == exact
 
 
+def test_few_cells_are_probed_when_vectors_form_clusters(spark):
+    from docsift.operators.search import search_top_k
+    from docsift.plans.ann import CellIndex
+    from docsift.plans.search import build_vector_index
+
+    # Made-up vectors for the test, of unit length like embeddings: 30 clusters of 30 around random directions.
+    rng = np.random.default_rng(11)
+    around = np.repeat(rng.normal(size=(30, 1024)), 30, axis=0)
+    mat = around + 0.3 * rng.normal(size=around.shape)
+    mat /= np.linalg.norm(mat, axis=1, keepdims=True)
+    chunks = spark.createDataFrame([(i, "a.pdf", "text", v.tolist()) for i, v in enumerate(mat)],
+                                   "id long, pdf_name string, content string, embedding array<float>")
+    cells = CellIndex(spark, build_vector_index(spark, chunks))
+    props = cells.build(max_rounds=10)
+    queries = spark.createDataFrame([(i, (mat[i] + 0.003).tolist()) for i in range(0, 900, 9)],
+                                    "query_id long, query_vector array<float>")
+    assert cells.choose_probes(queries) < props["cells"] / 3
+    exact = {(r.query_id, r.id) for r in search_top_k(queries, cells.index.read(), k=10).collect()}
+    found = cells.search(queries, 10).collect()
+    assert len(found) == 1000
+    assert len(exact & {(r.query_id, r.id) for r in found}) >= 900
+    # One cell may hold fewer than 40 vectors; a query goes on until it has enough.
+    assert cells.search(queries, 40, nprobe=1).count() == 4000
+
+
 def test_kmeans_laws(spark, sf001):
     from docsift.plans.ann import CellIndex
     from docsift.plans.search import build_vector_index

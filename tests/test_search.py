@@ -99,6 +99,26 @@ def test_double_vectors_keep_their_precision(spark, strategy):
         assert abs(got[key] - np.dot([1.0, 2.0], v) / np.linalg.norm([1.0, 2.0]) / np.linalg.norm(v)) < 1e-15
 
 
+def test_a_published_index_is_searched_as_it_is(spark, sf0001, monkeypatch):
+    from docsift.sources.tables import read_input
+
+    chunks = read_input(spark, sf0001, "chunk_vectors")
+    vectors, texts = S.build_vector_index(spark, chunks), S.build_text_index(spark, chunks)
+    expected = [sorted(job(spark, sf0001).collect()) for job in (S.search_by_vector, S.search_by_text)]
+    versions = vectors.table.version(), texts.table.version()
+
+    def never(*args, **kwargs):
+        raise AssertionError("the index is built again")
+
+    monkeypatch.setattr(S, "build_vector_index", never)
+    monkeypatch.setattr(S, "build_text_index", never)
+    assert sorted(S.search_by_vector(spark, sf0001, vectors).collect()) == expected[0]
+    assert sorted(S.search_by_text(spark, sf0001, texts).collect()) == expected[1]
+    vectors.table.refresh()
+    texts.table.refresh()
+    assert (vectors.table.version(), texts.table.version()) == versions
+
+
 def test_search_ignores_partitioning(spark, sf001):
     from docsift.plans.search import build_vector_index, split_vector_queries
     from docsift.sources.tables import read_input
