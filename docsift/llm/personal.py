@@ -23,6 +23,12 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _MARKED = re.compile(r"[0-9@]")
+#: Digit groups joined by blanks, brackets, dots or hyphens, up to the end of a word.
+_GROUPS = re.compile(r"""\+?(?:\([0-9]+\)|[0-9])(?:(?:\x20-\x20|[\x20\xa0]{1,2}|[.-])?(?:\([0-9]+\)|[0-9]))*
+                         (?![0-9])(?=["'()\[\]{}<>,.;:!?\#$%&*|]*(?:\s|$))""", re.VERBOSE)
+_GROUP = re.compile(r"[^\x20\xa0]*[0-9][^\x20\xa0]*")
+#: Digits of the shortest phone number and card number, and of the longest number of any kind.
+_PHONE_LEAST, _CARD_LEAST, _MOST = 7, 12, 19
 
 
 def _emails(text: str) -> Iterator[tuple[int, int, str]]:
@@ -61,8 +67,47 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _other_identifiers(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str]]:
-    """Words with an ``@`` or five digits or more that touch none of the spans, without marks around them."""
+def _digits(text: str) -> int:
+    return sum(c.isdigit() for c in text)
+
+
+def _numbers(groups: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """The numbers that neighbouring groups (start, end, digits) make up: start, end, start of their run.
+
+    Groups are one number, unless two of them are long enough to be numbers of their own. With
+    more digits than any number has, they are several numbers of one shape, or else each its own.
+    """
+    runs: list[list[tuple[int, int, int]]] = []
+    for group in groups:
+        last = runs[-1][-1][2] if runs else _CARD_LEAST
+        if max(last, group[2]) >= _CARD_LEAST or min(last, group[2]) >= _PHONE_LEAST:
+            runs.append([])
+        runs[-1].append(group)
+    for run in runs:
+        shape, size = [n for _, _, n in run], len(run)
+        if sum(shape) > _MOST:
+            size = next((k for k in range(min(size // 2, _MOST), 0, -1)
+                         if len(run) % k == 0 and sum(shape[:k]) <= _MOST and shape == shape[:k] * (len(run) // k)), 1)
+        for k in range(0, len(run), size):
+            if sum(shape[k:k + size]) >= 5:
+                yield run[k][0], run[k + size - 1][1], run[0][0] if size > 1 else run[k][0]
+
+
+def _other_identifiers(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int]]:
+    """Words with an ``@`` and numbers of five digits or more that touch none of the spans.
+
+    Returns start and end, without marks around them, and the place before which their patterns
+    are. A number written in groups is one identifier.
+    """
+    passed, reach = 0, 0
+
+    def free(start: int, end: int) -> bool:  # asked from left to right
+        nonlocal passed, reach
+        while passed < len(spans) and spans[passed][0] < end:
+            reach = max(reach, spans[passed][1])
+            passed += 1
+        return reach <= start
+
     at, found = 0, _MARKED.search(text)
     while found:
         start = end = found.start()
@@ -72,9 +117,23 @@ def _other_identifiers(text: str, spans: list[tuple[int, int, str]]) -> Iterator
             end += 1
         word = text[start:end]
         inner = word.strip("\"'()[]{}<>,.;:!?#$%&*|")
-        if ("@" in inner or sum(c.isdigit() for c in inner) >= 5) and not any(a < end and start < b for a, b, _ in spans):
-            first = start + word.index(inner)
-            yield first, first + len(inner), ""
+        first = start + word.index(inner)
+        run = _GROUPS.match(text, first)
+        if word[:first - start].endswith("("):
+            bracket = _GROUPS.match(text, first - 1)
+            run = bracket if bracket and text.find(")", first) < bracket.end() - 1 else run  # more than "(12345)"
+        if run:
+            groups: list[tuple[int, int, int]] = []
+            for g in _GROUP.finditer(text, run.start(), run.end()):
+                if free(g.start(), g.end()):
+                    groups.append((g.start(), g.end(), _digits(g[0])))
+                else:
+                    yield from _numbers(groups)
+                    groups = []
+            yield from _numbers(groups)
+            end = run.end()
+        elif ("@" in inner or _digits(inner) >= 5) and free(start, end):
+            yield first, first + len(inner), first
         at, found = end, _MARKED.search(text, end)
 
 
@@ -95,8 +154,8 @@ def scanned(text: Column) -> Column:
             for t in texts:
                 t = t or ""
                 spans = base_spans(t) if _MARKED.search(t) else []
-                every = [*spans, *_other_identifiers(t, spans)]
-                out.append([{"start": a, "end": b, "kind": k, "form": t[a:b], "patterns": _before(t, a)} for a, b, k in every])
+                every = [(a, b, k, a) for a, b, k in spans] + [(a, b, "", lead) for a, b, lead in _other_identifiers(t, spans)]
+                out.append([{"start": a, "end": b, "kind": k, "form": t[a:b], "patterns": _before(t, lead)} for a, b, k, lead in every])
             yield pd.Series(out)
 
     return F.pandas_udf(scan, _SPANS)(text)
