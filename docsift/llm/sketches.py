@@ -14,8 +14,12 @@ from docsift.sources.tables import read_input
 TABLES, WIDTH = 3, 8
 #: Digests in one part of a text that is compared in parts, and how often a part's tables may double.
 PART, DOUBLINGS = 12, 12
-#: Paragraphs end with a line; long ones are cut after each sentence.
+#: Paragraphs end with a line or a sentence.
 _BREAK = r"(?<=\n)|(?<=[.!?] )"
+#: Those of more than LONG characters are cut further, after about one in CUT_WORDS words.
+LONG, CUT_WORDS = 200, 8
+#: Where words end; scripts without blanks are taken by character.
+_WORD_END = r"(?<=[\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -23,26 +27,40 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _cut(paragraph: Column) -> Column:
+    """The parts of a long paragraph, which end after words whose hash says so.
+
+    Cuts depend on the words alone, so stretches that two versions share are cut alike. A cut is
+    marked by two line ends, which no paragraph has.
+    """
+    marked = F.transform(F.split(paragraph, _WORD_END), lambda w: F.when(
+        (F.pmod(F.xxhash64(w), F.lit(CUT_WORDS)) == 0) & ~F.endswith(w, F.lit("\n")), F.concat(w, F.lit("\n\n"))).otherwise(w))
+    return F.split(F.array_join(marked, ""), r"(?<=\n\n)")
+
+
 def paragraph_digests(text: Column) -> Column:
     """64-bit digests of the different paragraphs of a text; a text without characters has none."""
-    pieces = F.filter(F.split(text, _BREAK), lambda p: p != "")
+    whole = F.transform(F.split(text, _BREAK), lambda p: F.when(F.char_length(p) > LONG, _cut(p)).otherwise(F.array(p)))
+    pieces = F.filter(F.flatten(whole), lambda p: p != "")
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 
-def _cell_of(digest: Column, cell: Column, width: Column) -> Column:
-    """Whether a digest belongs in a cell, cells being numbered through all tables."""
-    table = F.floor(cell / width).cast("int")
-    return F.pmod(F.call_function("shiftright", digest, table * 20), width) == F.pmod(cell, width)
+def _in_cell(items: Column, digest: Callable[[Column], Column], cell: Column, width: Column,
+             use: Callable[[Column], Column]) -> Column:
+    """``use`` of the items whose digest belongs in a cell, cells being numbered through all tables."""
+    place = F.struct((F.floor(cell / width).cast("int") * 20).alias("shift"), F.pmod(cell, width).alias("at"))
+    return _let(place, lambda p: use(F.filter(
+        items, lambda x: F.pmod(F.call_function("shiftright", digest(x), p["shift"]), width) == p["at"])))
 
 
 def sketch(digests: Column, width: Column | None = None) -> Column:
     """An invertible Bloom lookup table: for each cell the number of digests, their XOR, and a check XOR."""
     width = F.lit(WIDTH).cast("long") if width is None else width
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-    return F.transform(F.sequence(F.lit(0).cast("long"), width * TABLES - 1), lambda cell: F.aggregate(
-        F.filter(digests, lambda d: _cell_of(d, cell, width)), empty,
-        lambda sum_, d: F.struct((sum_["n"] + 1).alias("n"), sum_["key"].bitwiseXOR(d).alias("key"),
-                                 sum_["check"].bitwiseXOR(F.xxhash64(d)).alias("check"))))
+    return F.transform(F.sequence(F.lit(0).cast("long"), width * TABLES - 1), lambda cell: _in_cell(
+        digests, lambda d: d, cell, width, lambda inside: F.aggregate(inside, empty, lambda sum_, d: F.struct(
+            (sum_["n"] + 1).alias("n"), sum_["key"].bitwiseXOR(d).alias("key"),
+            sum_["check"].bitwiseXOR(F.xxhash64(d)).alias("check")))))
 
 
 def _minus(a: Column, b: Column) -> Column:
@@ -65,8 +83,8 @@ def peel(cells: Column, width: Column) -> Column:
 
     def step(state: Column, _: Column) -> Column:
         taken = _let(single(state["cells"]), lambda found: F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(found, lambda f: _cell_of(f["key"], i.cast("long"), width)), c, _minus)).alias("cells"),
+            F.transform(state["cells"], lambda c, i: _in_cell(
+                found, lambda f: f["key"], i.cast("long"), width, lambda inside: F.aggregate(inside, c, _minus))).alias("cells"),
             (state["left"] + count(found, 1)).alias("left"), (state["right"] + count(found, -1)).alias("right"),
             (F.size(found) == 0).alias("still")))
         return F.when(state["still"], state).otherwise(taken)
