@@ -57,7 +57,7 @@ def _level(nodes: DataFrame, fan_out: int) -> DataFrame:
     asked = (nodes.select("tree", "at", "n", F.explode(_siblings(fan_out)).alias("sibling"))
              .where(F.col("sibling") < F.col("n")))
     given = nodes.select("tree", F.col("at").alias("sibling"), "digest")
-    runs = (asked.join(given, ["tree", "sibling"]).groupBy("tree", "at", "n")
+    runs = (asked.join(given.hint("merge"), ["tree", "sibling"]).groupBy("tree", "at", "n")
             .agg(F.array_sort(F.collect_list(F.struct("sibling", "digest"))).alias("run")))
     return runs.select(
         "tree", "at", "n", _joined(F.filter("run", lambda s: s["sibling"] < F.col("at"))).alias("before"),
@@ -66,10 +66,11 @@ def _level(nodes: DataFrame, fan_out: int) -> DataFrame:
 
 
 def grow(spark: SparkSession, leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
-    """Trees over numbered leaves ``(tree, at, n, digest)``: ``(tree, at, proof)`` and ``(tree, root)``.
+    """Trees over numbered leaves ``(tree, at, n, digest)``: the leaves with their ``proof``, and ``(tree, root)``.
 
     Each level is written before the next one reads it. A tree that is down to one node is
-    done; the others go on, so their number of levels may differ.
+    done; the others go on, so their number of levels may differ. Proofs are then put together
+    from the top: every level adds its siblings to the proof of the run above it.
     """
     nodes, levels = leaves.select("tree", "at", "n", "digest"), []
     roots = nodes.where("n = 1").select("tree", F.col("digest").alias("root"))
@@ -83,18 +84,23 @@ def grow(spark: SparkSession, leaves: DataFrame, fan_out: int) -> tuple[DataFram
         roots = roots.unionByName(nodes.where("n = 1").select("tree", F.col("digest").alias("root")))
         most = -(-most // fan_out)
 
-    nothing = F.array().cast(PROOF)
-    proofs = None
+    above = None
     for level in reversed(levels):
-        own = level.select("tree", "at", F.array(F.struct("before", "after")).alias("own"))
-        if proofs is None:
-            proofs = own.withColumnRenamed("own", "proof")
-        else:
-            above = proofs.select("tree", F.col("at").alias("above"), "proof")
-            proofs = (own.withColumn("above", F.floor(F.col("at") / fan_out)).join(above, ["tree", "above"], "left")
-                      .select("tree", "at", F.concat("own", F.coalesce("proof", nothing)).alias("proof")))
-    single = leaves.where("n = 1").select("tree", "at", nothing.alias("proof"))
-    return (single if proofs is None else proofs.unionByName(single)), roots
+        rows = level.select("tree", "at", F.array(F.struct("before", "after")).alias("proof"))
+        if level is levels[0]:  # only the lowest level has the leaves' other columns; whole proofs then move no more
+            rows = leaves.join(rows.hint("merge"), ["tree", "at"], "left")
+        above = rows if above is None else _extended(rows, above, fan_out)
+    nothing = F.array().cast(PROOF)
+    proofs = leaves.withColumn("proof", nothing) if above is None else above
+    return proofs.withColumn("proof", F.coalesce("proof", nothing)), roots
+
+
+def _extended(rows: DataFrame, above: DataFrame, fan_out: int) -> DataFrame:
+    """Add the proof of the run's parent to each node's own; nodes without a parent keep theirs."""
+    parents = above.select("tree", F.col("at").alias("above"), F.col("proof").alias("rest"))
+    return (rows.withColumn("above", F.floor(F.col("at") / fan_out)).join(parents.hint("merge"), ["tree", "above"], "left")
+            .withColumn("proof", F.when(F.col("rest").isNull(), F.col("proof")).otherwise(F.concat("proof", "rest")))
+            .drop("above", "rest"))
 
 
 def manifest(spark: SparkSession, docs: DataFrame, fields: tuple[str, ...] = ("doc_id", "source", "lang", "n_chars", "text"),
@@ -109,7 +115,8 @@ def manifest(spark: SparkSession, docs: DataFrame, fields: tuple[str, ...] = ("d
     Null ids and null parts come first and are values like any other. Rows with one id are
     ordered by their leaf; rows that repeat have a leaf each. Columns outside ``fields`` are not
     read. An empty table has an empty manifest. Texts are read once, and no group of rows is
-    larger than ``fan_out``, whatever share of the table one part holds.
+    larger than ``fan_out``, whatever share of the table one part holds. Joins between nodes are
+    always shuffled, so the plan is the same for small and large tables.
     """
     carried = (F.lit(None).cast("string") if carry is None else carry).alias("carried")
     part = F.col(part_col)
@@ -125,9 +132,9 @@ def manifest(spark: SparkSession, docs: DataFrame, fields: tuple[str, ...] = ("d
                     "all", ["name"]).withColumnRenamed("all", "tree")
     tops = written(spark, tops, "merkle-parts")
     upper, root = grow(spark, tops, fan_out)
-    parts = (tops.join(upper, ["tree", "at"]).join(root, "tree")
+    parts = (upper.join(root, "tree")
              .select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), "root", F.col("proof").alias("upper")))
-    return (placed.join(proofs, ["tree", "at"]).join(parts, "tree")
+    return (proofs.join(parts, "tree")
             .select("id", "part", F.col("digest").alias("leaf"), "subroot", "root",
                     F.concat("proof", "upper").alias("proof"), "carried"))
 

@@ -45,61 +45,91 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 
-def _in_cell(items: Column, digest: Callable[[Column], Column], cell: Column, width: Column,
-             use: Callable[[Column], Column]) -> Column:
-    """``use`` of the items whose digest belongs in a cell, cells being numbered through all tables."""
-    place = F.struct((F.floor(cell / width).cast("int") * 20).alias("shift"), F.pmod(cell, width).alias("at"))
-    return _let(place, lambda p: use(F.filter(
-        items, lambda x: F.pmod(F.call_function("shiftright", digest(x), p["shift"]), width) == p["at"])))
+def _placed(digests: Column, width: Column, sign: int = 1) -> Column:
+    """Digests with their check and their place in each table, worked out once for all cells."""
+    return F.transform(digests, lambda d: F.struct(
+        F.lit(sign).alias("n"), d.alias("key"), F.xxhash64(d).alias("check"),
+        *[F.pmod(F.shiftright(d, 20 * t), width).alias(f"at{t}") for t in range(TABLES)]))
 
 
-def sketch(digests: Column, width: Column | None = None) -> Column:
-    """An invertible Bloom lookup table: for each cell the number of digests, their XOR, and a check XOR."""
-    width = F.lit(WIDTH).cast("long") if width is None else width
+def _added(cell: Column, items: Column, table: int, place: Column, sign: int = 1) -> Column:
+    """A cell of a table after adding (with ``sign`` -1: taking out) the placed ``items`` that belong in it."""
+    return F.aggregate(items, cell, lambda sum_, x: F.when(x[f"at{table}"] == place, F.struct(
+        (sum_["n"] + x["n"] * sign).alias("n"), sum_["key"].bitwiseXOR(x["key"]).alias("key"),
+        sum_["check"].bitwiseXOR(x["check"]).alias("check"))).otherwise(sum_))
+
+
+def _tables(items: Column, width: Column) -> Column:
+    """An invertible Bloom lookup table: for each cell the number of digests, their XOR, and a check XOR.
+
+    It has ``TABLES`` parts ``t0``, ``t1``, ... of ``width`` cells, and every digest is in one cell of each.
+    """
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
-    return F.transform(F.sequence(F.lit(0).cast("long"), width * TABLES - 1), lambda cell: _in_cell(
-        digests, lambda d: d, cell, width, lambda inside: F.aggregate(inside, empty, lambda sum_, d: F.struct(
-            (sum_["n"] + 1).alias("n"), sum_["key"].bitwiseXOR(d).alias("key"),
-            sum_["check"].bitwiseXOR(F.xxhash64(d)).alias("check")))))
 
+    def table(t: int) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), width - 1), lambda place: _added(empty, items, t, place))
+
+    return F.struct(*[table(t).alias(f"t{t}") for t in range(TABLES)])
+
+
+def _cells(tables: Column) -> Column:
+    return F.concat(*[tables[f"t{t}"] for t in range(TABLES)])
 
-def _minus(a: Column, b: Column) -> Column:
-    return F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"),
-                    a["check"].bitwiseXOR(b["check"]).alias("check"))
 
+def sketch(digests: Column) -> Column:
+    """The fingerprint of a set of digests, with ``WIDTH`` cells in a table."""
+    width = F.lit(WIDTH).cast("long")
+    return _let(_placed(digests, width), lambda items: _tables(items, width))
 
-def peel(cells: Column, width: Column) -> Column:
+
+def _difference(a: Column, b: Column) -> Column:
+    """One sketch less another: digests that both have cancel out."""
+    return F.struct(*[F.zip_with(a[f"t{t}"], b[f"t{t}"], lambda x, y: F.struct(
+        (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"),
+        x["check"].bitwiseXOR(y["check"]).alias("check"))).alias(f"t{t}") for t in range(TABLES)])
+
+
+def peel(tables: Column, width: Column) -> Column:
     """Read the digests out of a difference of sketches: ``struct<left, right, done>``.
 
     A cell with a single digest shows it. Taking it out of its other cells uncovers further
     ones. ``left`` and ``right`` count the digests that only the first or the second sketch
     had; ``done`` tells whether all cells came out empty.
     """
-    def single(all_cells: Column) -> Column:
-        return F.array_distinct(F.filter(all_cells, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"])))
+    def single(cells: Column) -> Column:
+        pure = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
+        return F.array_distinct(pure)
 
-    def count(found: Column, sign: int) -> Column:
-        return F.size(F.filter(found, lambda c: c["n"] == sign))
+    def taken(state: Column, found: Column) -> Column:
+        items = F.transform(found, lambda c: F.struct(
+            c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"),
+            *[F.pmod(F.shiftright(c["key"], 20 * t), width).alias(f"at{t}") for t in range(TABLES)]))
+        ones = F.size(F.filter(found, lambda c: c["n"] == 1))
+
+        def without(x: Column, t: int) -> Column:
+            return F.transform(state["tables"][f"t{t}"], lambda c, i: _added(c, x, t, i.cast("long"), -1))
+
+        return _let(items, lambda x: F.struct(
+            F.struct(*[without(x, t).alias(f"t{t}") for t in range(TABLES)]).alias("tables"),
+            (state["left"] + ones).alias("left"), (state["right"] + F.size(found) - ones).alias("right"), F.lit(False).alias("still")))
 
     def step(state: Column, _: Column) -> Column:
-        taken = _let(single(state["cells"]), lambda found: F.struct(
-            F.transform(state["cells"], lambda c, i: _in_cell(
-                found, lambda f: f["key"], i.cast("long"), width, lambda inside: F.aggregate(inside, c, _minus))).alias("cells"),
-            (state["left"] + count(found, 1)).alias("left"), (state["right"] + count(found, -1)).alias("right"),
-            (F.size(found) == 0).alias("still")))
-        return F.when(state["still"], state).otherwise(taken)
-
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(False).alias("still"))
+        stopped = F.struct(state["tables"].alias("tables"), state["left"].alias("left"), state["right"].alias("right"),
+                           F.lit(True).alias("still"))
+        return F.when(state["still"], state).otherwise(_let(single(_cells(state["tables"])), lambda found: F.when(
+            F.size(found) == 0, stopped).otherwise(taken(state, found))))
+
+    start = F.struct(tables.alias("tables"), F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(False).alias("still"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(24)), start, step, lambda s: F.struct(
         s["left"].alias("left"), s["right"].alias("right"),
-        (~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))).alias("done")))
+        (~F.exists(_cells(s["tables"]), lambda c: (c["n"] != 0) | (c["key"] != 0))).alias("done")))
 
 
 def _compare_part(a: Column, b: Column) -> Column:
     """The difference of two small sets of digests, with tables twice as wide after each failure."""
     def attempt(state: Column, doubling: Column) -> Column:
         width = F.call_function("shiftleft", F.lit(WIDTH).cast("long"), doubling)
-        larger = _let(width, lambda w: peel(F.zip_with(sketch(a, w), sketch(b, w), _minus), w))
+        larger = _let(width, lambda w: _let(F.concat(_placed(a, w), _placed(b, w, -1)), lambda items: peel(_tables(items, w), w)))
         return F.when(state["done"], state).otherwise(larger)
 
     start = F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(False).alias("done"))
@@ -139,15 +169,15 @@ def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column
     texts are compared again with more cells. 1 for texts without any difference, 0 without
     any common paragraph.
     """
-    first = peel(F.zip_with(sketch_a, sketch_b, _minus), F.lit(WIDTH).cast("long"))
+    first = peel(_difference(sketch_a, sketch_b), F.lit(WIDTH).cast("long"))
     found = _let(first, lambda r: F.when(r["done"], r).otherwise(_compare_in_parts(a, b)))
     most = F.greatest(F.size(a), F.size(b))
     return F.when(most == 0, F.lit(1.0)).otherwise(_let(found, lambda r: (F.size(a) - r["left"]) / most))
 
 
-def as_text(cells: Column) -> Column:
+def as_text(tables: Column) -> Column:
     """A sketch as hexadecimal text: count, key and check of each cell."""
-    return F.lower(F.array_join(F.transform(cells, lambda c: F.concat_ws(
+    return F.lower(F.array_join(F.transform(_cells(tables), lambda c: F.concat_ws(
         ".", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))), "-"))
 
 
