@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsift.models import DEFAULT_CHAT, DEFAULT_EMBEDDER, chat_models, get_chat_model
-from docsift.operators.inference import call_with_retries
+from docsift.operators.inference import call_with_retries, completion_udf
 from docsift.operators.prompts import normalise_reply, strip_ws
 
 SENTIMENTS = ["positive", "neutral", "negative"]
@@ -288,6 +288,42 @@ def _sql_udf(model: str, kind: str):
     return F.pandas_udf(run, T.StringType()).asNondeterministic()
 
 
+def sql_text(value: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_typed(spark: SparkSession, name: str, result_type: str, model: str = DEFAULT_CHAT,
+                   response_schema: dict | None = None) -> None:
+    """Make ``name(request)`` a SQL function that asks ``model`` and returns a ``result_type``.
+
+    Replies may be in a code fence; the fields of one that is no JSON object of that type are
+    null. ``<name>_reply(request)`` returns the reply as it came, and ``<name>_parse(reply)`` reads one.
+    ``response_schema`` is sent with each request, for models that can be held to one.
+    """
+    spark.udf.register(f"{name}_complete", completion_udf(model, max_tokens=256, on_error="raise", response_schema=response_schema))
+    functions = {
+        f"{name}_reply(request STRING) RETURNS STRING":
+            f"{name}_complete(CASE WHEN request IS NOT NULL THEN array(named_struct('role', 'user', 'content', request)) END).reply",
+        f"{name}_parse(reply STRING) RETURNS {result_type}":
+            f"from_json(regexp_replace(regexp_replace(trim(reply), '^```[^\n]*\n', ''), '\n?```$', ''), {sql_text(result_type)})",
+        f"{name}(request STRING) RETURNS {result_type}": f"{name}_parse({name}_reply(request))",
+    }
+    for head, body in functions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {head} RETURN {body}")
+
+
+def register_prompt(spark: SparkSession, name: str, arguments: str, template: str, returns: str, ask: str) -> None:
+    """Make a prompt a SQL function: ``name(arguments)`` fills ``template`` and hands it to the function ``ask``.
+
+    Slots of the template are names of arguments. A null argument gives null, without a request.
+    """
+    from docsift.operators.prompts import template_parts
+
+    filled = ", ".join(sql_text(part) if kind == "text" else f"CAST({part} AS STRING)" for kind, part in template_parts(template))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS {returns} RETURN {ask}(concat({filled}))")
+
+
 def register(spark: SparkSession, default_model: str = DEFAULT_CHAT) -> None:
     """Register the functions for Spark SQL in this session.
 

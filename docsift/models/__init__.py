@@ -111,6 +111,18 @@ LABEL_KEYWORDS = {
     "service": ["service", "support", "answered", "email", "phone", "call", "line"],
 }
 
+# Words that the offline chat stand-in can translate, by language code.
+TRANSLATIONS = {
+    "fr": {"the": "le", "a": "un", "is": "est", "was": "était", "and": "et", "not": "pas", "with": "avec", "for": "pour",
+           "i": "je", "it": "ce", "my": "mon", "this": "ce", "of": "de", "in": "en", "bread": "pain", "soup": "soupe",
+           "coffee": "café", "cookies": "biscuits", "rice": "riz", "month": "mois", "days": "jours", "price": "prix",
+           "delivery": "livraison", "customer": "client", "breakfast": "petit-déjeuner", "again": "encore", "good": "bon"},
+    "de": {"the": "das", "a": "ein", "is": "ist", "was": "war", "and": "und", "not": "nicht", "with": "mit", "for": "für",
+           "i": "ich", "it": "es", "my": "mein", "this": "dieses", "of": "von", "in": "in", "bread": "Brot", "soup": "Suppe",
+           "coffee": "Kaffee", "cookies": "Kekse", "rice": "Reis", "month": "Monat", "days": "Tage", "price": "Preis",
+           "delivery": "Lieferung", "customer": "Kunde", "breakfast": "Frühstück", "again": "wieder", "good": "gut"},
+}
+
 _CHOICE_PATTERNS = [
     re.compile(r"labels: (?P<labels>[^.\n]+)\.", re.IGNORECASE),
     re.compile(r"(?P<labels>positive, neutral,? or negative)", re.IGNORECASE),
@@ -128,6 +140,7 @@ class StandInChat:
       best one, ties going to the order the labels were given in.
     * Asked for true or false, it answers ``true`` when delivery keywords appear.
     * Told to say "I do not know" when unsure, it says so: it knows nothing.
+    * Asked to translate, it replaces the words of :data:`TRANSLATIONS` and leaves the others.
     * Asked to correct grammar, it applies spacing and capitalisation rules; asked for a
       summary of at most n words, it returns the text's first n words.
     * Otherwise it answers with the first words of the last user message, prefixed by a
@@ -159,6 +172,9 @@ class StandInChat:
             return _best_label(shown, subject)
         if "true or false" in user.lower():
             return "true" if set(subject) & set(LABEL_KEYWORDS["delivery"]) else "false"
+        wanted = re.match(r"Translate the text into the language with code (\w+)", user)
+        if wanted and found:
+            return _translated(found.group("subject"), TRANSLATIONS.get(wanted.group(1).lower(), {}))
         if user.startswith("Correct the grammar") and found:
             return _tidy(found.group("subject"))
         words_wanted = re.search(r"in at most (\d+) words", user)
@@ -171,6 +187,15 @@ class StandInChat:
         return f"[{digest[:8]}] " + " ".join(words[:limit])
 
 
+def _translated(text: str, known: dict[str, str]) -> str:
+    """The text with known words replaced; a capital at the start of a word stays one."""
+    def word(found: re.Match) -> str:
+        new = known.get(found[0].lower(), found[0])
+        return new[:1].upper() + new[1:] if found[0][:1].isupper() else new
+
+    return TERM_RE.sub(word, text)
+
+
 def _tidy(text: str) -> str:
     """Spacing and capitalisation rules: one space between words, capital sentence starts,
     a final full stop."""
@@ -193,7 +218,9 @@ def _fake_value(schema, digest: str, request: dict):
     """A JSON value of the given simple schema, derived from a digest.
 
     ``schema`` is ``{"type": "array", "items": ..., "count": n, "start": i}`` or
-    ``{"type": "object", "properties": {name: spec}}`` or a scalar spec
+    ``{"type": "object", "properties": {name: spec}}`` or a scalar spec. Three kinds of scalar come from
+    the text in the request: ``label`` (the option whose keywords occur most), ``found`` (what a
+    pattern finds) and ``opening`` (its first words). Other scalars are
     ``{"type": "string"|"integer"|"date", ...}``.
     """
     kind = schema.get("type")
@@ -211,6 +238,17 @@ def _fake_value(schema, digest: str, request: dict):
     value = int(digest[:12], 16)
     if kind == "sequence":
         return int(request.get("_index", 1))
+    if kind in ("label", "found", "opening"):
+        user = next((m["content"] for m in reversed(request["messages"]) if m.get("role") == "user"), "")
+        about = _SUBJECT.match(user)
+        text = about.group("subject") if about else user
+        if kind == "label":  # options by the keywords that speak for them
+            best = _best_label(list(schema["options"]), terms(text))
+            return schema["options"][best]
+        if kind == "found":
+            hit = re.search(schema["pattern"], text)
+            return hit.group(1) if hit else None
+        return " ".join(text.split()[: schema.get("words", 12)])
     if kind == "integer":
         lo, hi = schema.get("min", 0), schema.get("max", 1000)
         return lo + value % (hi - lo + 1)

@@ -19,12 +19,14 @@ within a small margin of the k-th score, so rounding cannot drop a true member.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +39,45 @@ DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
 TILE_QUERIES, TILE_ROWS = 1024, 4096
 
 
+@dataclass(frozen=True)
+class Condition:
+    """A metadata condition that every query states with a value of its own.
+
+    A row may be a hit only if ``<column of the index> <test> <column of the queries>`` holds; ``test``
+    is ``==``, ``<=`` or ``>=``, or ``in`` with an array of allowed values. A null on either side
+    never matches.
+    """
+
+    column: str
+    test: str
+    value: str
+
+    def bound(self, values: DataFrame) -> Column | None:
+        """A filter that holds for every row any query may get, for the index scan to skip files by."""
+        if self.test == "in":
+            return None
+        low, high = values.agg(F.min(self.value), F.max(self.value)).first()
+        if low is None:
+            return F.lit(False)
+        return {"<=": F.col(self.column) <= high, ">=": F.col(self.column) >= low,
+                "==": F.col(self.column).between(low, high)}[self.test]
+
+    def allowed(self, asked: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each query and row whether the condition holds."""
+        if self.test == "in":
+            return np.stack([np.isin(rows, [] if a is None else list(a)) for a in asked]) & _known(rows)[None, :]
+        both = _known(asked)[:, None] & _known(rows)[None, :]
+        if rows.dtype == object or asked.dtype == object:  # texts: nulls can't be compared
+            filler = next((v for v in [*asked, *rows] if v is not None), "")
+            asked, rows = (np.array([filler if v is None else v for v in x], dtype=object) for x in (asked, rows))
+        test = {"<=": operator.ge, ">=": operator.le, "==": operator.eq}[self.test]
+        return test(asked[:, None], rows[None, :]).astype(bool) & both
+
+
+def _known(values: np.ndarray) -> np.ndarray:
+    return ~pd.isna(pd.Series(values)).to_numpy()
+
+
 def _matrix(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of a list<float> Arrow column as a float64 matrix, plus a validity mask.
 
@@ -67,7 +108,8 @@ def _matrix(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
 class _TopK:
     """Running partial top-k of one task for a fixed block of queries."""
 
-    def __init__(self, qids: np.ndarray, qmat: np.ndarray, k: int, excludes: dict[int, np.ndarray]):
+    def __init__(self, qids: np.ndarray, qmat: np.ndarray, k: int, excludes: dict[int, np.ndarray],
+                 conditions: list[tuple[Condition, np.ndarray]] = ()):
         norms = np.linalg.norm(qmat, axis=1)
         self.ok = norms > 0
         self.qids = qids
@@ -75,8 +117,10 @@ class _TopK:
         self.k = k
         self.floor = np.full(len(qids), -np.inf)
         self.excludes = excludes
+        self.conditions = conditions
 
-    def hits(self, mat: np.ndarray, valid: np.ndarray, ties: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def hits(self, mat: np.ndarray, valid: np.ndarray, ties: list[np.ndarray],
+             metadata: list[np.ndarray] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query row, index row, score) worth keeping, from score blocks of bounded size.
 
         However many queries and index rows meet in a task, only ``TILE_QUERIES`` by
@@ -89,10 +133,20 @@ class _TopK:
             keys = [t[rows] for t in ties]
             for first in range(0, len(self.qids), TILE_QUERIES):
                 asked = slice(first, first + TILE_QUERIES)
-                s = self.scores(mat[rows], valid[rows], keys[0], asked)
+                allowed = None
+                for (condition, values), column in zip(self.conditions, metadata):
+                    holds = condition.allowed(values[asked], column[rows])
+                    allowed = holds if allowed is None else allowed & holds
+                usable = valid[rows] if allowed is None else valid[rows] & allowed.any(axis=0)
+                if not usable.any():
+                    continue  # nothing here that any of these queries may get
+                s = self.scores(mat[rows], usable, keys[0], asked)
+                if allowed is not None:
+                    s[~allowed] = -np.inf
                 q, r = self.candidates(s, keys, asked)
                 found.append((q + first, r + at, s[q, r]))
-        return tuple(np.concatenate(part) for part in zip(*found))
+        none = np.empty(0, dtype=np.int64)
+        return tuple(np.concatenate(part) for part in zip(*found)) if found else (none, none, none.astype(float))
 
     def scores(self, mat: np.ndarray, valid: np.ndarray, keys: np.ndarray | None, asked: slice = slice(None)):
         norms = np.linalg.norm(mat, axis=1)
@@ -185,13 +239,14 @@ def _rank(candidates: DataFrame, query_id: str, k: int, tie_cols: list[str]) ->
 def search_top_k(queries: DataFrame, index: DataFrame, *, k: int, query_id: str = "query_id",
                  query_vector: str = "query_vector", key: str | list[str] = "id",
                  vector: str = "embedding", carry: list[str] | None = None,
-                 exclude: str | None = None, strategy: str = "auto",
+                 exclude: str | None = None, conditions: list[Condition] | None = None, strategy: str = "auto",
                  broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
                  block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """The ``k`` most similar index rows per query.
 
     ``queries`` holds ``query_id`` and ``query_vector`` (and, with ``exclude``, an array of
-    index keys that query must not receive; the filter applies before ranking). ``index``
+    index keys that query must not receive) and the values of the ``conditions`` on metadata.
+    All filters apply before ranking, so a query gets ``k`` rows if it may see that many. ``index``
     holds the key column(s), ``vector`` and any ``carry`` columns returned with each hit.
     Rows whose vector is null, of another dimension or all zeros are never ranked.
 
@@ -203,51 +258,57 @@ def search_top_k(queries: DataFrame, index: DataFrame, *, k: int, query_id: str
     carry_cols = list(dict.fromkeys([*keys, *(carry or [])]))
     if exclude is not None and len(keys) != 1:
         raise ValueError("exclusion lists need a single key column")
-    qcols = [query_id, query_vector] + ([exclude] if exclude else [])
-    q = queries.select(*qcols)
-    stats = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(query_vector)).alias("dim")).first()
+    conditions = conditions or []
+    lists = [*([exclude] if exclude else []), *[c.value for c in conditions if c.test == "in"]]
+    q = queries.select(*dict.fromkeys([query_id, query_vector, *lists, *[c.value for c in conditions]]))
+    listed = sum((F.coalesce(F.sum(F.greatest(F.size(c), F.lit(0))), F.lit(0)) for c in lists), F.lit(0))
+    stats = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(query_vector)).alias("dim"), listed.alias("listed")).first()
     n_queries, dim = int(stats["n"]), int(stats["dim"] or 0)
     schema = _result_schema(index, query_id, queries.schema[query_id].dataType, carry_cols)
     if n_queries == 0 or dim <= 0:
         return _rank(index.sparkSession.createDataFrame([], schema), query_id, k, keys)
-    q_bytes = n_queries * dim * 8
+    q_bytes = (n_queries * dim + int(stats["listed"])) * 8
     if strategy == "auto":
         strategy = "broadcast" if q_bytes <= broadcast_limit_bytes else "blocked"
-    idx = index.select(*carry_cols, vector)
+    idx = index.select(*dict.fromkeys([*carry_cols, *[c.column for c in conditions], vector]))
+    for bound in [c.bound(q) for c in conditions]:
+        idx = idx if bound is None else idx.where(bound)
     if strategy == "broadcast":
         if q_bytes > broadcast_limit_bytes:
             raise ValueError(f"query block of {q_bytes} bytes exceeds broadcast_limit_bytes")
-        cands = _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema)
+        cands = _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema,
+                                      conditions)
     elif strategy == "blocked":
         cands = _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim,
-                                    schema, n_queries, block_bytes)
+                                    schema, n_queries, block_bytes, conditions)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     return _rank(cands, query_id, k, keys).select(query_id, "rank", *carry_cols, "score")
 
 
-def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema):
+def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema, conditions):
     spark = idx.sparkSession
     table = q.toArrow()
     qids = np.asarray(table.column(query_id).to_numpy(zero_copy_only=False))
     qmat, qvalid = _matrix(table.column(query_vector), dim)
     qmat[~qvalid] = 0.0
     excl = table.column(exclude).to_pylist() if exclude else []
-    shared = spark.sparkContext.broadcast((qids, qmat, excl))
+    stated = [(c, table.column(c.value).to_pandas().to_numpy()) for c in conditions]
+    shared = spark.sparkContext.broadcast((qids, qmat, excl, stated))
     key0 = keys[0]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bq_ids, bq_mat, bq_excl = shared.value
+        bq_ids, bq_mat, bq_excl, bq_stated = shared.value
         top: _TopK | None = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             if top is None:
                 key_type = batch.column(key0).type.to_pandas_dtype()
-                top = _TopK(bq_ids, bq_mat, k, _excludes(bq_excl, key_type))
+                top = _TopK(bq_ids, bq_mat, k, _excludes(bq_excl, key_type), bq_stated)
             mat, valid = _matrix(batch.column(vector), dim)
             ties = [np.asarray(batch.column(k_).to_numpy(zero_copy_only=False)) for k_ in keys]
-            rows, cols, scores = top.hits(mat, valid, ties)
+            rows, cols, scores = top.hits(mat, valid, ties, [batch.column(c.column).to_pandas().to_numpy() for c in conditions])
             if len(rows):
                 yield _emit(bq_ids, rows, cols, scores, batch, carry_cols, schema, query_id)
 
@@ -255,7 +316,7 @@ def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carr
 
 
 def _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema,
-                        n_queries, block_bytes):
+                        n_queries, block_bytes, conditions):
     n_index = idx.count()
     q_blocks = max(1, math.ceil(n_queries * dim * 8 / block_bytes))
     i_blocks = max(1, math.ceil(n_index * dim * 8 / block_bytes))
@@ -272,9 +333,11 @@ def _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_
         qmat, qvalid = _matrix(vector_column(qpdf[query_vector]), dim)
         qmat[~qvalid] = 0.0
         excl = qpdf[exclude].tolist() if exclude else []
-        top = _TopK(qids, qmat, k, _excludes(excl, ipdf[key0].to_numpy().dtype))
+        top = _TopK(qids, qmat, k, _excludes(excl, ipdf[key0].to_numpy().dtype),
+                    [(c, qpdf[c.value].to_numpy()) for c in conditions])
         mat, valid = _matrix(vector_column(ipdf[vector]), dim)
-        rows, cols, scores = top.hits(mat, valid, [ipdf[k_].to_numpy() for k_ in keys])
+        rows, cols, scores = top.hits(mat, valid, [ipdf[k_].to_numpy() for k_ in keys],
+                                      [ipdf[c.column].to_numpy() for c in conditions])
         out = {query_id: qids[rows]}
         for c in carry_cols:
             out[c] = ipdf[c].to_numpy()[cols]

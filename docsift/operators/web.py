@@ -73,6 +73,11 @@ def _hrefs_udf():
     return F.pandas_udf(run, T.ArrayType(T.StringType()))
 
 
+def hrefs(html: Column) -> Column:
+    """All non-empty ``href`` values of a page's anchors; none for a null page."""
+    return _hrefs_udf()(html)
+
+
 def extract_anchors(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
     """One row per anchor with a non-empty ``href``: ``keep`` columns, ``pos`` and ``href``."""
     exploded = pages.select(*keep, F.posexplode(_hrefs_udf()(F.col(html_col))).alias("pos", "href"))
@@ -109,6 +114,8 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
     if base is None or href is None:
         return None
     scheme, authority, path, query, fragment = _URL_PARTS.fullmatch(href.strip()).groups()
+    # Addresses and scripts have no folders; an empty path takes the page's path as it is.
+    as_given = (scheme or "").lower() in ("mailto", "javascript") or not (scheme or authority or path)
     if scheme is None:
         scheme, host_part, folder, base_query, _ = _URL_PARTS.fullmatch(base).groups()
         if authority is None:
@@ -119,7 +126,7 @@ def resolve_url(base: str | None, href: str | None) -> str | None:
                 path = (folder[:folder.rfind("/") + 1] or ("/" if authority is not None else "")) + path
     out = "" if scheme is None else f"{scheme}:"
     out += "" if authority is None else f"//{authority}"
-    out += _without_dots(path) + ("" if query is None else f"?{query}")
+    out += (path if as_given else _without_dots(path)) + ("" if query is None else f"?{query}")
     return out + ("" if fragment is None else f"#{fragment}")
 
 
@@ -171,6 +178,18 @@ def pdf_link(target: Column) -> Column:
 # --------------------------------------------------------------------------- transports
 
 
+def by_host(urls: DataFrame, url_col: str, tasks: int | None = None, tasks_per_host: int = 4) -> DataFrame:
+    """``urls`` with those of one host together, in at most ``tasks_per_host`` tasks.
+
+    So a host that holds most of the URLs neither stalls one task nor gets every task's
+    requests at once.
+    """
+    n = tasks or urls.sparkSession.sparkContext.defaultParallelism
+    h = host(F.col(url_col))
+    spread = F.pmod(F.xxhash64(F.col(url_col)), F.lit(tasks_per_host))
+    return urls.repartition(n, h, spread).sortWithinPartitions(h)
+
+
 class RecordedTransport:
     """Replays a fetch log ``(fetch_id, url, fetched_at, status, content_type, body, error)``.
 
@@ -187,6 +206,7 @@ class RecordedTransport:
         """``urls`` plus a ``response`` struct (null when the URL was never answered)."""
         from docsift.operators.joins import small_side
 
+        urls = by_host(urls, url_col)
         wanted = urls.select(F.col(url_col).alias("url")).distinct()
         narrow = self.log.select("url", "fetched_at", "fetch_id").join(wanted, "url", "left_semi")
         winners = narrow.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
@@ -206,14 +226,8 @@ class HttpTransport:
         self.tasks_per_host = tasks_per_host
 
     def fetch(self, urls: DataFrame, url_col: str = "url") -> DataFrame:
-        """Responses for ``urls``; each host's URLs are spread over at most ``tasks_per_host``
-        tasks, so a host holding most of the URLs neither stalls one task nor gets every
-        task's requests at once."""
+        """Responses for ``urls``, requested host by host (see :func:`by_host`)."""
         timeout, agent = self.timeout, self.user_agent
-        n = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
-        h = host(F.col(url_col))
-        spread = F.pmod(F.xxhash64(F.col(url_col)), F.lit(self.tasks_per_host))
-        by_host = urls.repartition(n, h, spread).sortWithinPartitions(h)
         out_schema = T.StructType(list(urls.schema.fields) + [T.StructField("response", RESPONSE)])
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,7 +246,7 @@ class HttpTransport:
                         responses.append({"status": None, "content_type": None, "body": None, "error": str(exc)})
                 yield pdf.assign(response=responses)
 
-        return by_host.mapInPandas(run, out_schema)
+        return by_host(urls, url_col, self.tasks, self.tasks_per_host).mapInPandas(run, out_schema)
 
 
 def html_pages(responses: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from docsift.operators.inference import complete_prompts
 from docsift.operators.prompts import abstained, render
 from docsift.plans.reviews import current_reviews, template
 from docsift.operators.index import VectorIndex
-from docsift.plans.search import reranked_context, vector_search
+from docsift.plans.search import build_text_index, reranked_context, reranked_hits, vector_search
 from docsift.session import new_work_dir
 from docsift.sources.tables import VersionedTable, read_input
 
@@ -77,7 +77,7 @@ def chat_complete(spark: SparkSession, tables: str) -> DataFrame:
     kept = saved(spark, "chat-complete", answered.select(
         "query_id", F.col("_messages").alias("messages"), F.lit(0.1).alias("temperature"),
         F.lit(250).alias("max_tokens"), "reply", "error"))
-    return kept.select("query_id", "messages", "temperature", "max_tokens", "reply")
+    return kept.select("query_id", "messages", "temperature", "max_tokens", "reply", "error")
 
 
 def chat_with_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -143,25 +143,35 @@ def assemble_context(spark: SparkSession, tables: str) -> DataFrame:
         F.size("_p").cast("int").alias("n_passages"))
 
 
-def rag_answer_questions(spark: SparkSession, tables: str, index: VectorIndex | None = None) -> DataFrame:
-    """Retrieve ten chunks per question, rerank to two, prompt with them and generate an answer.
+CONTEXT = "array<struct<page_content:string,source:string>>"
 
-    ``index`` is a published text index; without one, it is built from the chunk table.
+
+def with_context(spark: SparkSession, questions: DataFrame, index: VectorIndex, wording: str) -> DataFrame:
+    """``query_id, input, context, prompt``: each question with its two best passages of ten retrieved.
+
+    A null question has an empty context and no prompt; a question without hits an empty context.
     """
-    t = template(spark, tables, "rag_answer")
-    ranked = reranked_context(spark, tables, index=index)
+    ranked = reranked_hits(spark, questions, index)
     passages = ranked.groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", F.col("content").alias("page_content"),
                                              F.col("pdf_name").alias("source")))).alias("_p"))
-    questions = read_input(spark, tables, "questions").select("query_id", "input")
-    rows = questions.join(passages, "query_id", "left").select(
+    rows = questions.select("query_id", "input").join(passages, "query_id", "left").select(
         "query_id", "input",
-        F.when(F.col("input").isNull() | F.col("_p").isNull(),
-               F.array().cast("array<struct<page_content:string,source:string>>"))
+        F.when(F.col("input").isNull() | F.col("_p").isNull(), F.array().cast(CONTEXT))
         .otherwise(F.transform("_p", lambda p: F.struct(p["page_content"].alias("page_content"),
                                                        p["source"].alias("source")))).alias("context"))
     text = F.array_join(F.transform("context", lambda p: p["page_content"]), "\n\n")
-    rows = rows.withColumn("prompt", render(t["template"], {"context": text, "input": F.col("input")}))
+    return rows.withColumn("prompt", render(wording, {"context": text, "input": F.col("input")}))
+
+
+def rag_answer_questions(spark: SparkSession, tables: str, index: VectorIndex | None = None) -> DataFrame:
+    """Retrieve ten chunks per question, rerank to two, prompt with them and generate an answer.
+
+    ``index`` is a published text index; without one, it is built from the chunk table.
+    """
+    t = template(spark, tables, "rag_answer")
+    index = index or build_text_index(spark, read_input(spark, tables, "chunk_vectors"))
+    rows = with_context(spark, read_input(spark, tables, "questions"), index, t["template"])
     answered = ask(rows, "prompt", t["system_prompt"], out_col="answer", max_tokens=300)
     return saved(spark, "rag-answers", answered.select("query_id", "input", "context", "prompt", "answer"))
 

@@ -106,9 +106,61 @@ def template(spark: SparkSession, tables: str, name: str) -> dict:
     return load_template(read_input(spark, tables, "prompt_templates"), name)
 
 
+# --------------------------------------------------------------------------- a live model
+
+#: What an annotation reply must hold. ``keywords`` and ``pattern`` tell the offline model where to look.
+ANNOTATION_REPLY = {"type": "object", "properties": {
+    "product_name": {"type": "found", "pattern": r"\bThe ((?:\S+ ){0,5}?\S+) (?=(?:is|was|has|costs|arrived|tasted|goes|made|broke)\b)"},
+    "entity_sentiment": {"type": "label", "options": {"positive": "POSITIVE", "neutral": "NEUTRAL", "negative": "NEGATIVE"}},
+    "followup": {"type": "label", "options": {"positive": "N", "negative": "Y"}},
+    "followup_reason": {"type": "opening", "words": 12}}}
+
+
+def register_review_functions(spark: SparkSession, annotate_wording: str, response_wording: str) -> None:
+    """Two SQL functions for reviews, worded by templates.
+
+    ``annotate_review(review)`` returns product, sentiment, follow-up flag and reason as a record;
+    ``generate_response(firstname, lastname, order_count, product_name, followup_reason)`` drafts a message.
+    """
+    ai.register(spark)
+    ai.register_typed(spark, "ask_annotation", ANNOTATION.simpleString(), response_schema=ANNOTATION_REPLY)
+    ai.register_prompt(spark, "annotate_review", "review STRING", annotate_wording, ANNOTATION.simpleString(), "ask_annotation")
+    ai.register_prompt(spark, "generate_response", "firstname STRING, lastname STRING, order_count INT, product_name STRING, "
+                       "followup_reason STRING", response_wording, "STRING", "ask_llm_model")
+
+
+def answer_current_reviews(spark: SparkSession, reviews: DataFrame, shoppers: DataFrame, annotate_wording: str,
+                           response_wording: str, root: str) -> DataFrame:
+    """Annotate every current review of a known customer, and draft a message where one is needed.
+
+    Equal reviews are sent once and get equal annotations. Annotations are written to
+    ``reviews_annotated`` below ``root`` before anything follows from them, replies that can't be
+    parsed included (``ok`` is false); the result with its drafts is written to ``reviews_answer``.
+    """
+    rows = join_customers(current_reviews(reviews), shoppers.select("customer_id", "firstname", "lastname", "order_count"))
+    asked = rows.withColumn("prompt", render(annotate_wording, {"review": F.col("review")}))
+    replied = complete_prompts(asked.withColumn("_m", F.when(F.col("prompt").isNotNull(), chat_messages(F.col("prompt")))), "_m",
+                               "annotation_raw", error_col=None, response_schema=ANNOTATION_REPLY).drop("_m")
+    replied = VersionedTable(spark, f"{root}/replies").write(replied)
+    annotated = VersionedTable(spark, f"{root}/reviews_annotated").write(with_annotation(replied, "annotation_raw"))
+    drafts = annotated.withColumn("response_prompt", F.when(F.col("followup") == "Y", response_prompt(response_wording)))
+    drafts = complete_prompts(drafts.withColumn("_m", F.when(F.col("response_prompt").isNotNull(), chat_messages(F.col("response_prompt")))),
+                              "_m", "response_draft", error_col=None, max_tokens=300)
+    return VersionedTable(spark, f"{root}/reviews_answer").write(drafts.select(
+        "review_id", "customer_id", "prompt", "annotation_raw", "product_name", "entity_sentiment", "followup", "followup_reason", "ok",
+        "response_prompt", "response_draft"))
+
+
 # --------------------------------------------------------------------------- registered jobs
 
 
+def answer_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """All current reviews annotated by the model, with a drafted message where a follow-up is needed."""
+    return answer_current_reviews(spark, read_input(spark, tables, "reviews"), read_input(spark, tables, "shoppers"),
+                                  template(spark, tables, "annotate_review")["template"],
+                                  template(spark, tables, "review_response")["template"], new_work_dir(spark, "answered-reviews"))
+
+
 def dedupe_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """One current row per review id, dropping replayed loads and superseded deliveries."""
     return current_reviews(read_input(spark, tables, "reviews"))

@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from docsift.models import DEFAULT_EMBEDDER, get_embedder
 from docsift.operators import index as ix
 from docsift.operators.embedding import embed_column, embed_texts
+from docsift.operators.joins import small_side
 from docsift.operators.rerank import rerank
-from docsift.operators.search import search_top_k
+from docsift.operators.search import Condition, search_top_k
 from docsift.operators.vectors import vector_stats
-from docsift.session import new_work_dir
+from docsift.session import new_work_dir, shared_root
 from docsift.sources.tables import VersionedTable, read_input
 
 VECTOR_SPEC = ix.IndexSpec(key="id", vector="embedding", dimension=1024, metric="cosine",
@@ -63,7 +64,7 @@ def publish_split(spark: SparkSession, rows: DataFrame, ok: str, staged: str,
 
 
 def build_vector_index(spark: SparkSession, chunks: DataFrame, root: str | None = None,
-                       spec: ix.IndexSpec = VECTOR_SPEC) -> ix.VectorIndex:
+                       spec: ix.IndexSpec = VECTOR_SPEC, payload: list[str] = PAYLOAD) -> ix.VectorIndex:
     """Validate precomputed vectors in one pass, then publish the index and its quarantine.
 
     Every row is checked once and written once, partitioned by whether it is indexable;
@@ -72,11 +73,11 @@ def build_vector_index(spark: SparkSession, chunks: DataFrame, root: str | None
     """
     root = root or new_work_dir(spark, "vector-index")
     checked = ix.validate_vectors(chunks, spec.key, spec.vector, spec.dimension)
-    rows = checked.select(spec.key, *PAYLOAD, spec.vector, "norm", "reason", "dimension",
+    rows = checked.select(spec.key, *payload, spec.vector, "norm", "reason", "dimension",
                           F.col("reason").isNull().alias("_indexable"))
     index = ix.VectorIndex(spark, root)
     publish_split(spark, rows, "_indexable", f"{root}/_validated-{uuid.uuid4().hex[:8]}",
-                  (index.table, [spec.key, *PAYLOAD, spec.vector, "norm"], spec.as_props()),
+                  (index.table, [spec.key, *payload, spec.vector, "norm"], spec.as_props()),
                   (VersionedTable(spark, f"{root}/_quarantine"), [spec.key, "reason", "dimension"], None))
     return index
 
@@ -136,27 +137,28 @@ def embed_query_vectors(questions: DataFrame, index: ix.VectorIndex, model: str
     return questions.select("query_id", embed_column(text_col, spec.model).alias("query_vector"))
 
 
-def searchable_questions(spark: SparkSession, questions: DataFrame, index: ix.VectorIndex) -> DataFrame:
+def searchable_questions(spark: SparkSession, questions: DataFrame, index: ix.VectorIndex,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """The questions a vector index can answer, checked once and written once.
 
     Rejected questions (other model, no vector, unusable vector) are written beside them
-    with their reason. The searchable ones are returned from their written folder, so
+    with their reason. ``keep`` names further columns to keep. The searchable ones are returned from their written folder, so
     the several jobs of a search read them instead of re-checking every vector.
     """
     spec = index.spec
-    with_stats = questions.select("query_id", "embed_model", "query_vector", "exclude_ids",
+    with_stats = questions.select("query_id", "embed_model", "query_vector", "exclude_ids", *keep,
                                   vector_stats("query_vector").alias("_stats"))
     ok = F.coalesce((F.col("embed_model") == spec.model) & usable_query(F.col("_stats"), spec.dimension),
                     F.lit(False))
     reason = (F.when(F.col("embed_model") != spec.model, "other_model")
               .when(F.col("query_vector").isNull(), "no_vector")
               .otherwise("unusable_vector"))
-    rows = with_stats.select("query_id", "query_vector", "exclude_ids", ok.alias("_ok"),
+    rows = with_stats.select("query_id", "query_vector", "exclude_ids", *keep, ok.alias("_ok"),
                              F.when(~ok, reason).alias("reason"))
     root = new_work_dir(spark, "questions")
     searchable = VersionedTable(spark, f"{root}/searchable")
     publish_split(spark, rows, "_ok", f"{root}/checked",
-                  (searchable, ["query_id", "query_vector", "exclude_ids"], None),
+                  (searchable, ["query_id", "query_vector", "exclude_ids", *keep], None),
                   (VersionedTable(spark, f"{root}/rejected"), ["query_id", "reason"], None))
     return searchable.read()
 
@@ -169,12 +171,73 @@ def vector_search(spark: SparkSession, tables: str, k: int, exclude: str | None
     return search_top_k(good, index.read(), k=k, key="id", carry=PAYLOAD, exclude=exclude)
 
 
+def permitted_search(spark: SparkSession, chunks: DataFrame, questions: DataFrame, folders: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most similar chunks per question among those in folders that its caller may read.
+
+    ``folders`` gives each ``folder`` a ``level``; a caller may read all levels up to the question's
+    ``may_read`` (null: none). A chunk's folder is its ``pdf_name`` up to the last '/'. The condition is
+    part of the ranking, so forbidden chunks neither appear nor take a permitted one's place, and
+    files of the index that no caller may read are skipped. Questions that can't be searched are
+    reported with their reason beside the searchable ones.
+    """
+    folder = F.regexp_extract("pdf_name", r"^(?:.*/)?", 0)
+    rows = chunks.withColumn("folder", folder).join(small_side(folders), "folder", "left")
+    index = build_vector_index(spark, rows, payload=["pdf_name", "level"])
+    asked = searchable_questions(spark, questions, index, keep=("may_read",))
+    return search_top_k(asked, index.read(), k=k, key="id", carry=["pdf_name"], conditions=[Condition("level", "<=", "may_read")])
+
+
+# --------------------------------------------------------------------------- published indexes
+
+
+def index_root(spark: SparkSession, name: str, catalog: str | None = None) -> str:
+    """Where the index called ``name`` is kept: in ``catalog``, a folder that all jobs share."""
+    if not name or not set(name) <= set("abcdefghijklmnopqrstuvwxyz0123456789_-"):
+        raise ValueError(f"an index name has small letters, digits, '_' and '-' only, not {name!r}")
+    return f"{(catalog or shared_root(spark) + '/docsift/indexes').rstrip('/')}/{name}"
+
+
+def publish_text_index(spark: SparkSession, name: str, chunks: DataFrame, model: str = DEFAULT_EMBEDDER,
+                       catalog: str | None = None) -> ix.VectorIndex:
+    """Build a text index and make it the current version of ``name``.
+
+    Searches that opened an earlier version go on with that one. The version records the model,
+    so a name can move to another embedding model.
+    """
+    return build_text_index(spark, chunks, model, index_root(spark, name, catalog))
+
+
+def open_index(spark: SparkSession, name: str, catalog: str | None = None) -> ix.VectorIndex:
+    """The current version of a published index; what is published later doesn't change it."""
+    index = ix.VectorIndex(spark, index_root(spark, name, catalog))
+    if not index.exists():
+        raise LookupError(f"no index is published as {name!r}")
+    return index
+
+
+def search_published(spark: SparkSession, name: str, questions: DataFrame, k: int = 2, catalog: str | None = None,
+                     model: str | None = None) -> DataFrame:
+    """The ``k`` most similar chunks per question from the index published as ``name``.
+
+    Only the index and the questions are read. Questions are embedded with the index's own model;
+    asking for another ``model`` is an error.
+    """
+    hits = text_hits(spark, questions, open_index(spark, name, catalog), k, model=model)
+    return hits.select("query_id", "rank", "id", *PAYLOAD, "score")
+
+
 def text_search(spark: SparkSession, tables: str, k: int, model: str = DEFAULT_EMBEDDER,
                 exclude: str | None = None, index: ix.VectorIndex | None = None) -> DataFrame:
     """Search a published text ``index``; without one, it is built from the chunk table with ``model``."""
     index = index or build_text_index(spark, read_input(spark, tables, "chunk_vectors"), model)
-    questions = read_input(spark, tables, "questions").select("query_id", "input", "exclude_ids")
-    qv = (embed_query_vectors(questions, index)
+    return text_hits(spark, read_input(spark, tables, "questions"), index, k, exclude)
+
+
+def text_hits(spark: SparkSession, questions: DataFrame, index: ix.VectorIndex, k: int, exclude: str | None = None,
+              model: str | None = None) -> DataFrame:
+    """The ``k`` best rows of a text index for each of ``questions`` (``query_id, input, exclude_ids``)."""
+    questions = questions.select("query_id", "input", "exclude_ids")
+    qv = (embed_query_vectors(questions, index, model)
           .where(F.exists("query_vector", lambda x: x != 0)).join(questions.select("query_id", "exclude_ids"), "query_id"))
     # Question vectors are model output read twice by the search (size check, then the
     # query block), so they are written once first.
@@ -280,7 +343,14 @@ def rerank_passages(spark: SparkSession, tables: str, index: ix.VectorIndex | No
 
 def reranked_context(spark: SparkSession, tables: str, retrieve: int = 10, keep: int = 2,
                      index: ix.VectorIndex | None = None) -> DataFrame:
-    hits = text_search(spark, tables, retrieve, index=index)
+    index = index or build_text_index(spark, read_input(spark, tables, "chunk_vectors"))
+    return reranked_hits(spark, read_input(spark, tables, "questions"), index, retrieve, keep)
+
+
+def reranked_hits(spark: SparkSession, questions: DataFrame, index: ix.VectorIndex, retrieve: int = 10,
+                  keep: int = 2) -> DataFrame:
+    """The ``keep`` best of ``retrieve`` hits per question, by the pair scorer."""
+    hits = text_hits(spark, questions, index, retrieve)
     return rerank(hits, query_col="input", passage_col="content", k=keep)
 
 

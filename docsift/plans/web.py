@@ -1,7 +1,7 @@
 """Crawl jobs over a fetch log: pages, links, document links, downloads and a chunk table.
 
 ``web_fetches`` stands for the transport: the response to a URL is its latest logged fetch.
-The crawl is one hop deep; :func:`unvisited_urls` lists the frontier of the next hop.
+:func:`unvisited_urls` lists the frontier of the next hop; :func:`crawl` follows it to any depth.
 """
 
 from __future__ import annotations
@@ -58,9 +58,57 @@ def download_reason():
             .otherwise(F.concat(F.lit("not a PDF: "), F.coalesce(F.col("_type"), F.lit("no content type")))))
 
 
+# --------------------------------------------------------------------------- crawling to any depth
+
+
+def entry_pages(log: DataFrame) -> DataFrame:
+    """The page of each host that was fetched first, by the latest response of each URL: ``url``."""
+    newest = F.max_by(F.struct("status", "content_type"), F.struct("fetched_at", "fetch_id"))
+    latest = log.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("fetched"), newest.alias("response"))
+    pages = W.html_pages(latest.select("url", "fetched", "response.*")).where(~W.pdf_link(F.col("url")))
+    by_host = pages.withColumn("host", W.host(F.col("url"))).where(F.col("host").isNotNull())
+    return by_host.groupBy("host").agg(F.min_by("url", "fetched").alias("url")).select("url")
+
+
+def crawl(spark: SparkSession, transport: W.RecordedTransport | W.HttpTransport, seeds: DataFrame, root: str) -> DataFrame:
+    """Every PDF link that can be reached from ``seeds`` over links within a domain: ``pdf_url, hops``.
+
+    The crawl goes level by level. A level's pages are fetched together and written below
+    ``root``; URLs of earlier levels are removed from the next one, so each is fetched once and
+    cycles end. ``hops`` is the least number of links to a document. Pages that could not be
+    fetched are listed under ``failures``, with the reason, and the crawl goes on.
+    """
+    fetched = "url string, status int, content_type string, error string, targets array<string>"
+    frontier, level = seeds.select("url").where(F.col("url").isNotNull()).distinct(), 0
+    while level == 0 or not frontier.isEmpty():
+        level += 1
+        got = transport.fetch(frontier, "url").select("url", "response.*")
+        is_page = F.coalesce((F.col("status") == 200) & F.lower("content_type").startswith("text/html"), F.lit(False))
+        html = F.when(is_page, W.decode_utf8(F.col("body")))
+        got.select("url", "status", "content_type", "error", W.hrefs(html).alias("targets")).write.parquet(f"{root}/pages/level={level}")
+        pages = spark.read.schema(fetched).parquet(f"{root}/pages/level={level}")
+        targets = same_domain(pages.select("url", F.explode("targets").alias("href"))
+                              .withColumn("target", W.resolve(F.col("url"), F.col("href")))).select(F.col("target").alias("url")).distinct()
+        targets.write.parquet(f"{root}/links/level={level}")
+        found = spark.read.schema("url string").parquet(f"{root}/links/level={level}").where(~W.pdf_link(F.col("url")))
+        visited = spark.read.schema(f"{fetched}, level int").parquet(f"{root}/pages").select("url")
+        frontier = found.join(visited, "url", "left_anti")
+    pages = spark.read.schema(f"{fetched}, level int").parquet(f"{root}/pages")
+    reason = F.when(F.col("status").isNull(), F.coalesce("error", F.lit("no response"))).otherwise(F.concat(F.lit("HTTP "), F.col("status").cast("string")))
+    pages.where(F.col("status").isNull() | (F.col("status") != 200)).select("url", "level", reason.alias("reason")).write.parquet(f"{root}/failures")
+    links = spark.read.schema("url string, level int").parquet(f"{root}/links")
+    return links.where(W.pdf_link(F.col("url"))).groupBy(F.col("url").alias("pdf_url")).agg(F.min("level").alias("hops"))
+
+
 # --------------------------------------------------------------------------- registered jobs
 
 
+def crawl_sites(spark: SparkSession, tables: str) -> DataFrame:
+    """All PDF links of each website, found from its entry page over any number of links."""
+    log = read_input(spark, tables, "web_fetches")
+    return crawl(spark, W.RecordedTransport(log), entry_pages(log), new_work_dir(spark, "site-crawl"))
+
+
 def fetch_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every non-document URL fetched once: status, HTML of good responses, error text."""
     log = read_input(spark, tables, "web_fetches")

@@ -225,8 +225,9 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str, comm
                   props: dict | None = None, mode: str = "overwrite") -> DataFrame:
     """Create or replace the catalog table ``name`` with ``df``.
 
-    The rows are written to a new version folder first; only then is the catalog entry
-    switched to it, so readers see the old table or the new one, never a partial write.
+    The rows are written to a new version folder first; then one statement points the name
+    at it. So readers see the old table or the new one, never none and never a partial write.
+    The name is a view of the current folder; an earlier table of that name is dropped once.
     With ``mode="overwrite"`` an earlier table of any schema is replaced; with
     ``mode="errorifexists"`` an existing table makes the call fail before anything is written.
     """
@@ -237,11 +238,10 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str, comm
     table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
     written = table.write(df, props=props)
     path = table.parts()[0]
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    ddl = f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
-    if comment is not None:
-        ddl += " COMMENT '" + comment.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    spark.sql(ddl)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")
+    said = "" if comment is None else " COMMENT '" + comment.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"CREATE OR REPLACE VIEW {name}{said} AS SELECT * FROM parquet.`{path}`")
     return written
 
 
