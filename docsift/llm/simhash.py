@@ -88,6 +88,31 @@ def near_links(prints: DataFrame, max_bits: int = 2, blocks: int = 4, crowd: int
     return pairs.unionByName(starred)
 
 
+def _row_mark(id_col: str, text_col: str) -> Column:
+    """A digest that tells rows apart by id and text."""
+    return F.xxhash64(F.col(id_col).isNull(), id_col, F.col(text_col).isNull(), text_col)
+
+
+def _groups(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, words_per_shingle: int,
+            max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The documents as ``(id, mark, print)``, and for each fingerprint ``(print, component, first)``.
+
+    ``component`` is the smallest id of the fingerprint's group, ``first`` the mark of its first row.
+    """
+    ship_package(spark)
+    marked = written(spark, docs.select(F.col(id_col).alias("id"), _row_mark(id_col, text_col).alias("mark"),
+                                        fingerprint(F.col(text_col), words_per_shingle).alias("print")), "simhash")
+    firsts = marked.groupBy("print").agg(F.min("id").alias("least"), F.min(F.struct(F.col("id").isNull(), "id", "mark")).alias("row"))
+    firsts = written(spark, firsts, "simhash-distinct")
+    groups = connected_components(spark, near_links(firsts.select("print"), max_bits))
+    linked = firsts.join(groups.withColumnRenamed("node", "print"), "print")
+    best = linked.groupBy("component").agg(F.min("least").alias("id"), F.min("row").alias("best"))
+    renamed = linked.join(best, "component").select("print", "id", "best", F.lit(True).alias("linked"))
+    named = firsts.join(renamed, "print", "left")
+    return marked, named.select("print", F.when(F.col("linked"), F.col("id")).otherwise(F.col("least")).alias("component"),
+                                F.coalesce("best", "row")["mark"].alias("first"))
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text", words_per_shingle: int = 3,
                           max_bits: int = 2) -> DataFrame:
@@ -99,31 +124,21 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     meet under one fingerprint before any link is looked for. A null id never names a
     component, unless all ids of the component are null. Other columns are not read.
     """
-    ship_package(spark)
-    marked = written(spark, docs.select(
-        F.col(id_col).alias("id"), fingerprint(F.col(text_col), words_per_shingle).alias("print")), "simhash")
-    firsts = marked.groupBy("print").agg(F.min("id").alias("first"))
-    firsts = written(spark, firsts, "simhash-distinct")
-    groups = connected_components(spark, near_links(firsts.select("print"), max_bits))
-    linked = firsts.join(groups.withColumnRenamed("node", "print"), "print")
-    smallest = linked.groupBy("component").agg(F.min("first").alias("least"))
-    renamed = linked.join(smallest, "component").select("print", "least")
-    named = (firsts.join(renamed, "print", "left")
-             .select("print", F.coalesce("least", "first").alias("component")))
-    return marked.join(named, "print").select("id", "print", "component")
+    marked, groups = _groups(spark, docs, id_col, text_col, words_per_shingle, max_bits)
+    return marked.join(groups, "print").select("id", "print", "component")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                          text_col: str = "text", words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id.
+    """Keep one document of each near-duplicate group: the one with the smallest id, one without an id last.
 
-    Rows that repeat that id are copies too, so one of them stays. Documents without an id
-    can't be named as a group's first one; they all stay.
+    The row is chosen by id and text, so different texts under one id don't stand for each
+    other. Of rows that repeat both, one stays.
     """
-    groups = near_duplicate_groups(spark, docs, id_col, text_col, words_per_shingle, max_bits)
-    kept = groups.where(F.col("id") == F.col("component")).select(F.col("id").alias("_kept")).distinct()
-    known = docs.where(F.col(id_col).isNotNull()).join(kept, F.col(id_col) == F.col("_kept"), "left_semi")
-    return known.dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
+    _, groups = _groups(spark, docs, id_col, text_col, words_per_shingle, max_bits)
+    kept = groups.select(F.col("first").alias("_mark")).distinct()
+    marked = docs.withColumn("_mark", _row_mark(id_col, text_col))
+    return marked.join(kept, "_mark", "left_semi").dropDuplicates(["_mark"]).drop("_mark")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

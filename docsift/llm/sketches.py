@@ -166,13 +166,15 @@ def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column
     """The share of paragraphs that two texts have in common, of those of the text with more.
 
     The fingerprints' difference is peeled first. If it holds too many digests for that, the
-    texts are compared again with more cells. 1 for texts without any difference, 0 without
+    texts are compared again with more cells, and digest by digest if even the largest tables
+    can't be read. 1 for texts without any difference, 0 without
     any common paragraph.
     """
     first = peel(_difference(sketch_a, sketch_b), F.lit(WIDTH).cast("long"))
     found = _let(first, lambda r: F.when(r["done"], r).otherwise(_compare_in_parts(a, b)))
     most = F.greatest(F.size(a), F.size(b))
-    return F.when(most == 0, F.lit(1.0)).otherwise(_let(found, lambda r: (F.size(a) - r["left"]) / most))
+    only_a = _let(found, lambda r: F.when(r["done"], r["left"]).otherwise(F.size(F.array_except(a, b))))
+    return F.when(most == 0, F.lit(1.0)).otherwise((F.size(a) - only_a) / most)
 
 
 def as_text(tables: Column) -> Column:
