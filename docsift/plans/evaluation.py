@@ -16,10 +16,13 @@ SEQUENCE = 3
 
 def _sequences(text: Column, skip: int) -> Column:
     """Hashes of all runs of ``SEQUENCE`` words, without the first and last ``skip`` words of the text."""
-    words = F.split(text, r"\s+")
-    last = F.size(words) - SEQUENCE - skip
-    runs = F.sequence(F.lit(skip), last)
-    return F.when(last >= skip, F.array_distinct(F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(SEQUENCE)]))))
+    def runs(words: Column) -> Column:
+        last = F.size(words) - SEQUENCE - skip
+        hashes = F.transform(F.sequence(F.lit(skip), last), lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(SEQUENCE)]))
+        return F.when(last >= skip, F.array_distinct(hashes))
+
+    # As an item of an array, the text is split once and not again for each run.
+    return F.element_at(F.transform(F.array(F.split(text, r"\s+")), runs), 1)
 
 
 def containing(spark: SparkSession, docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", item_col: str = "item_id") -> DataFrame:
