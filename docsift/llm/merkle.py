@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from docsift.llm.common import written
 
 #: The digests before and after a node in its run of siblings, from the leaf's level upwards.
-PROOF = "array<struct<before: string, after: string>>"
+#: They are kept as bytes, which move in half the size, and hashed as hexadecimal text.
+PROOF = "array<struct<before: binary, after: binary>>"
 
 
 def row_digest(*values: Column | str) -> Column:
@@ -45,7 +46,11 @@ def _siblings(fan_out: int) -> Column:
 
 
 def _joined(run: Column) -> Column:
-    return F.array_join(F.transform(run, lambda s: s["digest"]), "")
+    return F.aggregate(run, F.lit("").cast("binary"), lambda digests, s: F.concat(digests, s["digest"]))
+
+
+def _text(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
 
 
 def _level(nodes: DataFrame, fan_out: int) -> DataFrame:
@@ -56,13 +61,13 @@ def _level(nodes: DataFrame, fan_out: int) -> DataFrame:
     """
     asked = (nodes.select("tree", "at", "n", F.explode(_siblings(fan_out)).alias("sibling"))
              .where(F.col("sibling") < F.col("n")))
-    given = nodes.select("tree", F.col("at").alias("sibling"), "digest")
+    given = nodes.select("tree", F.col("at").alias("sibling"), F.unhex("digest").alias("digest"))
     runs = (asked.join(given.hint("merge"), ["tree", "sibling"]).groupBy("tree", "at", "n")
             .agg(F.array_sort(F.collect_list(F.struct("sibling", "digest"))).alias("run")))
     return runs.select(
         "tree", "at", "n", _joined(F.filter("run", lambda s: s["sibling"] < F.col("at"))).alias("before"),
         _joined(F.filter("run", lambda s: s["sibling"] > F.col("at"))).alias("after"),
-        F.when(F.col("at") % fan_out == 0, F.sha2(_joined(F.col("run")), 256)).alias("parent"))
+        F.when(F.col("at") % fan_out == 0, F.sha2(_text(_joined(F.col("run"))), 256)).alias("parent"))
 
 
 def grow(spark: SparkSession, leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
@@ -141,9 +146,10 @@ def manifest(spark: SparkSession, docs: DataFrame, fields: tuple[str, ...] = ("d
 
 def folded_root(leaf: Column, proof: Column) -> Column:
     """The root that follows from a leaf and its proof; it is the manifest's only if the row is unchanged."""
-    return F.aggregate(proof, leaf, lambda digest, level: F.sha2(F.concat(level["before"], digest, level["after"]), 256))
+    return F.aggregate(proof, leaf, lambda digest, level: F.sha2(
+        F.concat(_text(level["before"]), digest, _text(level["after"])), 256))
 
 
 def proof_digest(proof: Column) -> Column:
     """SHA-256 of all digests of a proof, from the leaf's level upwards and left to right."""
-    return F.sha2(F.array_join(F.transform(proof, lambda level: F.concat(level["before"], level["after"])), ""), 256)
+    return F.sha2(F.array_join(F.transform(proof, lambda level: _text(F.concat(level["before"], level["after"]))), ""), 256)
