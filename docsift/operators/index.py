@@ -89,7 +89,7 @@ class VectorIndex:
         self.spark = spark
 
     def exists(self) -> bool:
-        return self.table.is_live()
+        return self.table.exists()
 
     @property
     def spec(self) -> IndexSpec:

@@ -163,12 +163,12 @@ def append_new_chunks(table: VersionedTable, chunks: DataFrame) -> DataFrame:
 
     New ids lie above the table's largest id. Re-running with the same files adds nothing.
     """
-    table.create_if_absent(CHUNK_TABLE_SCHEMA)
-    existing = table.read()
+    existing = table.read(CHUNK_TABLE_SCHEMA)
     fresh = chunks.join(existing.select("pdf_name", "chunk_idx"), ["pdf_name", "chunk_idx"], "left_anti")
     top = existing.agg(F.max("id")).first()[0]
     with_ids = D.next_ids(fresh.withColumn("id", F.lit(None).cast("bigint")), "id", int(top or 0))
-    return table.append(with_ids.select(*[f.name for f in CHUNK_TABLE_SCHEMA.fields]))
+    table.append(with_ids.select(*[f.name for f in CHUNK_TABLE_SCHEMA.fields]))
+    return table.read(CHUNK_TABLE_SCHEMA)
 
 
 def ingest_corpus(spark: SparkSession, files: DataFrame, table_root: str, model: str = DEFAULT_EMBEDDER) -> DataFrame:

@@ -12,6 +12,7 @@ a retention job removes them.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from docsift.operators.documents import next_ids
 from docsift.operators.joins import small_side
 from docsift.plans.search import PAYLOAD, VECTOR_SPEC, build_text_index, build_vector_index
 from docsift.session import new_work_dir
-from docsift.sources.tables import VersionedTable, read_input
+from docsift.sources.tables import VersionedTable, latest_rows, read_input
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -53,7 +54,7 @@ def sync_from_feed(spark: SparkSession, table: VersionedTable, changes: DataFram
     of an unknown key does nothing. Changed vectors are validated again and the counts of
     inserted, updated, deleted and invalid rows are recorded with the new version.
     """
-    base = table.read()
+    base, parts = table.read(), table.parts()
     winners = ix.latest_changes(changes.select(key, "commit_version", "change_type", *[c for c in COLS if c != key]), key)
     # The feed is read once; the counts, the check and the new version all start from its winners.
     winners = VersionedTable(spark, f"{table.root}/_winners-{uuid.uuid4().hex[:8]}").write(winners)
@@ -65,7 +66,7 @@ def sync_from_feed(spark: SparkSession, table: VersionedTable, changes: DataFram
     invalid = ix.validate_vectors(upserts.select(*COLS), key).where(F.col("reason").isNotNull()).count()
     top = winners.agg(F.max("commit_version")).first()[0]
     props = {"applied_version": int(top or 0), "counts": {**counts, "invalid_vectors": invalid, "re_embedded": 0}}
-    return table.write(synced.select(*COLS, "version"), props=props)
+    return table.write(synced.select(*COLS, "version"), props=props, read_from=parts)
 
 
 def start_table(spark: SparkSession, root: str, source: DataFrame, with_version: bool = True) -> VersionedTable:
@@ -170,19 +171,15 @@ def ensure_vector_index(spark: SparkSession, root: str, source: DataFrame, if_ex
 
 
 def upsert(table: VersionedTable, batch: DataFrame, key: str = "id", schema: T.StructType = CHUNK_SCHEMA) -> DataFrame:
-    """Create the typed table if absent, then upsert ``batch`` by ``key``.
+    """Add ``batch`` to a table of ``schema`` and return its rows, the newest for each ``key``.
 
     Rows whose key is already present are replaced by the batch's values; re-running the
-    same batch leaves the table unchanged. Within the batch one row per key is kept.
+    same batch leaves the result unchanged. Within the batch one row per key is kept. Only the
+    batch is written, with the time at which it came, and reading picks the newest rows.
     """
-    table.create_if_absent(schema)
-    cols = [f.name for f in schema.fields]
-    rows = batch.select(*cols)
-    one = rows.groupBy(key).agg(F.max(F.struct(*[c for c in cols if c != key])).alias("_r")).select(
-        key, *[F.col(f"_r.{c}").alias(c) for c in cols if c != key])
-    current = table.read()
-    kept = current.join(one.select(key), key, "left_anti")
-    return table.write(kept.unionByName(one).select(*cols))
+    table.append(batch.select(*schema.names, F.lit(time.time_ns()).alias("_written")))
+    rows = table.read(T.StructType([*schema.fields, T.StructField("_written", T.LongType())]))
+    return latest_rows(rows, key, ["_written"]).select(*schema.names)
 
 
 def append_with_identity(table: VersionedTable, rows: DataFrame, key: str = "id") -> DataFrame:
@@ -193,8 +190,7 @@ def append_with_identity(table: VersionedTable, rows: DataFrame, key: str = "id"
     top_existing = table.read().agg(F.max(key)).first()[0]
     top_supplied = rows.agg(F.max(key)).first()[0]
     floor = max(int(top_existing or 0), int(top_supplied or 0))
-    table.append(next_ids(rows, key, floor))
-    return table.spark.read.parquet(table.parts()[-1])
+    return table.append(next_ids(rows, key, floor))
 
 
 def union_batches(batches: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -211,15 +207,14 @@ def union_batches(batches: list[DataFrame], columns: list[str]) -> DataFrame:
 
 def add_column_version(table: VersionedTable, name: str, expr) -> DataFrame:
     """Write a new version of ``table`` with an added column; readers switch when it is published."""
-    current = table.read()
-    return table.write(current.withColumn(name, expr))
+    parts = table.parts()
+    return table.write(table.read().withColumn(name, expr), read_from=parts)
 
 
 def adopt_input(spark: SparkSession, root: str, path: str) -> VersionedTable:
     """A versioned table whose first version is an existing Parquet dataset (nothing is copied)."""
     table = VersionedTable(spark, root)
-    schema = spark.read.parquet(path).schema
-    table._publish([path], {"_schema": schema.json()})
+    table.publish_folder(path, spark.read.parquet(path).schema)
     return table
 
 

@@ -32,7 +32,7 @@ class ChunkCorpus:
 
     def files(self) -> DataFrame:
         """``path, digest, part, error`` of every file at the last refresh; ``error`` says why one has no text."""
-        return self.list.read() if self.list.is_live() else self.spark.createDataFrame([], FILE_LIST)
+        return self.list.read() if self.list.exists() else self.spark.createDataFrame([], FILE_LIST)
 
     def failed(self) -> DataFrame:
         """The files that could not be parsed, with the reason."""
@@ -40,7 +40,7 @@ class ChunkCorpus:
 
     def chunks(self) -> DataFrame:
         """The current chunks: ``id, pdf_name, chunk_idx, content, embedding``."""
-        if not self.list.is_live():
+        if not self.list.exists():
             return self.spark.createDataFrame([], CHUNK_TABLE_SCHEMA)
         schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in CHUNK_TABLE_SCHEMA)}, part string"
         live = small_side(self.files().select(F.col("path").alias("pdf_name"), "part"))
@@ -63,7 +63,7 @@ class ChunkCorpus:
         changes = VersionedTable(self.spark, f"{self.root}/changes/{part}").write(compared)
         kind = F.when(F.col("before").isNull(), "new").when(F.col("digest").isNull(), "deleted").otherwise("changed")
         counts = {"new": 0, "changed": 0, "deleted": 0} | {r["kind"]: r["count"] for r in changes.groupBy(kind.alias("kind")).count().collect()}
-        if self.list.is_live() and not any(counts.values()):
+        if self.list.exists() and not any(counts.values()):
             return counts
 
         touched = changes.where(F.col("digest").isNotNull()).select("path", "digest")

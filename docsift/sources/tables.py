@@ -1,13 +1,12 @@
-"""Reading input tables and keeping versioned output tables.
+"""Reading input tables, and keeping output tables as Parquet folders.
 
-Outputs are written as Parquet under a table root. A write never touches the files a reader
-may be using: each write goes to a new version folder, and the version becomes current
-only when a one-row entry is appended to the table's ``_log`` (written by Spark, so it
-works on any Hadoop-compatible store). Readers take the newest logged version. Old
-versions are left in place for a retention job; nothing here deletes data.
+Every write goes to a folder of its own, so it never touches files that a reader may be
+using. A table that is replaced points at its new folder once all rows are written; rows that
+are added lie in one folder for each batch, and count once Spark has marked that folder as
+complete. Writers that add rows at the same time therefore keep each other's rows. Nothing
+here deletes data: earlier folders stay for a retention job.
 
-Tables can also be published in the session catalog under a name (with a comment), as
-external Parquet tables pointing at the current version.
+Tables can also be published in the session catalog under a name, with a comment.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,192 +33,137 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("parts", T.ArrayType(T.StringType())),
-    T.StructField("written_at", T.DoubleType()),
-    T.StructField("props", T.StringType()),
-])
+def _new_name() -> str:
+    """A folder name of its own; later names sort behind earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _log_fs(log_dir: str):
-    from docsift.sources.files import _filesystem
+def _storage(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path: whatever Spark can read works here too."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
-    return _filesystem(log_dir)
 
-
-def _read_log_files(log_dir: str) -> list:
-    """Entries of a table log (JSON lines files), read directly from storage."""
-    import pyarrow.fs as pafs
-
-    fs, base = _log_fs(log_dir)
-    rows = []
-    for info in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
-        name = info.base_name
-        if info.type != pafs.FileType.File or not name.endswith(".json") or name.startswith((".", "_")):
-            continue
-        with fs.open_input_stream(info.path) as f:
-            for line in f.read().decode("utf-8").splitlines():
-                if line.strip():
-                    d = json.loads(line)
-                    rows.append(Row(seq=d["seq"], parts=d.get("parts"), written_at=d.get("written_at"),
-                                    props=d.get("props")))
-    return rows
-
-
-def _write_log_file(log_dir: str, seq: int, entry: dict) -> None:
-    """Add one log entry: written under a hidden name, then renamed into place."""
-    fs, base = _log_fs(log_dir)
-    fs.create_dir(base, recursive=True)
-    tag = uuid.uuid4().hex[:8]
-    hidden, final = f"{base}/.entry-{seq:012d}-{tag}.tmp", f"{base}/entry-{seq:012d}-{tag}.json"
-    with fs.open_output_stream(hidden) as out:
-        out.write((json.dumps(entry) + "\n").encode("utf-8"))
-    fs.move(hidden, final)
+def _matching(spark: SparkSession, pattern: str) -> list:
+    fs, path = _storage(spark, pattern)
+    return sorted((found.getPath() for found in fs.globStatus(path) or []), key=lambda p: p.toString())
 
 
 class VersionedTable:
-    """A Parquet table whose writes become visible atomically through an append-only log.
+    """A Parquet table under ``root`` that can be replaced as a whole, and grow by batches.
 
-    A version is a list of immutable part folders. ``write`` replaces the table with one
-    new part; ``append`` adds a part holding only the new rows, so appends cost the size of
-    the batch, not of the table. The log entry naming the new version is written last.
+    An object stays with the version that it saw first, until it writes or is told to
+    :meth:`refresh`; batches added to that version are seen at once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_dir = f"{self.root}/_log"
-        self._latest = None
-        self._loaded = False
-
-    # -- log
-    def _log(self) -> list:
-        try:
-            rows = _read_log_files(self.log_dir)
-        except (ImportError, OSError, ValueError):
-            rows = None
-        if rows is None:
-            try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_dir).collect()
-            except Exception as exc:  # the log folder does not exist yet
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    return []
-                raise
-        return sorted(rows, key=lambda r: r["seq"])
+        self._pointer: dict | None = None
 
     def refresh(self) -> None:
-        """Re-read the log (another process may have published since this object last looked)."""
-        log = self._log()
-        self._latest = log[-1] if log else None
-        self._loaded = True
-
-    def current(self):
-        """The newest log entry; read once, then kept up to date by this (single) writer."""
-        if not self._loaded:
-            self.refresh()
-        return self._latest
-
-    def exists(self) -> bool:
-        return self.is_live()
-
-    def is_live(self) -> bool:
-        cur = self.current()
-        return cur is not None and cur["parts"] is not None
+        """Turn to the newest version."""
+        newest = _matching(self.spark, f"{self.root}/_versions/*.json")[-1:]
+        self._pointer = {"name": "first", "folder": None, "schema": None, "props": {}}
+        if newest:
+            fs, path = _storage(self.spark, newest[0].toString())
+            stream = fs.open(path)
+            try:
+                self._pointer = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
 
-    def version(self) -> int:
-        cur = self.current()
-        return int(cur["seq"]) if cur else 0
+    def _current(self) -> dict:
+        if self._pointer is None:
+            self.refresh()
+        return self._pointer
+
+    def _point_at(self, folder: str | None, schema: T.StructType | None, props: dict) -> None:
+        pointer = {"name": _new_name(), "folder": folder, "schema": schema and schema.jsonValue(), "props": props}
+        fs, hidden = _storage(self.spark, f"{self.root}/_versions/.{pointer['name']}.tmp")
+        stream = fs.create(hidden)
+        stream.write(bytearray(json.dumps(pointer, sort_keys=True).encode("utf-8")))
+        stream.close()
+        if not fs.rename(hidden, _storage(self.spark, f"{self.root}/_versions/{pointer['name']}.json")[1]):
+            raise OSError(f"could not publish a version of {self.root}")
+        self._pointer = pointer
+
+    def version(self) -> str:
+        """The name of the version that this object reads."""
+        return self._current()["name"]
 
     def props(self) -> dict:
-        cur = self.current()
-        return json.loads(cur["props"]) if cur and cur["props"] else {}
+        return dict(self._current()["props"])
 
     def parts(self) -> list[str]:
-        cur = self.current()
-        if cur is None or cur["parts"] is None:
-            raise FileNotFoundError(f"table {self.root} has no published version")
-        return list(cur["parts"])
-
-    def read(self) -> DataFrame:
-        parts = self.parts()
-        schema = self.props().get("_schema")
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
-        return reader.parquet(*parts)
-
-    def _publish(self, parts: list[str] | None, props: dict) -> None:
-        seq = self.version() + 1
-        entry = {"seq": seq, "parts": parts, "written_at": time.time(), "props": json.dumps(props, sort_keys=True)}
-        try:
-            _write_log_file(self.log_dir, seq, entry)
-        except (ImportError, OSError, ValueError):
-            row = [(entry["seq"], entry["parts"], entry["written_at"], entry["props"])]
-            self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_dir)
-        self._latest = Row(**entry)
-        self._loaded = True
-
-    def _write_part(self, df: DataFrame, partition_by: list[str] | None) -> str:
-        path = f"{self.root}/part-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    # -- writes
-    def write(self, df: DataFrame, props: dict | None = None, partition_by: list[str] | None = None,
-              validate=None) -> DataFrame:
-        """Replace the table with ``df`` as a new version (the log entry is written last).
-
-        ``validate(written_df)`` may raise to stop the version from being published.
+        """The folders that hold the table's rows, in the order in which they were written."""
+        current = self._current()
+        added = _matching(self.spark, f"{self.root}/added-{current['name']}/*/_SUCCESS")
+        return ([current["folder"]] if current["folder"] else []) + [p.getParent().toString() for p in added]
+
+    def exists(self) -> bool:
+        return bool(self.parts())
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """All rows. A table without any is empty if its ``schema`` is given, and else an error."""
+        parts, saved = self.parts(), self._current()["schema"]
+        schema = T.StructType.fromJson(saved) if saved else schema
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"table {self.root} has no rows and no schema")
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*parts)
+
+    def write(self, df: DataFrame, props: dict | None = None, partition_by: Sequence[str] = (), validate=None,
+              read_from: Sequence[str] | None = None) -> DataFrame:
+        """Replace the table with ``df``; ``props`` are added to those that it has.
+
+        ``validate(written_df)`` may raise to keep the new version from being published. If
+        ``df`` was made from the table itself, give its :meth:`parts` as ``read_from``: the
+        call then fails, and changes nothing, if others have written in the meantime.
         """
-        path = self._write_part(df, partition_by)
-        written = self.spark.read.schema(df.schema).parquet(path)
+        folder = f"{self.root}/{_new_name()}"
+        df.write.partitionBy(*partition_by).parquet(folder)
+        written = self.spark.read.schema(df.schema).parquet(folder)
         if validate is not None:
             validate(written)
-        merged = {**self.props(), **(props or {}), "_schema": df.schema.json()}
-        self._publish([path], merged)
+        if read_from is not None:
+            self.refresh()
+            if self.parts() != list(read_from):
+                raise RuntimeError(f"table {self.root} was changed while its new version was written; try again")
+        self._point_at(folder, df.schema, {**self.props(), **(props or {})})
         return written
 
-    def append(self, df: DataFrame, validate=None) -> DataFrame:
-        """Add the rows of ``df`` as a new part; the table is created when absent.
-
-        An append never rewrites earlier rows; :meth:`compact` joins the parts when asked.
-        """
-        if not self.is_live():
-            return self.write(df, validate=validate)
-        path = self._write_part(df, None)
-        if validate is not None:
-            validate(self.spark.read.schema(df.schema).parquet(path))
-        self._publish(self.parts() + [path], self.props())
-        return self.read()
-
-    def compact(self) -> DataFrame:
-        """Rewrite the current version as a single part (a new version; readers switch atomically)."""
-        return self.write(self.read())
+    def append(self, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` as one batch, and return them; earlier rows are not read or written."""
+        self.refresh()
+        name = self.version()
+        folder = f"{self.root}/added-{name}/{_new_name()}"
+        df.write.parquet(folder)
+        self.refresh()
+        if self.version() != name:
+            raise RuntimeError(f"table {self.root} was replaced while rows were added; add them again")
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def publish_folder(self, path: str, schema: T.StructType, props: dict | None = None) -> DataFrame:
         """Make an already written Parquet folder the current version (nothing is copied)."""
-        merged = {**self.props(), **(props or {}), "_schema": schema.json()}
-        self._publish([path], merged)
+        self._point_at(path, schema, {**self.props(), **(props or {})})
         return self.read()
 
-    def create_if_absent(self, schema: T.StructType, props: dict | None = None) -> bool:
-        """Create an empty table of ``schema``; False when a version already exists."""
-        if self.is_live():
-            return False
-        self.write(self.spark.createDataFrame([], schema), props=props)
-        return True
+    def unpublish(self) -> None:
+        """Drop the table: later reads find no rows. Files stay."""
+        self._point_at(None, None, {})
 
-    def set_props(self, props: dict) -> None:
-        """Publish the current data again with updated properties (no data is rewritten)."""
-        self._publish(self.parts(), {**self.props(), **props})
 
-    def unpublish(self) -> None:
-        """Logically drop the table: later reads find no current version. Files stay."""
-        self._publish(None, {"dropped": True})
+def latest_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """For each ``key`` the row that is greatest by the columns of ``order`` (then by the others).
+
+    A key with many rows is combined before the shuffle. Repeated rows change nothing, so a
+    batch may be added again, and batches may come in any order.
+    """
+    rest = [c for c in rows.columns if c != key and c not in order]
+    best = rows.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_row"))
+    return best.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in rows.columns])
 
 
 def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str, comment: str | None = None,
@@ -248,74 +193,3 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str, comm
 def table_comment(spark: SparkSession, name: str) -> str | None:
     """The comment of a catalog table, or ``None``."""
     return spark.catalog.getTable(name).description
-
-
-class LatestRowTable:
-    """A keyed table kept as append-only parts, read as the latest row per key.
-
-    Each write appends only the rows it changes (cost of the batch, not of the table); a
-    row carries an ordering column (a version or a load time) and a ``present`` flag, so
-    deletes are tombstones. Reading takes, per key, the row with the greatest ordering
-    value (a partial aggregation) and keeps it when present. Appending identical rows
-    again changes nothing, which makes replayed micro-batches harmless.
-
-    Rows live under one folder partitioned by ``_bucket`` (a hash of the key) and ``_part``
-    (one value per append); the log names the live parts. Looking up the keys of a batch
-    reads only the buckets those keys hash to, so a small batch does not scan the table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str, buckets: int = 64):
-        self.spark = spark
-        self.table = VersionedTable(spark, root)
-        self.data = f"{self.table.root}/data"
-        self.key = key
-        self.order = order
-        self.buckets = buckets
-
-    def _bucket(self, col) -> "F.Column":
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return self.table.is_live()
-
-    def _write(self, rows: DataFrame, keep_parts: list[str]) -> None:
-        part = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        laid_out = rows.withColumn("_bucket", self._bucket(F.col(self.key))).withColumn("_part", F.lit(part))
-        laid_out.write.mode("append").partitionBy("_bucket", "_part").parquet(self.data)
-        props = {**self.table.props(), "_schema": laid_out.schema.json(), "buckets": self.buckets}
-        self.table._publish(keep_parts + [part], props)
-
-    def append(self, rows: DataFrame) -> None:
-        """Append changed rows; earlier rows are not rewritten."""
-        self._write(rows, self.table.parts() if self.exists() else [])
-
-    def _rows(self) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(self.table.props()["_schema"]))
-        return self.spark.read.schema(schema).parquet(self.data).where(F.col("_part").isin(self.table.parts()))
-
-    def latest(self) -> DataFrame:
-        """Latest row per key, tombstones included."""
-        df = self._rows().drop("_bucket", "_part")
-        rest = [c for c in df.columns if c not in (self.key, self.order)]
-        best = df.groupBy(self.key).agg(F.max(F.struct(self.order, *rest)).alias("_r"))
-        return best.select(self.key, *[F.col(f"_r.{c}").alias(c) for c in [self.order, *rest]])
-
-    def current(self) -> DataFrame:
-        """Latest row per key for keys that are present."""
-        return self.latest().where(F.col("present")).drop("present")
-
-    def orders_of(self, keys: DataFrame) -> DataFrame:
-        """``key, order`` of the latest row for the given keys.
-
-        Only the buckets the keys hash to are read (at most ``buckets`` values are
-        collected to build that filter), and only the key and order columns.
-        """
-        touched = [r[0] for r in keys.select(self._bucket(F.col(self.key))).distinct().collect()]
-        df = self._rows().where(F.col("_bucket").isin(touched)).select(self.key, self.order)
-        return df.join(keys, self.key, "left_semi").groupBy(self.key).agg(F.max(self.order).alias(self.order))
-
-    def compact(self) -> DataFrame:
-        """Rewrite the table as its latest rows in one part; older parts stop being read."""
-        latest = self.latest()
-        self._write(latest, [])
-        return self.latest()

@@ -1,10 +1,9 @@
 """Triggered index synchronisation from a change-feed stream.
 
-The index is a :class:`~docsift.sources.tables.LatestRowTable` keyed by ``id`` and ordered
-by ``version``: the source snapshot is its first part (version 0) and every micro-batch
-appends only the winning changes that are newer than what the table holds for their ids
-(deletes as tombstones). A change delivered twice, an older change arriving after a newer
-one, or a batch replayed after a restart therefore changes nothing, and changes of one id
+The index is kept as the rows of its source snapshot (version 0) and the changes since. Every
+micro-batch adds the winning change of each of its ids, and reading takes the latest row for
+each id, unless that is a delete. A change delivered twice, an older change arriving after a
+newer one, or a batch replayed after a restart therefore changes nothing, and changes of one id
 apply in version order whichever run they arrive in.
 """
 
@@ -16,42 +15,23 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docsift.operators.index import latest_changes
-from docsift.operators.joins import small_side
-from docsift.sources.tables import LatestRowTable
+from docsift.sources.tables import VersionedTable, latest_rows
 
 PAYLOAD = ["pdf_name", "content", "embedding"]
+COLUMNS = ["id", "commit_version", "change_type", *PAYLOAD]
 
 
-def index_table(spark: SparkSession, root: str) -> LatestRowTable:
-    return LatestRowTable(spark, root, "id", "version")
+def seed_index(spark: SparkSession, root: str, source: DataFrame) -> None:
+    """Start the index from a source snapshot (every row at version 0), unless it has rows already."""
+    table = VersionedTable(spark, root)
+    if not table.exists():
+        table.append(source.select("id", F.lit(0).cast("bigint").alias("commit_version"), F.lit("insert").alias("change_type"),
+                                   *PAYLOAD))
 
 
-def seed_index(spark: SparkSession, root: str, source: DataFrame) -> LatestRowTable:
-    """Start the index from a source snapshot (every row at version 0)."""
-    table = index_table(spark, root)
-    if not table.exists():
-        table.append(source.select("id", F.lit(0).cast("bigint").alias("version"), *PAYLOAD,
-                                   F.lit(True).alias("present")))
-    return table
-
-
-def apply_batch(table: LatestRowTable, changes: DataFrame) -> int:
-    """Append the winning changes of ``changes`` that are newer than the table; returns their count."""
-    distinct = changes.select("id", "commit_version", "change_type", *PAYLOAD).distinct()
-    winners = latest_changes(distinct, "id", "commit_version")
-    known = table.orders_of(small_side(winners.select("id")))
-    newer = (winners.join(known, "id", "left")
-             .where(F.col("version").isNull() | (F.col("commit_version") > F.col("version"))))
-    delete = F.col("change_type") == "delete"
-    rows = newer.select(
-        "id", F.col("commit_version").cast("bigint").alias("version"),
-        *[F.when(~delete, F.col(c)).alias(c) for c in PAYLOAD], (~delete).alias("present"))
-    rows = rows.cache()
-    n = rows.count()
-    if n:
-        table.append(rows)
-    rows.unpersist()
-    return n
+def apply_batch(spark: SparkSession, root: str, changes: DataFrame) -> None:
+    """Add the winning change of each id; the cost is that of the batch, whatever the size of the index."""
+    VersionedTable(spark, root).append(latest_changes(changes.select(*COLUMNS)).select(*COLUMNS))
 
 
 CHANGE_SCHEMA = T.StructType([
@@ -68,13 +48,10 @@ CHANGE_SCHEMA = T.StructType([
 def start_sync(spark: SparkSession, feed: str, root: str, checkpoint: str,
                schema: T.StructType = CHANGE_SCHEMA) -> StreamingQuery:
     """A triggered run applying every available change file under ``feed``, then stopping."""
-    table = index_table(spark, root)
     stream = spark.readStream.schema(schema).parquet(feed)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = apply_batch(table, batch)
-        top = batch.agg(F.max("commit_version")).first()[0]
-        table.table.set_props({"last_batch": batch_id, "last_commit_version_seen": top, "last_applied": applied})
+        apply_batch(spark, root, batch)
 
     return (stream.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint)
@@ -90,6 +67,17 @@ def run_sync(spark: SparkSession, feed: str, root: str, checkpoint: str) -> Data
     return synced_index(spark, root)
 
 
+def changed_rows(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType([CHANGE_SCHEMA[c] for c in COLUMNS])
+    return VersionedTable(spark, root).read(schema)
+
+
+def applied_version(spark: SparkSession, root: str) -> int | None:
+    """The highest commit version that the index has taken in (0: only its snapshot)."""
+    return changed_rows(spark, root).agg(F.max("commit_version")).first()[0]
+
+
 def synced_index(spark: SparkSession, root: str) -> DataFrame:
     """The index rows after all applied changes: ``id, pdf_name, content, embedding, version``."""
-    return index_table(spark, root).current().select("id", *PAYLOAD, "version")
+    latest = latest_rows(changed_rows(spark, root), "id", ["commit_version"])
+    return latest.where(F.col("change_type") != "delete").select("id", *PAYLOAD, F.col("commit_version").alias("version"))

@@ -10,23 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docsift.models import DEFAULT_EMBEDDER
-from docsift.plans.documents import append_new_chunks, corpus_chunks, parse_files
-from docsift.sources.files import case_insensitive_glob, path_below
+from docsift.plans.documents import CHUNK_TABLE_SCHEMA, append_new_chunks, corpus_chunks, parse_files
+from docsift.session import new_work_dir
+from docsift.sources.files import BINARY_FILE, case_insensitive_glob, path_below
 from docsift.sources.tables import VersionedTable
 
 
-BINARY_FILE = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-
 def file_stream(spark: SparkSession, folder: str, ext: str = ".pdf", max_files: int | None = None) -> DataFrame:
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
               .option("recursiveFileLookup", "true")
@@ -51,7 +43,8 @@ def start_ingest(spark: SparkSession, folder: str, table_root: str, checkpoint:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(path.alias("path"), "content")
-        parsed = parse_files(files)
+        # Written once: the failures, the new chunks and their ids all start from the parsed files.
+        parsed = VersionedTable(spark, new_work_dir(spark, "parsed-files")).write(parse_files(files))
         VersionedTable(spark, f"{table_root}/_failed_files").append(
             parsed.where(~F.col("ok")).select("path", "error", F.lit(batch_id).alias("batch_id")))
         append_new_chunks(VersionedTable(spark, f"{table_root}/chunks"), corpus_chunks(parsed, model))
@@ -68,4 +61,4 @@ def run_ingest(spark: SparkSession, folder: str, table_root: str, checkpoint: st
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return VersionedTable(spark, f"{table_root}/chunks").read()
+    return VersionedTable(spark, f"{table_root}/chunks").read(CHUNK_TABLE_SCHEMA)

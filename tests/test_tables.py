@@ -1,11 +1,11 @@
-"""Versioned tables and latest-row tables: publish-last writes, appends, replays, tombstones."""
+"""Tables that are replaced as a whole or grow by batches: publish-last writes, appends, replays, several writers."""
 
 from __future__ import annotations
 
 import pytest
 
 from docsift.session import new_work_dir
-from docsift.sources.tables import LatestRowTable, VersionedTable
+from docsift.sources.tables import VersionedTable, latest_rows
 
 
 def test_versioned_table_write_append_and_validate(spark):
@@ -23,19 +23,69 @@ def test_versioned_table_write_append_and_validate(spark):
     assert not VersionedTable(spark, t.root).exists()
 
 
-def test_latest_row_table(spark):
-    table = LatestRowTable(spark, new_work_dir(spark, "lrt"), "k", "v", buckets=4)
-    rows = "k long, v long, x string, present boolean"
-    table.append(spark.createDataFrame([(1, 1, "a", True), (2, 1, "b", True), (3, 1, "c", True)], rows))
-    table.append(spark.createDataFrame([(1, 3, "a3", True), (2, 2, None, False)], rows))
-    table.append(spark.createDataFrame([(1, 3, "a3", True)], rows))          # replayed batch
-    table.append(spark.createDataFrame([(1, 2, "a2", True)], rows))          # older change, late
-    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 3, "a3"), (3, 1, "c")]
-    keys = spark.createDataFrame([(1,), (2,), (9,)], "k long")
-    assert sorted(tuple(r) for r in table.orders_of(keys).collect()) == [(1, 3), (2, 2)]
-    table.compact()
-    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 3, "a3"), (3, 1, "c")]
-    assert len(table.table.parts()) == 1
+def test_latest_rows_of_added_batches(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "latest"))
+    rows = "k long, v long, x string, gone boolean"
+    table.append(spark.createDataFrame([(1, 1, "a", False), (2, 1, "b", False), (3, 1, "c", False), (None, 1, "n", False)], rows))
+    table.append(spark.createDataFrame([(1, 3, "a3", False), (2, 2, None, True)], rows))
+    table.append(spark.createDataFrame([(1, 3, "a3", False)], rows))          # replayed batch
+    table.append(spark.createDataFrame([(1, 2, "a2", False)], rows))          # older change, late
+    latest = latest_rows(table.read(), "k", ["v"])
+    assert latest.columns == ["k", "v", "x", "gone"]
+    assert sorted(map(tuple, latest.collect()), key=str) == [
+        (1, 3, "a3", False), (2, 2, None, True), (3, 1, "c", False), (None, 1, "n", False)]
+
+
+def test_two_writers_keep_each_others_rows(spark):
+    root = new_work_dir(spark, "writers")
+    one, other = VersionedTable(spark, root), VersionedTable(spark, root)
+    assert not one.exists() and not other.exists()      # both have seen the table before it had rows
+    one.append(spark.range(2))
+    other.append(spark.range(2, 4))
+    one.append(spark.range(4, 6))
+    assert sorted(r.id for r in other.read().collect()) == list(range(6))
+    parts = one.parts()
+    other.append(spark.range(6, 7))
+    with pytest.raises(RuntimeError, match="was changed"):
+        one.write(one.read().where("id > 2"), read_from=parts)
+    assert sorted(r.id for r in VersionedTable(spark, root).read().collect()) == list(range(7))
+    other.write(spark.range(1))
+    one.append(spark.range(1, 2))                       # goes to the version that the other has published
+    assert sorted(r.id for r in other.read().collect()) == [0, 1]
+
+
+def test_an_open_table_stays_with_its_version(spark):
+    root = new_work_dir(spark, "pinned")
+    VersionedTable(spark, root).write(spark.range(3), props={"a": 1})
+    reader = VersionedTable(spark, root)
+    assert reader.props() == {"a": 1}
+    VersionedTable(spark, root).write(spark.range(5), props={"b": 2})
+    assert reader.read().count() == 3
+    reader.refresh()
+    assert reader.read().count() == 5 and reader.props() == {"a": 1, "b": 2}
+
+
+def test_a_table_without_rows_needs_a_schema(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "nothing"))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    assert table.read(spark.range(1).schema).count() == 0
+
+
+def test_upserts_write_only_their_batch(spark):
+    from pyspark.sql import types as T
+
+    from docsift.plans.maintenance import upsert
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.StringType())])
+    table = VersionedTable(spark, new_work_dir(spark, "upserts"))
+    upsert(table, spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], schema), schema=schema)
+    before = table.parts()
+    changed = spark.createDataFrame([(2, None), (3, "c")], schema)
+    upsert(table, changed, schema=schema)
+    rows = upsert(table, changed, schema=schema)
+    assert sorted(map(tuple, rows.collect())) == [(1, "a"), (2, None), (3, "c")]
+    assert table.parts()[:1] == before and len(table.parts()) == 3
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -72,19 +122,11 @@ def test_feed_applied_twice_changes_nothing(spark, sf001):
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once_rows), key=repr)
 
 
-def test_appends_rewrite_nothing_until_a_table_is_compacted(spark):
-    t = VersionedTable(spark, new_work_dir(spark, "vt-compact"))
+def test_appends_rewrite_nothing(spark):
+    t = VersionedTable(spark, new_work_dir(spark, "vt-appends"))
     t.write(spark.range(2))
     for start in (2, 4, 6, 8):
         before = t.parts()
         t.append(spark.range(start, start + 2))
         assert t.parts()[:-1] == before
-    t.compact()
-    assert len(t.parts()) == 1 and sorted(r.id for r in t.read().collect()) == list(range(10))
-    lrt = LatestRowTable(spark, new_work_dir(spark, "lrt-compact"), "k", "v", buckets=2)
-    for v in range(1, 5):
-        lrt.append(spark.createDataFrame([(1, v, True), (v + 10, v, True)], "k long, v long, present boolean"))
-    assert len(lrt.table.parts()) == 4
-    lrt.compact()
-    assert len(lrt.table.parts()) == 1
-    assert sorted(tuple(r) for r in lrt.current().collect()) == [(1, 4), (11, 1), (12, 2), (13, 3), (14, 4)]
+    assert sorted(r.id for r in t.read().collect()) == list(range(10))
