@@ -12,6 +12,7 @@ string functions, so a bad reply gives null (and ``ok = false``), never a failed
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsift.models import DEFAULT_CHAT, DEFAULT_EMBEDDER, chat_models, get_chat_model
-from docsift.operators.inference import call_with_retries, completion_udf
+from docsift.operators.inference import IN_FLIGHT, ask_all, completion_udf
 from docsift.operators.prompts import normalise_reply, strip_ws
 
 SENTIMENTS = ["positive", "neutral", "negative"]
@@ -56,25 +57,18 @@ def _query_udf(max_tokens: int = 256, temperature: float = 0.1):
 
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         clients: dict[str, object] = {}
-        for endpoints, requests in batches:
-            cache: dict[tuple[str, str], str] = {}
-            out = []
-            for endpoint, request in zip(endpoints, requests):
-                if not isinstance(request, str) or not isinstance(endpoint, str):
-                    out.append(None)
-                    continue
-                key = (endpoint, request)
-                if key not in cache:
-                    client = clients.get(endpoint)
-                    if client is None:
-                        if endpoint not in known:
-                            raise ValueError(f"unknown chat model {endpoint!r}; known: {sorted(known)}")
-                        client = clients[endpoint] = known[endpoint].open()
-                    cache[key], _ = call_with_retries(client, {
-                        "messages": [{"role": "user", "content": request}],
-                        "temperature": temperature, "max_tokens": max_tokens})
-                out.append(cache[key])
-            yield pd.Series(out, dtype=object)
+        with ThreadPoolExecutor(IN_FLIGHT) as pool:
+            for endpoints, requests in batches:
+                replies = pd.Series([None] * len(requests), dtype=object)
+                asked = [isinstance(e, str) and isinstance(r, str) for e, r in zip(endpoints, requests)]
+                for endpoint in endpoints[asked].unique():
+                    if endpoint not in known:
+                        raise ValueError(f"unknown chat model {endpoint!r}; known: {sorted(known)}")
+                    if endpoint not in clients:
+                        clients[endpoint] = known[endpoint].open()
+                    rows = (asked & (endpoints == endpoint)).to_numpy()
+                    replies[rows] = ask_all(pool, clients[endpoint], list(requests[rows]), max_tokens, temperature)
+                yield replies
 
     return F.pandas_udf(run, T.StringType()).asNondeterministic()
 
@@ -243,47 +237,50 @@ def _norm(reply: str | None) -> str | None:
     return out[:-1] if out.endswith(".") else out
 
 
+#: The slot that the second argument of a function fills in its prompt.
+_SLOTS = {"classify": "labels", "translate": "lang", "summarize": "max_words", "predicate": "question"}
+
+
+def _prompt(kind: str, text: str | None, more) -> str | None:
+    """The request of one row; none for a null text."""
+    if not isinstance(text, str):
+        return None
+    values = {"text": text}
+    if kind == "classify":
+        values["labels"] = ", ".join(_labels(more))
+    elif kind in _SLOTS:
+        values[_SLOTS[kind]] = str(more)
+    return _fill(_PROMPTS[kind], values)
+
+
+def _labels(more) -> list[str]:
+    return [] if more is None else [str(x) for x in more]
+
+
+def _answer(kind: str, reply: str | None, more) -> str | None:
+    """What a reply says in the terms of the function; none if it says anything else."""
+    if reply is None or kind in ("fix_grammar", "translate"):
+        return reply
+    if kind == "summarize":
+        return " ".join(reply.split()[: int(more)])
+    said = _norm(reply)
+    if kind == "predicate":
+        return "true" if said in TRUE_WORDS else "false" if said in FALSE_WORDS else None
+    return said if said in (SENTIMENTS if kind == "sentiment" else [x.lower() for x in _labels(more)]) else None
+
+
 def _sql_udf(model: str, kind: str):
-    """A pandas UDF behind one SQL function: render the prompt, call the model once, post-process."""
+    """A pandas UDF behind one SQL function: render the prompts, ask the model, read its replies."""
     backend = get_chat_model(model)
 
     def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         client = backend.open()
-        for cols in batches:
-            if isinstance(cols, pd.Series):
-                cols = (cols,)
-            out = []
-            for args in zip(*cols):
-                text = args[0]
-                if not isinstance(text, str):
-                    out.append(None)
-                    continue
-                if kind == "classify":
-                    labels = [str(x) for x in args[1]] if args[1] is not None else []
-                    prompt = _fill(_PROMPTS["classify"], {"text": text, "labels": ", ".join(labels)})
-                elif kind == "translate":
-                    prompt = _fill(_PROMPTS["translate"], {"text": text, "lang": str(args[1])})
-                elif kind == "summarize":
-                    prompt = _fill(_PROMPTS["summarize"], {"text": text, "max_words": str(args[1])})
-                elif kind == "predicate":
-                    prompt = _fill(_PROMPTS["predicate"], {"text": text, "question": str(args[1])})
-                else:
-                    prompt = _fill(_PROMPTS[kind], {"text": text})
-                reply, _ = call_with_retries(client, {"messages": [{"role": "user", "content": prompt}],
-                                                      "temperature": 0.1, "max_tokens": 256})
-                if kind == "classify":
-                    norm = _norm(reply)
-                    reply = norm if norm in [x.lower() for x in labels] else None
-                elif kind == "sentiment":
-                    norm = _norm(reply)
-                    reply = norm if norm in SENTIMENTS else None
-                elif kind == "summarize" and reply is not None:
-                    reply = " ".join(reply.split()[: int(args[1])])
-                elif kind == "predicate":
-                    norm = _norm(reply)
-                    reply = "true" if norm in TRUE_WORDS else "false" if norm in FALSE_WORDS else None
-                out.append(reply)
-            yield pd.Series(out, dtype=object)
+        with ThreadPoolExecutor(IN_FLIGHT) as pool:
+            for columns in batches:
+                texts, *rest = (columns,) if isinstance(columns, pd.Series) else columns
+                more = list(rest[0]) if rest else [None] * len(texts)
+                replies = ask_all(pool, client, [_prompt(kind, t, m) for t, m in zip(texts, more)])
+                yield pd.Series([_answer(kind, r, m) for r, m in zip(replies, more)], dtype=object)
 
     return F.pandas_udf(run, T.StringType()).asNondeterministic()
 

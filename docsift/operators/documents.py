@@ -172,3 +172,22 @@ def next_ids(df: DataFrame, id_col: str, floor: Column | int) -> DataFrame:
     base = F.lit(floor) if isinstance(floor, int) else floor
     new_id = base + F.lit(1) + F.monotonically_increasing_id()
     return df.withColumn(id_col, F.coalesce(F.col(id_col), new_id))
+
+
+def numbered(df: DataFrame, order: str, name: str, root: str) -> DataFrame:
+    """``df`` with the rows' positions in ``order`` as column ``name``: 1 to the number of rows, without gaps.
+
+    Rows are sorted by ranges and written under ``root`` once; then each partition's positions
+    start behind those of the partitions before it. Only one count for each partition is collected.
+    """
+    placed = (df.repartitionByRange(order).sortWithinPartitions(order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)))
+    placed.write.parquet(root)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(root)
+    before, starts = 0, []
+    for r in placed.groupBy("_part").count().orderBy("_part").collect():
+        starts += [F.lit(r["_part"]), F.lit(before)]
+        before += r["count"]
+    start = F.create_map(*starts)[F.col("_part")] if starts else F.lit(0)
+    return placed.withColumn(name, (start + F.col("_at") + 1).cast("bigint")).drop("_part", "_at")

@@ -86,6 +86,19 @@ def call_with_retries(client, request: dict, retries: int = 2, on_error: str = "
     return None, "no attempt made"
 
 
+def ask_all(pool: ThreadPoolExecutor, client, prompts: list[str | None], max_tokens: int = 256,
+            temperature: float = 0.1) -> list[str | None]:
+    """The replies to ``prompts`` in order: each distinct prompt is sent once, several at a time; none for null."""
+    distinct = list(dict.fromkeys(p for p in prompts if p is not None))
+
+    def ask(prompt: str) -> str | None:
+        return call_with_retries(client, {"messages": [{"role": "user", "content": prompt}],
+                                          "temperature": temperature, "max_tokens": max_tokens})[0]
+
+    replies = dict(zip(distinct, pool.map(ask, distinct)))
+    return [replies.get(p) for p in prompts]
+
+
 def complete(messages: Column, model: str = DEFAULT_CHAT, temperature: float = 0.1, max_tokens: int = 250,
              retries: int = 2, on_error: str = "column", response_schema: dict | None = None) -> Column:
     """``struct<reply, error>`` answering ``messages`` (null messages give a null reply)."""

@@ -1,6 +1,6 @@
 """Synthetic data from a model: ask for batches of records as JSON, type and explode them.
 
-One request per seed row (a product for reviews, a block of ids for customers); the reply is
+One request per seed row (a product for reviews, a block of customers for their profiles); the reply is
 parsed with a declared schema by ``from_json`` and flattened with ``inline``. Replies are
 written before they are parsed, so a re-run of the parse never calls the model again.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsift.functions.ai import json_body
+from docsift.operators.documents import numbered
 from docsift.operators.inference import complete_prompts
 from docsift.operators.prompts import chat_messages, render
 from docsift.session import new_work_dir
@@ -34,7 +35,8 @@ REVIEWS_PROMPT = ("Generate {n} realistic product reviews of {product} written i
                   "Each element has the keys {fields}; review_id runs from {first_id}; "
                   "customer_id is between 1 and {customers}. Reply with JSON only.")
 CUSTOMERS_PROMPT = ("Generate {n} customers as a JSON array with the keys {fields}; customer_id runs from "
-                    "{first_id} to {last_id}; order_count is an integer under 200. Reply with JSON only.")
+                    "{first_id} to {last_id}; order_count is an integer under 200. The customers: {customers}. "
+                    "Reply with JSON only.")
 
 _REVIEW_WORDS = ["tastes", "great", "arrived", "late", "fresh", "crushed", "would", "buy", "again", "price",
                  "too", "high", "kids", "love", "it", "packaging", "broken", "service", "friendly", "okay"]
@@ -101,20 +103,29 @@ def generate_fake_reviews(spark: SparkSession, tables: str, per_product: int = 5
     return rows.select("review_date", review_id.cast("bigint").alias("review_id"), "customer_id", "review")
 
 
+def customer_requests(customers: DataFrame, per_request: int, root: str) -> DataFrame:
+    """Requests for one made-up profile for each of ``customers``, ``per_request`` of them at a time.
+
+    Customers are numbered from 1 in the order of their keys. Returns ``first_id``, ``last_id``
+    and the ``prompt``, which lists the market segment and nation of each customer.
+    """
+    rows = numbered(customers.select("c_custkey", "c_mktsegment", "c_nationkey"), "c_custkey", "customer_id", root)
+    said = F.concat(F.col("customer_id").cast("string"), F.lit(": buys "), F.coalesce(F.lower("c_mktsegment"), F.lit("anything")),
+                    F.lit(", nation "), F.coalesce(F.col("c_nationkey").cast("string"), F.lit("unknown")))
+    blocks = rows.groupBy(F.floor((F.col("customer_id") - 1) / per_request).alias("block")).agg(
+        F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"),
+        F.sort_array(F.collect_list(F.struct("customer_id", said.alias("said")))).alias("asked"))
+    return blocks.select("first_id", "last_id", render(CUSTOMERS_PROMPT, {
+        "n": (F.col("last_id") - F.col("first_id") + 1).cast("string"), "fields": F.lit(field_list(CUSTOMER)),
+        "first_id": F.col("first_id").cast("string"), "last_id": F.col("last_id").cast("string"),
+        "customers": F.array_join(F.col("asked.said"), "; ")}).alias("prompt"))
+
+
 def generate_fake_customers(spark: SparkSession, tables: str, per_request: int = 10) -> DataFrame:
-    """Synthetic customers with ids 1..n (n = rows of ``customer``), ``per_request`` per request."""
-    n = read_input(spark, tables, "customer").count()
-    blocks = spark.range(0, (n + per_request - 1) // per_request).select(F.col("id").alias("block"))
-    first = F.col("block") * per_request + 1
-    last = F.least(first + per_request - 1, F.lit(n))
-    seeds = blocks.select("block", first.alias("first_id"), last.alias("last_id")).select(
-        "block", "first_id", "last_id",
-        render(CUSTOMERS_PROMPT, {"n": (F.col("last_id") - F.col("first_id") + 1).cast("string"),
-                                  "fields": F.lit(field_list(CUSTOMER)), "first_id": F.col("first_id").cast("string"),
-                                  "last_id": F.col("last_id").cast("string")}).alias("prompt"))
+    """A made-up profile for each row of ``customer``, with ids from 1 in the order of their keys."""
     root = new_work_dir(spark, "fake-customers")
-    shapes = _reply_schema(CUSTOMER, per_request, None, None)
-    rows = generate(spark, seeds, "prompt", CUSTOMER, shapes, root)
+    seeds = customer_requests(read_input(spark, tables, "customer"), per_request, f"{root}/numbered")
+    rows = generate(spark, seeds, "prompt", CUSTOMER, _reply_schema(CUSTOMER, per_request, None, None), root)
     # Ids are the request's range in reply order, so the table holds exactly 1..n.
     in_range = F.col("first_id") + F.col("pos") <= F.col("last_id")
     return rows.where(in_range).select((F.col("first_id") + F.col("pos")).cast("bigint").alias("customer_id"),

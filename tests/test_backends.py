@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -110,3 +111,65 @@ def test_model_functions_retry_and_find_registered_models(spark, tmp_path):
     assert [r[0] for r in df.select(ai.ai_query("flaky-functions", "p")).collect()] == ["ok: a", None]
     fixed = df.select(ai.ai_fix_grammar("p", "flaky-functions")).collect()
     assert fixed[0][0].startswith("ok: ") and fixed[1][0] is None
+
+
+class SlowChat:
+    """A made-up model that answers only when several requests are open at the same time."""
+
+    def open(self):
+        self.waiting = threading.Barrier(4)
+        return self
+
+    def complete(self, request):
+        self.waiting.wait(timeout=20)
+        return " Positive. " if "sentiment" in request["messages"][0]["content"] else request["messages"][0]["content"]
+
+
+def test_model_functions_send_several_requests_at_a_time(spark):
+    from docsift.functions import ai
+
+    register_chat_model("slow", SlowChat())
+    # Made-up texts for the test: four distinct ones, repeated, and nulls.
+    texts = [None if i % 5 == 4 else f"text {i % 5}" for i in range(20)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string").coalesce(1)
+    asked = {r.i: (r.a, r.b) for r in df.select("i", ai.ai_query("slow", "t").alias("a"),
+                                                ai.ai_analyze_sentiment("t", "slow").alias("b")).collect()}
+    assert asked == {i: (t, t and "positive") for i, t in enumerate(texts)}
+
+
+def test_ai_query_chooses_the_model_of_each_row(spark):
+    from docsift.functions import ai
+
+    register_chat_model("upper", CaseChat(str.upper))
+    register_chat_model("title", CaseChat(str.title))
+    df = spark.createDataFrame([("upper", "ab"), ("title", "ab"), (None, "ab"), ("upper", None)], "m string, t string").coalesce(1)
+    assert [r[0] for r in df.select(ai.ai_query(F.col("m"), "t")).collect()] == ["AB", "Ab", None, None]
+
+
+class CaseChat:
+    """A made-up model that repeats the request in another case."""
+
+    def __init__(self, change):
+        self.change = change
+
+    def open(self):
+        return self
+
+    def complete(self, request):
+        return self.change(request["messages"][0]["content"])
+
+
+def test_made_up_customers_follow_the_customer_table(spark, tmp_path):
+    from docsift.plans.generation import customer_requests, generate_fake_customers
+
+    # Made-up customers for the test, with a repeated and a null key.
+    rows = [(k, f"S{i}", i) for i, k in enumerate([5, 3, 3, None, 9, 1, 7])]
+    customers = spark.createDataFrame(rows, "c_custkey long, c_mktsegment string, c_nationkey int")
+    asked = customer_requests(customers, 3, str(tmp_path / "numbered")).orderBy("first_id").collect()
+    assert [(r.first_id, r.last_id) for r in asked] == [(1, 3), (4, 6), (7, 7)]
+    assert "1: buys s3, nation 3; 2: buys s5, nation 5; 3: buys s" in asked[0].prompt
+    assert "7: buys s4, nation 4." in asked[2].prompt
+    customers.write.parquet(str(tmp_path / "customer.parquet"))
+    made = generate_fake_customers(spark, str(tmp_path), per_request=3).collect()
+    assert sorted(r.customer_id for r in made) == list(range(1, 8))
+    assert all(r.firstname and r.lastname and 0 <= r.order_count < 200 for r in made)
