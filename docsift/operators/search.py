@@ -247,7 +247,8 @@ def search_top_k(queries: DataFrame, index: DataFrame, *, k: int, query_id: str
     ``queries`` holds ``query_id`` and ``query_vector`` (and, with ``exclude``, an array of
     index keys that query must not receive) and the values of the ``conditions`` on metadata.
     All filters apply before ranking, so a query gets ``k`` rows if it may see that many. ``index``
-    holds the key column(s), ``vector`` and any ``carry`` columns returned with each hit.
+    holds the key column(s), which name a row, ``vector`` and any ``carry`` columns returned with
+    each hit. These are joined to the hits after ranking.
     Rows whose vector is null, of another dimension or all zeros are never ranked.
 
     Returns ``query_id, rank, <keys>, <carry>, score`` with ``rank`` 1..k.
@@ -255,7 +256,7 @@ def search_top_k(queries: DataFrame, index: DataFrame, *, k: int, query_id: str
     if k < 1:
         raise ValueError("k must be at least 1")
     keys = [key] if isinstance(key, str) else list(key)
-    carry_cols = list(dict.fromkeys([*keys, *(carry or [])]))
+    carry_cols = [c for c in dict.fromkeys(carry or []) if c not in keys]
     if exclude is not None and len(keys) != 1:
         raise ValueError("exclusion lists need a single key column")
     conditions = conditions or []
@@ -264,26 +265,32 @@ def search_top_k(queries: DataFrame, index: DataFrame, *, k: int, query_id: str
     listed = sum((F.coalesce(F.sum(F.greatest(F.size(c), F.lit(0))), F.lit(0)) for c in lists), F.lit(0))
     stats = q.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(query_vector)).alias("dim"), listed.alias("listed")).first()
     n_queries, dim = int(stats["n"]), int(stats["dim"] or 0)
-    schema = _result_schema(index, query_id, queries.schema[query_id].dataType, carry_cols)
+    schema = _result_schema(index, query_id, queries.schema[query_id].dataType, keys)
     if n_queries == 0 or dim <= 0:
-        return _rank(index.sparkSession.createDataFrame([], schema), query_id, k, keys)
+        none = T.StructType([*schema.fields, *[index.schema[c] for c in carry_cols]])
+        return _rank(index.sparkSession.createDataFrame([], none), query_id, k, keys).select(
+            query_id, "rank", *keys, *carry_cols, "score")
     q_bytes = (n_queries * dim + int(stats["listed"])) * 8
     if strategy == "auto":
         strategy = "broadcast" if q_bytes <= broadcast_limit_bytes else "blocked"
-    idx = index.select(*dict.fromkeys([*carry_cols, *[c.column for c in conditions], vector]))
+    idx = index.select(*dict.fromkeys([*keys, *[c.column for c in conditions], vector]))
     for bound in [c.bound(q) for c in conditions]:
         idx = idx if bound is None else idx.where(bound)
     if strategy == "broadcast":
         if q_bytes > broadcast_limit_bytes:
             raise ValueError(f"query block of {q_bytes} bytes exceeds broadcast_limit_bytes")
-        cands = _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema,
+        cands = _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, keys, vector, dim, schema,
                                       conditions)
     elif strategy == "blocked":
-        cands = _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim,
+        cands = _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, keys, vector, dim,
                                     schema, n_queries, block_bytes, conditions)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    return _rank(cands, query_id, k, keys).select(query_id, "rank", *carry_cols, "score")
+    best = _rank(cands, query_id, k, keys).select(query_id, "rank", *keys, "score")
+    if carry_cols:  # texts and other columns are read for the hits alone
+        hit_bytes = n_queries * k * 16 * (len(keys) + 3)
+        best = (F.broadcast(best) if hit_bytes <= broadcast_limit_bytes else best).join(index.select(*keys, *carry_cols), keys)
+    return best.select(query_id, "rank", *keys, *carry_cols, "score")
 
 
 def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema, conditions):
