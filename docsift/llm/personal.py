@@ -139,7 +139,10 @@ def _other_identifiers(text: str, spans: list[tuple[int, int, str]]) -> Iterator
 
 def _before(text: str, start: int) -> list[str]:
     """The lexical patterns of a place: the word before it, and the two words before it."""
-    words = text[max(0, start - 80):start].lower().split()[-2:]
+    reach = 80
+    while len(words := text[max(0, start - reach):start].split()) < 3 and reach < start:
+        reach *= 2  # the first word may be cut
+    words = " ".join(words[-2:]).lower().split()
     return [w for w in (" ".join(words[-1:]), " ".join(words) if len(words) == 2 else "") if w]
 
 
