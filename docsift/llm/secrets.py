@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from math import erfc, exp, log, sqrt
@@ -105,10 +106,9 @@ def length_class(length: int) -> int:
 def choose_cut(counts: dict[int, int], error: float) -> float:
     """The lowest chance to report, such that at most a share ``error`` of reports is ordinary text.
 
-    ``counts`` has the candidates of one length class by step of their chance. Random tokens
-    spread evenly over all steps, ordinary ones crowd at the low end. So the upper half tells
-    how many random ones each step has, and what goes beyond that (and beyond what could be
-    luck) is ordinary text. Longer tokens separate better, so their class gets a lower cut.
+    ``counts`` has the candidates by step of their chance. Random tokens spread evenly over all
+    steps, ordinary ones crowd at the low end. So the upper half tells how many random ones each
+    step has, and all that goes beyond that is ordinary text.
     """
     n = np.zeros(STEPS)
     for step, count in counts.items():
@@ -117,14 +117,17 @@ def choose_cut(counts: dict[int, int], error: float) -> float:
     each = n[half:].sum() / half
     for cut in range(1, half):
         even = each * (half - cut)
-        ordinary = n[cut:half].sum() - even - 2 * sqrt(even + 1)
-        if ordinary <= error * n[cut:].sum():
+        if n[cut:half].sum() - even <= error * n[cut:].sum():
             return cut / STEPS
     return 0.5
 
 
 def random_cuts(docs: DataFrame, text_col: str = "text", error: float = 0.05) -> dict[int, float]:
-    """The cut for each length class, from the candidates of all documents."""
+    """The cut for each length class, from the candidates of all documents.
+
+    One cut is chosen over all lengths together. Longer tokens separate better from ordinary
+    text, so a class gets a lower one if its own candidates allow it.
+    """
     def steps(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([[c * STEPS + min(STEPS - 1, int(p * STEPS)) for _, _, c, p in _candidates(t or "")[1]]
@@ -135,7 +138,11 @@ def random_cuts(docs: DataFrame, text_col: str = "text", error: float = 0.05) ->
     classes: dict[int, dict[int, int]] = {}
     for r in counted:
         classes.setdefault(r["step"] // STEPS, {})[r["step"] % STEPS] = r["count"]
-    return {c: choose_cut(counts, error) for c, counts in classes.items()}
+    every: Counter[int] = Counter()
+    for counts in classes.values():
+        every.update(counts)
+    shared = choose_cut(every, error)
+    return {c: min(shared, choose_cut(counts, error)) for c, counts in classes.items()}
 
 
 def secret_spans(text: Column, cuts: dict[int, float]) -> Column:
