@@ -38,6 +38,19 @@ def test_blocked_search_is_an_equi_cogroup(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_answers_are_not_broadcast(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from docsift.operators.joins import once_per_value
+    from docsift.sources.tables import read_input
+
+    # By the size of its file the table looks small, but each row gets a long answer.
+    parts = read_input(spark, sf001, "part").select("p_partkey", "p_name")
+    answered = once_per_value(parts, "p_name", lambda name: F.repeat(name, 100), "answer")
+    assert "BroadcastHashJoin" not in plan_of(answered)
+    assert answered.where(F.col("answer") == F.repeat("p_name", 100)).count() == parts.where("p_name IS NOT NULL").count()
+
+
 def test_reply_is_parsed_once_per_row(spark, sf001):
     from docsift.plans.reviews import annotations
     from docsift.sources.tables import read_input
