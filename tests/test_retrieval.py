@@ -100,3 +100,22 @@ def test_kmeans_laws(spark, sf001):
             assert np.allclose(members.mean(0), centroids[c], atol=1e-4)
         d = ((mat[:, None, :] - centroids[None, :, :]) ** 2).sum(-1)
         assert (np.argmin(d, axis=1) == rows.cell.to_numpy()).all()
+
+
+def test_small_cells_share_blocks_and_large_ones_are_split(spark):
+    from docsift.operators.ivf import search_cells, shared_blocks
+
+    assert shared_blocks([0, 1, 2, 3, 4], {0: 5, 1: 5, 2: 25, 3: 4, 4: 9}, 10) == [(0, 0, 1), (1, 0, 1), (2, 1, 3), (3, 4, 1), (4, 5, 1)]
+    # Made-up vectors for the test; each query probes two of six cells.
+    rng = np.random.default_rng(2)
+    rows, asked = rng.normal(size=(120, 4)), rng.normal(size=(30, 4))
+    cell = np.minimum(np.arange(120) // 10, 5)
+    index = spark.createDataFrame([(i, v.tolist(), int(c)) for i, (v, c) in enumerate(zip(rows, cell))], "id long, embedding array<double>, cell int")
+    queries = spark.createDataFrame([(j, v.tolist()) for j, v in enumerate(asked)], "query_id long, query_vector array<double>")
+    probes = spark.createDataFrame([(j, (j + n) % 6) for j in range(30) for n in (0, 2)], "query_id long, cell int")
+    hits = search_cells(queries, index, probes, {c: int((cell == c).sum()) for c in range(6)}, k=3, block_rows=25, block_queries=8)
+    scores = (asked / np.linalg.norm(asked, axis=1)[:, None]) @ (rows / np.linalg.norm(rows, axis=1)[:, None]).T
+    for j in range(30):
+        scores[j, ~np.isin(cell, [j % 6, (j + 2) % 6])] = -2
+    expected = {(j, rank, int(i)) for j in range(30) for rank, i in enumerate(np.argsort(-scores[j])[:3], 1)}
+    assert {(r["query_id"], r["rank"], r["id"]) for r in hits.collect()} == expected
