@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsift.models import ExtractError, default_extractor
+from docsift.operators.batches import in_pieces
 
 PAGE = T.StructType([T.StructField("page_number", T.LongType()), T.StructField("text", T.StringType())])
 PAGES = T.ArrayType(PAGE)
@@ -61,7 +62,7 @@ def parse_udf(extractor=None):
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         reader = backend.open()
-        for contents in batches:
+        for contents in in_pieces(batches):
             titles, authors, pages, errors = [], [], [], []
             for data in contents:
                 try:

@@ -119,3 +119,15 @@ def test_publish_table_replaces_any_schema_and_sets_comment(spark):
                         comment="Raw Review Data")
     assert spark.table("docsift_test_table").columns == ["n"] and out.count() == 5
     assert table_comment(spark, "docsift_test_table") == "Raw Review Data"
+
+
+def test_texts_are_split_a_few_at_a_time(spark):
+    import pandas as pd
+
+    from docsift.operators.batches import PIECE_ROWS, in_pieces
+    from docsift.operators.chunking import chunk_sentences
+
+    pieces = list(in_pieces([pd.Series(range(600)), pd.Series(range(600, 610))]))
+    assert max(map(len, pieces)) <= PIECE_ROWS and [v for p in pieces for v in p] == list(range(610))
+    texts = spark.range(600).selectExpr("id", "concat('Text ', id, '.') AS text").coalesce(1)
+    assert {(r["id"], r["content"]) for r in chunk_sentences(texts, "text", ["id"]).collect()} == {(i, f"Text {i}.") for i in range(600)}
