@@ -154,3 +154,17 @@ def test_a_large_group_of_copies_stays_exact_and_bounded(spark, strategy):
     mat = np.asarray([copy] * 150, dtype=float)
     r, c = top.candidates(top.scores(mat, np.ones(150, bool), None), [np.arange(150)])
     assert len(r) == 5 and sorted(c.tolist()) == [0, 1, 2, 3, 4]
+
+
+def test_vectors_are_measured_a_few_at_a_time(monkeypatch):
+    import pyarrow as pa
+
+    from docsift.operators import vectors
+
+    sizes, plain = [], vectors._slice_stats
+    monkeypatch.setattr(vectors, "_slice_stats", lambda part: sizes.append(len(part)) or plain(part))
+    rows = [None if i % 7 == 0 else [float(i), 1.0] if i % 5 else [0.0] for i in range(2500)]
+    stats = vectors.list_stats(pa.array(rows, pa.list_(pa.float32())).slice(3)).to_pylist()
+    assert max(sizes) <= vectors.ROWS and sum(sizes) == len(stats) == 2497
+    for row, got in zip(rows[3:], stats):
+        assert got is None if row is None else (got["size"], got["norm"]) == (len(row), np.sqrt(np.dot(row, row)))
