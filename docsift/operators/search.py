@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 # the score rounded to 6 decimals can never lose a true top-k member.
 _MARGIN = 2e-6
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
-DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
+DEFAULT_BLOCK_BYTES = 192 * 1024 * 1024
 #: Queries and index rows that are scored at once: at most 32 MB of scores.
 TILE_QUERIES, TILE_ROWS = 1024, 4096
 

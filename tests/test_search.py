@@ -168,3 +168,17 @@ def test_vectors_are_measured_a_few_at_a_time(monkeypatch):
     assert max(sizes) <= vectors.ROWS and sum(sizes) == len(stats) == 2497
     for row, got in zip(rows[3:], stats):
         assert got is None if row is None else (got["size"], got["norm"]) == (len(row), np.sqrt(np.dot(row, row)))
+
+
+def test_query_blocks_keep_their_type_and_the_best_hits():
+    import pandas as pd
+
+    from docsift.operators.search import TILE_ROWS, _TopK, vector_rows
+
+    rng = np.random.default_rng(8)
+    vectors = pd.Series(list(rng.normal(size=(TILE_ROWS + 5, 3)).astype(np.float32)))
+    mat, valid = vector_rows(vectors, 3, np.float32)
+    assert mat.dtype == np.float32 and valid.all() and (mat == np.stack(vectors)).all()
+    top = _TopK(np.arange(2), mat[:2], 2, {})
+    kept = top.best(np.array([1, 0, 1, 1, 1]), np.array([0.1, 0.2, 0.9, 0.5, 0.5]))
+    assert sorted(kept) == [1, 2, 3, 4]  # of equal hits all stay; ties are broken later
