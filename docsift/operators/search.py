@@ -7,9 +7,10 @@ window per query (planned by Spark as a partial plus final ``WindowGroupLimit``)
 the k best. No pair of (query, chunk) is ever emitted as a row unless it is a candidate.
 
 The query block reaches the tasks as a broadcast only when its size has been measured
-and fits ``broadcast_limit_bytes``. Larger query sets are split into blocks: queries and
-index rows are both assigned to blocks by hash and the blocks are paired through an
-equi-``cogroup``, each group computing one block matrix product with a local top-k.
+and fits ``broadcast_limit_bytes``. With larger query sets, queries and index rows are both
+written as blocks, and each task reads some blocks of either side: for each pair of them it
+computes one block matrix product, and it keeps a running top-k per query. Only these hits are
+shuffled, never a vector, so what is shuffled grows with the number of queries alone.
 
 Ranking: cosine similarity in double precision, ordered by the score rounded to 6
 decimals descending, then by the tie columns ascending. Local top-k keeps every row
@@ -30,11 +31,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docsift.session import new_work_dir
+
 # Candidates within this distance of the local k-th best score are kept, so that ranking by
 # the score rounded to 6 decimals can never lose a true top-k member.
 _MARGIN = 2e-6
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
-DEFAULT_BLOCK_BYTES = 192 * 1024 * 1024
+#: One block of queries or index rows, counted in double precision.
+DEFAULT_BLOCK_BYTES = 16 * 1024 * 1024
 #: Queries and index rows that are scored at once: at most 32 MB of scores.
 TILE_QUERIES, TILE_ROWS = 1024, 4096
 
@@ -78,11 +82,11 @@ def _known(values: np.ndarray) -> np.ndarray:
     return ~pd.isna(pd.Series(values)).to_numpy()
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, at most ``TILE_ROWS`` at a time, so that matrices made from them stay small."""
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = TILE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time, so that matrices made from them stay small."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TILE_ROWS):
-            yield batch.slice(at, TILE_ROWS)
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 def _matrix(column: pa.Array, dim: int, dtype: type = np.float64) -> tuple[np.ndarray, np.ndarray]:
@@ -243,9 +247,9 @@ def vector_rows(vectors: pd.Series, dim: int, dtype: type) -> tuple[np.ndarray,
     return mat, valid
 
 
-def _emit(qids: np.ndarray, rows: np.ndarray, cols: np.ndarray, scores: np.ndarray, batch: pa.RecordBatch,
-          carry: list[str], schema: T.StructType, query_id: str) -> pa.RecordBatch:
-    arrays = [pa.array(qids[rows])]
+def _emit(qids: pa.Array, rows: np.ndarray, cols: np.ndarray, scores: np.ndarray, batch: pa.RecordBatch,
+          carry: list[str], query_id: str) -> pa.RecordBatch:
+    arrays = [qids.take(pa.array(rows))]
     taken = batch.select(carry).take(pa.array(cols)) if carry else None
     for c in carry:
         arrays.append(taken.column(c))
@@ -310,11 +314,10 @@ def search_top_k(queries: DataFrame, index: DataFrame, *, k: int, query_id: str
     if strategy == "broadcast":
         if q_bytes > broadcast_limit_bytes:
             raise ValueError(f"query block of {q_bytes} bytes exceeds broadcast_limit_bytes")
-        cands = _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, keys, vector, dim, schema,
-                                      conditions)
+        cands = _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, vector, dim, schema, conditions)
     elif strategy == "blocked":
-        cands = _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, keys, vector, dim,
-                                    schema, n_queries, block_bytes, conditions)
+        cands = _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, vector, dim, schema, n_queries,
+                                    block_bytes, conditions)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     best = _rank(cands, query_id, k, keys).select(query_id, "rank", *keys, "score")
@@ -324,7 +327,7 @@ def search_top_k(queries: DataFrame, index: DataFrame, *, k: int, query_id: str
     return best.select(query_id, "rank", *keys, *carry_cols, "score")
 
 
-def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema, conditions):
+def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, vector, dim, schema, conditions):
     spark = idx.sparkSession
     table = q.toArrow()
     qids = np.asarray(table.column(query_id).to_numpy(zero_copy_only=False))
@@ -346,47 +349,68 @@ def _broadcast_candidates(q, idx, k, query_id, query_vector, exclude, keys, carr
             ties = [np.asarray(batch.column(k_).to_numpy(zero_copy_only=False)) for k_ in keys]
             rows, cols, scores = top.hits(mat, valid, ties, [batch.column(c.column).to_pandas().to_numpy() for c in conditions])
             if len(rows):
-                yield _emit(bq_ids, rows, cols, scores, batch, carry_cols, schema, query_id)
+                yield _emit(pa.array(bq_ids), rows, cols, scores, batch, keys, query_id)
 
     return idx.mapInArrow(score, schema)
 
 
-def _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, carry_cols, vector, dim, schema,
-                        n_queries, block_bytes, conditions):
-    n_index = idx.count()
-    q_blocks = max(1, math.ceil(n_queries * dim * 8 / block_bytes))
-    i_blocks = max(1, math.ceil(n_index * dim * 8 / block_bytes))
-    qb = q.withColumn("_qb", F.pmod(F.xxhash64(query_id), F.lit(q_blocks)).cast("int")) \
-          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1))))
-    ib = idx.withColumn("_ib", F.pmod(F.xxhash64(*keys), F.lit(i_blocks)).cast("int")) \
-            .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
-    key0 = keys[0]
+def _packed(rows: DataFrame, n_rows: int, block_rows: int, name: str) -> DataFrame:
+    """``rows`` written as blocks of at most ``block_rows``, one binary value each: ``<name>, <name>_no``."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, block_rows):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write_batch(batch)
+            yield pa.RecordBatch.from_pydict({name: pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    spark = rows.sparkSession
+    blocks = rows.coalesce(max(1, math.ceil(n_rows / block_rows))).mapInArrow(pack, f"{name} binary")
+    folder = new_work_dir(spark, "search-blocks")
+    # A file for each block, so that Spark never reads or writes several at once.
+    blocks.withColumn(f"{name}_no", F.monotonically_increasing_id()).write.option("maxRecordsPerFile", 1).parquet(folder)
+    return spark.read.schema(f"{name} binary, {name}_no long").parquet(folder)
+
+
+def _unpacked(block: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+
+
+def _blocked_candidates(q, idx, k, query_id, query_vector, exclude, keys, vector, dim, schema, n_queries, block_bytes,
+                        conditions):
+    block_rows = max(1, block_bytes // (dim * 8))
+    asked = _packed(q, n_queries, block_rows, "asked")
+    rows = _packed(idx, idx.count(), block_rows, "rows").drop("rows_no")
     q_type = _own_type(q.schema[query_vector].dataType)
 
-    def block(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or ipdf.empty:
-            return empty_frame(schema)
-        qids = qpdf[query_id].to_numpy()
-        qmat, qvalid = vector_rows(qpdf[query_vector], dim, q_type)
-        qmat[~qvalid] = 0.0
-        excl = qpdf[exclude].tolist() if exclude else []
-        top = _TopK(qids, qmat, k, _excludes(excl, ipdf[key0].to_numpy().dtype),
-                    [(c, qpdf[c.value].to_numpy()) for c in conditions])
-        found = []
-        for at in range(0, len(ipdf), TILE_ROWS):
-            part = ipdf.iloc[at:at + TILE_ROWS]
-            mat, valid = _matrix(vector_column(part[vector]), dim)
-            rows, cols, scores = top.hits(mat, valid, [part[k_].to_numpy() for k_ in keys],
-                                          [part[c.column].to_numpy() for c in conditions])
-            found.append((rows, cols + at, scores))
-        rows, cols, scores = (np.concatenate(x) for x in zip(*found))
-        kept = top.best(rows, scores)
-        rows, cols, scores = rows[kept], cols[kept], scores[kept]
-        out = {query_id: qids[rows]}
-        for c in carry_cols:
-            out[c] = ipdf[c].to_numpy()[cols]
-        out["score"] = scores
-        return pd.DataFrame(out)
-
-    grouped = qb.groupBy("_qb", "_ib").cogroup(ib.groupBy("_qb", "_ib"))
-    return grouped.applyInPandas(block, schema)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # For each block of queries: the scores to beat, and the best hits so far.
+        floors: dict[int, np.ndarray] = {}
+        best: dict[int, tuple[np.ndarray, np.ndarray, pa.Table]] = {}
+        for pair in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+            number = pair.column("asked_no")[0].as_py()
+            queries, part = _unpacked(pair.column("asked")[0]), _unpacked(pair.column("rows")[0])
+            qmat, qvalid = _matrix(queries.column(query_vector), dim, q_type)
+            qmat[~qvalid] = 0.0
+            banned = queries.column(exclude).to_pylist() if exclude else []
+            top = _TopK(np.arange(len(qmat)), qmat, k, _excludes(banned, part.column(keys[0]).type.to_pandas_dtype()),
+                        [(c, queries.column(c.value).to_pandas().to_numpy()) for c in conditions])
+            top.floor = floors.setdefault(number, top.floor)
+            for tile in in_slices([part]):
+                mat, valid = _matrix(tile.column(vector), dim)
+                found, cols, scores = top.hits(mat, valid, [tile.column(c).to_numpy(zero_copy_only=False) for c in keys],
+                                               [tile.column(c.column).to_pandas().to_numpy() for c in conditions])
+                if not len(found):
+                    continue
+                hits = pa.Table.from_batches([_emit(queries.column(query_id), found, cols, scores, tile, keys, query_id)])
+                if number in best:
+                    found, scores = np.append(best[number][0], found), np.append(best[number][1], scores)
+                    hits = pa.concat_tables([best[number][2], hits])
+                kept = top.best(found, scores)
+                best[number] = found[kept], scores[kept], hits.take(pa.array(kept)).combine_chunks()
+        for _, _, hits in best.values():
+            yield from hits.to_batches()
+
+    # Each task reads some blocks of both sides from where they are stored; only hits are exchanged.
+    # So many tasks share a block of queries as there are cores, however large the index is.
+    pairs = rows.coalesce(idx.sparkSession.sparkContext.defaultParallelism).crossJoin(asked.hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(score, schema)

@@ -34,8 +34,11 @@ def test_blocked_search_is_an_equi_cogroup(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, query_vector array<float>")
     i = spark.createDataFrame([(7, [0.5, 0.5])], "id long, embedding array<float>")
     plan = plan_of(search_top_k(q, i, k=3, strategy="blocked"))
-    assert "FlatMapCoGroupsInPandas" in plan
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # Whole blocks meet, read from where they are stored; only the hits made from them are exchanged.
+    assert "FlatMapCoGroupsInPandas" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert plan.count("CartesianProduct") == 1 and "embedding" not in plan and "query_vector" not in plan
+    hits, blocks = plan.split("CartesianProduct")
+    assert "Exchange hashpartitioning(query_id" in hits and "Exchange" not in blocks
 
 
 def test_answers_are_not_broadcast(spark, sf001):

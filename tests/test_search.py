@@ -182,3 +182,19 @@ def test_query_blocks_keep_their_type_and_the_best_hits():
     top = _TopK(np.arange(2), mat[:2], 2, {})
     kept = top.best(np.array([1, 0, 1, 1, 1]), np.array([0.1, 0.2, 0.9, 0.5, 0.5]))
     assert sorted(kept) == [1, 2, 3, 4]  # of equal hits all stay; ties are broken later
+
+
+def test_hits_do_not_depend_on_the_number_of_blocks(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, rng.normal(size=4).round(3).tolist()) for i in range(200)]
+    queries = [(i, rng.normal(size=4).round(3).tolist()) for i in range(30)]
+    q = spark.createDataFrame(queries, "query_id long, query_vector array<float>").repartition(3)
+    index = spark.createDataFrame(rows, "id long, embedding array<float>").repartition(5)
+    expected = _brute(*[[(i, np.asarray(v, np.float32).tolist()) for i, v in x] for x in (queries, rows)], 5)
+    for block_bytes in (1, 320, 1 << 20):  # blocks of 1, 10 and all rows
+        some = q.where("query_id < 4") if block_bytes == 1 else q
+        got = search_top_k(some, index.where("id < 20") if block_bytes == 1 else index, k=5, strategy="blocked", block_bytes=block_bytes)
+        if block_bytes == 1:
+            assert got.count() == 20
+        else:
+            assert sorted((r.query_id, r["rank"], r.id) for r in got.collect()) == expected
