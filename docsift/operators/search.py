@@ -36,7 +36,7 @@ from docsift.session import new_work_dir
 # Candidates within this distance of the local k-th best score are kept, so that ranking by
 # the score rounded to 6 decimals can never lose a true top-k member.
 _MARGIN = 2e-6
-DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 #: One block of queries or index rows, counted in double precision.
 DEFAULT_BLOCK_BYTES = 16 * 1024 * 1024
 #: Queries and index rows that are scored at once: at most 32 MB of scores.

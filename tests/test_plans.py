@@ -41,6 +41,19 @@ def test_blocked_search_is_an_equi_cogroup(spark):
     assert "Exchange hashpartitioning(query_id" in hits and "Exchange" not in blocks
 
 
+def test_large_question_tables_are_searched_in_blocks(spark):
+    from pyspark.sql import functions as F
+
+    from docsift.operators.search import search_top_k
+
+    # 41 MB of vectors: no task should hold all of them.
+    ones = F.array_repeat(F.lit(1.0).cast("float"), 64)
+    q = spark.range(80_000).select(F.col("id").alias("query_id"), ones.alias("query_vector"))
+    hits = search_top_k(q, spark.range(3).select("id", ones.alias("embedding")), k=1)
+    assert "CartesianProduct" in plan_of(hits)
+    assert hits.count() == 80_000 and hits.where("id != 0 or rank != 1").count() == 0
+
+
 def test_answers_are_not_broadcast(spark, sf001):
     from pyspark.sql import functions as F
 
