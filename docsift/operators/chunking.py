@@ -6,7 +6,7 @@ Two splitters, both greedy packers with overlap:
   boundaries (separators blank line, newline, space, none), sized in code points.
 * :func:`sentence_chunks` - whole sentences packed into chunks sized in tokens.
 
-The Spark operators run the splitter in an Arrow-batched pandas UDF that returns
+The Spark operators run the splitter in an Arrow UDF that returns
 ``array<string>`` per row and explode it in the same projection, so the UDF is evaluated
 once per row and nothing is shuffled.
 """
@@ -18,7 +18,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,11 +144,11 @@ _CHUNKS = T.ArrayType(T.StringType())
 
 
 def _chunk_udf(splitter: Callable[[str | None], list[str]]):
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_pieces(batches):
-            yield pd.Series([splitter(t) if isinstance(t, str) else [] for t in texts])
+            yield pa.array([splitter(t.as_py()) for t in texts], pa.list_(pa.string()))
 
-    return F.pandas_udf(run, _CHUNKS)
+    return F.arrow_udf(run, _CHUNKS)
 
 
 def recursive_chunks_column(text: Column | str, chunk_size: int = 500, chunk_overlap: int = 50) -> Column:

@@ -1,7 +1,6 @@
 """Documents: parsing file bytes, pages, document text, chunk keys and identities.
 
-Parsing runs the injected extractor (see :mod:`docsift.models`) in an Arrow-batched pandas
-UDF; a file that cannot be read yields ``ok = false`` and an ``error`` instead of failing
+Parsing runs the injected extractor (see :mod:`docsift.models`) in an Arrow UDF; a file that cannot be read yields ``ok = false`` and an ``error`` instead of failing
 the job. Everything after parsing is built-in Spark expressions.
 """
 
@@ -9,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,9 @@ PARSED = T.StructType([
     T.StructField("pages", PAGES),
     T.StructField("error", T.StringType()),
 ])
+_ARROW_PARSED = pa.struct([("title", pa.string()), ("author", pa.string()),
+                           ("pages", pa.list_(pa.struct([("page_number", pa.int64()), ("text", pa.string())]))),
+                           ("error", pa.string())])
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("filename", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -57,28 +59,23 @@ def has_extension(path: Column, ext: str) -> Column:
 
 
 def parse_udf(extractor=None):
-    """pandas UDF ``bytes -> struct<title, author, pages, error>`` using ``extractor``."""
+    """Arrow UDF ``bytes -> struct<title, author, pages, error>`` using ``extractor``."""
     backend = extractor or default_extractor()
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = backend.open()
         for contents in in_pieces(batches):
-            titles, authors, pages, errors = [], [], [], []
+            parsed = []
             for data in contents:
                 try:
-                    title, author, texts = reader.extract(bytes(data) if data is not None else None)
-                    titles.append(title)
-                    authors.append(author)
-                    pages.append([{"page_number": i + 1, "text": t} for i, t in enumerate(texts)])
-                    errors.append(None)
+                    title, author, texts = reader.extract(data.as_py())
+                    pages = [{"page_number": i + 1, "text": t} for i, t in enumerate(texts)]
+                    parsed.append({"title": title, "author": author, "pages": pages})
                 except ExtractError as exc:
-                    titles.append(None)
-                    authors.append(None)
-                    pages.append(None)
-                    errors.append(str(exc))
-            yield pd.DataFrame({"title": titles, "author": authors, "pages": pages, "error": errors})
+                    parsed.append({"error": str(exc)})
+            yield pa.array(parsed, _ARROW_PARSED)
 
-    return F.pandas_udf(run, PARSED)
+    return F.arrow_udf(run, PARSED)
 
 
 def parse_documents(files: DataFrame, path_col: str = "path", content_col: str = "content",

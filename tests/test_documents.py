@@ -131,3 +131,14 @@ def test_texts_are_split_a_few_at_a_time(spark):
     assert max(map(len, pieces)) <= PIECE_ROWS and [v for p in pieces for v in p] == list(range(610))
     texts = spark.range(600).selectExpr("id", "concat('Text ', id, '.') AS text").coalesce(1)
     assert {(r["id"], r["content"]) for r in chunk_sentences(texts, "text", ["id"]).collect()} == {(i, f"Text {i}.") for i in range(600)}
+
+
+def test_pieces_of_arrow_batches_are_views():
+    import pyarrow as pa
+
+    from docsift.operators.batches import PIECE_ROWS, in_pieces
+
+    batch = pa.array([f"text {i}" for i in range(600)])
+    pieces = list(in_pieces([batch]))
+    assert max(map(len, pieces)) <= PIECE_ROWS and pa.concat_arrays(pieces).equals(batch)
+    assert {p.buffers()[2].address for p in pieces} == {batch.buffers()[2].address}
