@@ -142,3 +142,13 @@ def test_pieces_of_arrow_batches_are_views():
     pieces = list(in_pieces([batch]))
     assert max(map(len, pieces)) <= PIECE_ROWS and pa.concat_arrays(pieces).equals(batch)
     assert {p.buffers()[2].address for p in pieces} == {batch.buffers()[2].address}
+
+
+def test_files_are_written_without_pandas_frames(spark, tmp_path, monkeypatch):
+    from docsift.sources.files import write_files
+
+    # Made-up contents for the test, one of them missing.
+    files = spark.createDataFrame([("a b/x.pdf", bytearray(b"\x00\xff1")), ("y.pdf", None)], "rel string, content binary")
+    monkeypatch.setattr(type(files), "mapInPandas", None)
+    assert write_files(files, str(tmp_path), "rel", "content") == 2
+    assert (tmp_path / "a b" / "x.pdf").read_bytes() == b"\x00\xff1" and (tmp_path / "y.pdf").read_bytes() == b""
