@@ -41,6 +41,8 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 DEFAULT_BLOCK_BYTES = 16 * 1024 * 1024
 #: Queries and index rows that are scored at once: at most 32 MB of scores.
 TILE_QUERIES, TILE_ROWS = 1024, 4096
+#: Queries whose scores are copied at once to find their k-th best.
+PARTITIONED = 128
 
 
 @dataclass(frozen=True)
@@ -179,7 +181,7 @@ class _TopK:
         valid = valid & (norms > 0) & np.isfinite(norms)
         s = (self.qmat[asked] / np.where(self.ok, self.norms, 1.0)[asked][:, None]) @ mat.T
         with np.errstate(divide="ignore", invalid="ignore"):
-            s = s / np.where(valid, norms, 1.0)[None, :]
+            s /= np.where(valid, norms, 1.0)[None, :]
         s[:, ~valid] = -np.inf
         s[~self.ok[asked], :] = -np.inf
         if self.excludes and keys is not None:
@@ -200,10 +202,14 @@ class _TopK:
         n = s.shape[1]
         if n == 0:
             return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        if n >= self.k:
-            kth = np.partition(s, n - self.k, axis=1)[:, n - self.k]
-            self.floor[asked] = np.maximum(self.floor[asked], kth)
-        keep = (s >= (self.floor[asked] - _MARGIN)[:, None]) & np.isfinite(s)
+        floor = self.floor[asked]
+        # The k-th score rises only for queries with k better ones here: few, once the first rows are seen.
+        rising = np.nonzero(np.count_nonzero(s > floor[:, None], axis=1) >= self.k)[0]
+        for at in range(0, len(rising), PARTITIONED):
+            part = rising[at:at + PARTITIONED]
+            floor[part] = np.partition(s[part], n - self.k, axis=1)[:, n - self.k]
+        self.floor[asked] = floor
+        keep = s >= np.maximum(floor - _MARGIN, np.finfo(float).min)[:, None]
         rows, cols = np.nonzero(keep)
         if len(rows) <= self.k or not tie_keys or any(t.dtype == object for t in tie_keys):
             return rows, cols

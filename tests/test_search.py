@@ -198,3 +198,20 @@ def test_hits_do_not_depend_on_the_number_of_blocks(spark):
             assert got.count() == 20
         else:
             assert sorted((r.query_id, r["rank"], r.id) for r in got.collect()) == expected
+
+
+def test_scores_are_partitioned_only_for_queries_with_better_rows(monkeypatch):
+    from docsift.operators.search import _TopK
+
+    rng = np.random.default_rng(5)
+    top = _TopK(np.arange(300), rng.normal(size=(300, 4)), 3, {})
+    scores = rng.uniform(0.5, 1, size=(300, 50))
+    partitioned, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda s, *args, **kw: partitioned.append(len(s)) or partition(s, *args, **kw))
+    top.candidates(scores)
+    assert np.array_equal(top.floor, np.sort(scores, axis=1)[:, -3]) and sum(partitioned) == 300
+    worse = scores - 0.5
+    worse[7, :3] = 2.0  # only this query gets three better rows
+    rows, cols = top.candidates(worse)
+    assert top.floor[7] == 2.0 and sum(partitioned) == 301
+    assert {(7, 0), (7, 1), (7, 2)} <= set(zip(rows.tolist(), cols.tolist()))
